@@ -18,6 +18,7 @@ from ..functions.text import claim_type_stratum, folded, normal_name
 from ..operators.ranking import exact_quantiles, top_k_per_group
 from ..operators.sampling import smallest_k_per_group
 from ..operators.sequence import previous_in_sequence, trailing_day_totals
+from .gold import over_gold
 from .layers import Layers
 
 AsOf = _dt.date | str | None
@@ -518,3 +519,157 @@ def run_stratified_claim_sample(spark: SparkSession, raw_dir: str, seed: int = 7
 
 def run_approx_top_diseases_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     return approx_top_diseases_by_month(Layers(spark, raw_dir).fact)
+
+
+# Reference SQL (DuckDB over the raw tables). Windows, ranges and quantiles
+# are written the direct way here (whole-group windows, range joins), which is
+# what the Spark plans above restate in a form that stays balanced at scale.
+
+_FOLD = r"lower(regexp_replace(disease_name, '^\s+|\s+$', '', 'g'))"
+
+CLAIMS_MONTHLY_SUMMARY_SQL = over_gold(
+    "SELECT CAST(year(claim_date) AS INTEGER) AS year, CAST(month(claim_date) AS INTEGER) AS month, "
+    "count(*) AS claim_rows, count(DISTINCT claim_id) AS distinct_claims, "
+    "CAST(sum(claim_amount) AS DECIMAL(38,2)) AS total_amount, "
+    "count(*) FILTER (WHERE claim_or_rejected = 'Y') AS rejected_rows "
+    "FROM fact_claims WHERE claim_date IS NOT NULL GROUP BY 1, 2"
+)
+HOSPITAL_UTILISATION_SQL = over_gold(
+    "SELECT h.hospital_id, h.hospital_name, h.city, h.state, coalesce(p.n, 0) AS patient_count, "
+    "coalesce(c.n, 0) AS claim_rows, CAST(coalesce(c.amt, 0) AS DECIMAL(38,2)) AS total_amount "
+    "FROM dim_hospital h "
+    "LEFT JOIN (SELECT hospital_id, count(*) AS n FROM dim_patient GROUP BY 1) p ON h.hospital_id = p.hospital_id "
+    "LEFT JOIN (SELECT hospital_id, count(*) AS n, sum(claim_amount) AS amt FROM fact_claims GROUP BY 1) c "
+    "ON h.hospital_id = c.hospital_id"
+)
+REJECTION_RATE_BY_DISEASE_SQL = over_gold(
+    "SELECT disease, count(*) AS decided_rows, count(*) FILTER (WHERE d = 'Y') AS rejected_rows, "
+    "CAST(count(*) FILTER (WHERE d = 'Y') AS DOUBLE) / count(*) AS rejection_rate "
+    f"FROM (SELECT {_FOLD} AS disease, upper(trim(claim_or_rejected)) AS d FROM fact_claims) "
+    "WHERE disease IS NOT NULL AND disease <> 'na' AND d IN ('Y', 'N') GROUP BY disease"
+)
+GROUP_LOSS_RATIO_SQL = over_gold(
+    "SELECT g.grp_id, g.grp_name, g.grp_type, g.premium_written, "
+    "CAST(coalesce(t.amt, 0) AS DECIMAL(38,2)) AS claims_total, "
+    "CASE WHEN g.premium_written IS NOT NULL AND g.premium_written <> 0 "
+    "THEN CAST(coalesce(t.amt, 0) AS DOUBLE) / CAST(g.premium_written AS DOUBLE) END AS loss_ratio "
+    "FROM dim_group g LEFT JOIN (SELECT sg.grp_id, sum(f.claim_amount) AS amt FROM fact_claims f "
+    "JOIN dim_subgroup sg ON f.subgrp_id = sg.subgrp_id GROUP BY sg.grp_id) t ON g.grp_id = t.grp_id"
+)
+ACTIVE_MEMBERS_BY_MONTH_SQL = over_gold(
+    "SELECT m.month, s.subgrp_id, count(*) AS active_members, "
+    "CAST(sum(sg.monthly_premium) AS DECIMAL(38,2)) AS premium_due "
+    "FROM months m JOIN dim_subscriber s ON s.eff_date IS NOT NULL AND s.eff_date <= last_day(m.month) "
+    "AND (s.term_date IS NULL OR s.term_date >= m.month) AND (s.term_date IS NULL OR s.term_date >= s.eff_date) "
+    "LEFT JOIN dim_subgroup sg ON s.subgrp_id = sg.subgrp_id GROUP BY m.month, s.subgrp_id",
+    "months AS (SELECT CAST(unnest(generate_series(TIMESTAMP '2010-01-01', "
+    "CAST(date_trunc('month', current_date) AS TIMESTAMP), INTERVAL 1 MONTH)) AS DATE) AS month)",
+)
+CLAIMS_OUTSIDE_COVERAGE_SQL = over_gold(
+    "SELECT f.claim_id, f.sub_id, f.claim_date, s.eff_date, s.term_date, f.claim_amount "
+    "FROM fact_claims f JOIN dim_subscriber s ON f.sub_id = s.sub_id "
+    "WHERE f.claim_date IS NOT NULL AND s.eff_date IS NOT NULL "
+    "AND (f.claim_date < s.eff_date OR (s.term_date IS NOT NULL AND f.claim_date > s.term_date))"
+)
+SUBSCRIBER_AGE_BANDS_SQL = over_gold(
+    "SELECT gender, age_band, count(*) AS subscribers FROM (SELECT gender, CASE "
+    "WHEN a IS NULL OR a < 0 THEN 'unknown' WHEN a <= 17 THEN '0-17' WHEN a <= 29 THEN '18-29' "
+    "WHEN a <= 44 THEN '30-44' WHEN a <= 59 THEN '45-59' ELSE '60+' END AS age_band "
+    "FROM (SELECT gender, year(current_date) - year(birth_date) AS a FROM dim_subscriber)) GROUP BY 1, 2"
+)
+TOP_DISEASES_PER_CITY_SQL = over_gold(
+    "SELECT city, rank, disease_name, claim_rows FROM (SELECT p.city, f.disease_name, count(*) AS claim_rows, "
+    "CAST(row_number() OVER (PARTITION BY p.city ORDER BY count(*) DESC, f.disease_name ASC NULLS LAST) AS INTEGER) AS rank "
+    "FROM fact_claims f JOIN dim_patient p ON f.patient_id = p.patient_id GROUP BY p.city, f.disease_name) "
+    "WHERE rank <= 3"
+)
+TOP_HOSPITALS_PER_STATE_SQL = over_gold(
+    "SELECT state, rank, hospital_id, hospital_name, claim_rows FROM (SELECT h.state, h.hospital_id, h.hospital_name, "
+    "coalesce(c.n, 0) AS claim_rows, CAST(row_number() OVER (PARTITION BY h.state "
+    "ORDER BY coalesce(c.n, 0) DESC, h.hospital_id ASC NULLS LAST) AS INTEGER) AS rank "
+    "FROM dim_hospital h LEFT JOIN (SELECT hospital_id, count(*) AS n FROM fact_claims GROUP BY 1) c "
+    "ON h.hospital_id = c.hospital_id) WHERE rank <= 3"
+)
+PATIENT_CLAIM_TOTALS_SQL = over_gold(
+    "SELECT patient_id, count(*) AS claim_rows, count(DISTINCT claim_id) AS distinct_claims, "
+    "CAST(sum(claim_amount) AS DECIMAL(38,2)) AS total_amount, min(claim_date) AS first_claim_date, "
+    "max(claim_date) AS last_claim_date FROM fact_claims GROUP BY patient_id"
+)
+HIGH_COST_CLAIMANTS_SQL = over_gold(
+    "SELECT e.patient_id, e.total AS total_amount, th.threshold FROM eligible e, threshold th "
+    "WHERE e.total >= th.threshold",
+    "totals AS (SELECT patient_id, CAST(sum(claim_amount) AS DECIMAL(38,2)) AS total FROM fact_claims "
+    "GROUP BY patient_id),\n"
+    "eligible AS (SELECT * FROM totals WHERE patient_id <> 'NA' AND total IS NOT NULL),\n"
+    "ranked AS (SELECT total, row_number() OVER (ORDER BY total) AS pos, count(*) OVER () AS n FROM eligible),\n"
+    "threshold AS (SELECT total AS threshold FROM ranked WHERE pos = CAST(ceil(0.99 * n) AS BIGINT))",
+)
+REPEAT_CLAIMS_WITHIN_30_DAYS_SQL = over_gold(
+    "SELECT patient_id, claim_id, claim_date, prev_claim_id, prev_claim_date, "
+    "CAST(claim_date - prev_claim_date AS INTEGER) AS days_between FROM ("
+    "SELECT patient_id, claim_id, claim_date, lag(claim_id) OVER w AS prev_claim_id, "
+    "lag(claim_date) OVER w AS prev_claim_date FROM (SELECT DISTINCT patient_id, claim_id, claim_date "
+    "FROM fact_claims WHERE claim_date IS NOT NULL AND patient_id <> 'NA') "
+    "WINDOW w AS (PARTITION BY patient_id ORDER BY claim_date, claim_id)) "
+    "WHERE prev_claim_date IS NOT NULL AND claim_date - prev_claim_date <= 30"
+)
+ROLLING_30_DAY_HOSPITAL_AMOUNT_SQL = over_gold(
+    "SELECT d.hospital_id, d.claim_date, d.day_rows, d.day_amount, CAST(sum(e.day_rows) AS BIGINT) AS rolling_rows, "
+    "CAST(sum(e.day_amount) AS DECIMAL(38,2)) AS rolling_amount FROM daily d JOIN daily e "
+    "ON d.hospital_id = e.hospital_id AND e.claim_date BETWEEN d.claim_date - 29 AND d.claim_date "
+    "GROUP BY d.hospital_id, d.claim_date, d.day_rows, d.day_amount",
+    "daily AS (SELECT hospital_id, claim_date, count(*) AS day_rows, "
+    "CAST(coalesce(sum(claim_amount), 0) AS DECIMAL(38,2)) AS day_amount FROM fact_claims "
+    "WHERE hospital_id IS NOT NULL AND claim_date IS NOT NULL GROUP BY 1, 2)",
+)
+CLAIM_AMOUNT_OUTLIERS_BY_DISEASE_SQL = over_gold(
+    "SELECT e.disease, e.claim_id, e.claim_amount, q.q1, q.q3, q.upper_fence FROM entries e JOIN quartiles q "
+    "ON e.disease = q.disease WHERE e.claim_amount > q.upper_fence",
+    f"entries AS (SELECT DISTINCT {_FOLD} AS disease, claim_id, CAST(claim_amount AS DECIMAL(38,2)) AS claim_amount "
+    "FROM fact_claims WHERE claim_amount IS NOT NULL),\n"
+    "ranked AS (SELECT *, row_number() OVER (PARTITION BY disease ORDER BY claim_amount) AS pos, "
+    "count(*) OVER (PARTITION BY disease) AS n FROM entries WHERE disease IS NOT NULL AND disease <> 'na'),\n"
+    "quartiles AS (SELECT disease, max(claim_amount) FILTER (WHERE pos = CAST(ceil(0.25 * n) AS BIGINT)) AS q1, "
+    "max(claim_amount) FILTER (WHERE pos = CAST(ceil(0.75 * n) AS BIGINT)) AS q3, "
+    "CAST(max(claim_amount) FILTER (WHERE pos = CAST(ceil(0.75 * n) AS BIGINT)) + 3 * ("
+    "max(claim_amount) FILTER (WHERE pos = CAST(ceil(0.75 * n) AS BIGINT)) - "
+    "max(claim_amount) FILTER (WHERE pos = CAST(ceil(0.25 * n) AS BIGINT))) AS DECIMAL(38,2)) AS upper_fence "
+    "FROM ranked GROUP BY disease HAVING max(n) >= 4)",
+)
+UNCOVERED_DISEASE_CLAIMS_SQL = over_gold(
+    "SELECT f.claim_id, f.disease_name, f.subgrp_id, f.claim_amount FROM fact_claims f "
+    "WHERE f.subgrp_id IS NOT NULL AND EXISTS (SELECT 1 FROM dim_disease d WHERE d.disease_name = f.disease_name) "
+    "AND NOT EXISTS (SELECT 1 FROM dim_disease d WHERE d.disease_name = f.disease_name AND d.subgrp_id = f.subgrp_id)"
+)
+GROUP_TYPE_MONTHLY_PIVOT_SQL = over_gold(
+    "SELECT CAST(year(f.claim_date) AS INTEGER) AS year, CAST(month(f.claim_date) AS INTEGER) AS month, "
+    "CAST(coalesce(sum(f.claim_amount) FILTER (WHERE g.grp_type = 'Govt'), 0) AS DECIMAL(38,2)) AS govt_amount, "
+    "CAST(coalesce(sum(f.claim_amount) FILTER (WHERE g.grp_type = 'Private'), 0) AS DECIMAL(38,2)) AS private_amount, "
+    "CAST(coalesce(sum(f.claim_amount) FILTER (WHERE g.grp_type IS NULL OR g.grp_type NOT IN ('Govt', 'Private')), 0) "
+    "AS DECIMAL(38,2)) AS other_amount "
+    "FROM fact_claims f LEFT JOIN dim_group g ON f.grp_id = g.grp_id WHERE f.claim_date IS NOT NULL GROUP BY 1, 2"
+)
+CLAIMS_CUBE_SQL = over_gold(
+    "SELECT claim_type, claim_or_rejected, claim_year, "
+    "CAST(grouping(claim_type, claim_or_rejected, claim_year) AS INTEGER) AS grouping_level, "
+    "count(*) AS claim_rows, CAST(sum(claim_amount) AS DECIMAL(38,2)) AS total_amount FROM ("
+    "SELECT claim_type, claim_or_rejected, CAST(year(claim_date) AS INTEGER) AS claim_year, claim_amount "
+    "FROM fact_claims) GROUP BY CUBE (claim_type, claim_or_rejected, claim_year)"
+)
+DISEASE_NAME_VARIANTS_SQL = over_gold(
+    "SELECT normal_name, count(*) AS variants, CAST(sum(n) AS BIGINT) AS claim_rows, "
+    "first(disease_name ORDER BY n DESC, disease_name ASC) AS most_common FROM ("
+    r"SELECT lower(trim(regexp_replace(disease_name, '\s+', ' ', 'g'))) AS normal_name, disease_name, count(*) AS n "
+    "FROM fact_claims GROUP BY 1, 2) WHERE normal_name IS NOT NULL AND normal_name <> 'na' "
+    "GROUP BY normal_name HAVING count(*) >= 2"
+)
+ORPHAN_CLAIMS_REPORT_SQL = over_gold(
+    "SELECT 'unknown_patient' AS check_name, count(*) AS claim_rows, count(DISTINCT claim_id) AS distinct_claim_ids "
+    "FROM fact_claims f WHERE NOT EXISTS (SELECT 1 FROM dim_patient p WHERE p.patient_id = f.patient_id) "
+    "UNION ALL SELECT 'unknown_subscriber', count(*), count(DISTINCT claim_id) FROM fact_claims f "
+    "WHERE NOT EXISTS (SELECT 1 FROM dim_subscriber s WHERE s.sub_id = f.sub_id) "
+    "UNION ALL SELECT 'no_group', count(*), count(DISTINCT claim_id) FROM fact_claims WHERE grp_id IS NULL "
+    "UNION ALL SELECT 'no_date_key', count(*), count(DISTINCT claim_id) FROM fact_claims WHERE date_id IS NULL "
+    "UNION ALL SELECT 'no_claim_date', count(*), count(DISTINCT claim_id) FROM fact_claims WHERE claim_date IS NULL "
+    "UNION ALL SELECT 'no_amount', count(*), count(DISTINCT claim_id) FROM fact_claims WHERE claim_amount IS NULL"
+)

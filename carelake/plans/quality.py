@@ -12,8 +12,8 @@ from ..functions.text import is_blank_or_nan
 from ..operators.cleaning import profile_missing
 from ..sources.lake import Lake
 from ..sources.raw import RawTables
-from ..specs import GOLD_TABLES, RAW_SOURCES
-from .gold import repair_sub_id
+from ..specs import GOLD_TABLES, RAW_COLUMNS, RAW_NON_TEXT, RAW_SOURCES
+from .gold import over_gold, repair_sub_id
 from .layers import Layers
 from .silver import SILVER_SOURCES, claims_text
 
@@ -187,3 +187,78 @@ def run_gold_constraint_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Audits the gold tables as built from ``raw_dir`` (stored first, so each is built once)."""
     layers = Layers(spark, raw_dir, store=True)
     return gold_constraint_audit({t: layers.gold(t) for t in GOLD_TABLES})
+
+
+# Reference SQL (DuckDB over the raw tables).
+
+
+def _missing_sql() -> str:
+    parts = []
+    for source in RAW_SOURCES:
+        for c in RAW_COLUMNS[source]:
+            q = f'"{c}"'
+            if (source, c) in RAW_NON_TEXT:
+                cond = f"{q} IS NULL"
+            elif source == "claims":
+                cond = f"{q} IS NULL OR {q} = '' OR trim({q}) = 'NaN'"
+            else:
+                cond = f"{q} IS NULL OR {q} = '' OR {q} = 'NaN'"
+            parts.append(
+                f"SELECT '{source}' AS source, '{c}' AS column_name, count(*) FILTER (WHERE {cond}) AS missing FROM {source}"
+            )
+    return "\nUNION ALL ".join(parts)
+
+
+RAW_MISSING_VALUE_PROFILE_SQL = _missing_sql()
+
+DUPLICATE_CLAIM_IDS_SQL = (
+    "SELECT claim_id, CAST(sum(c) AS BIGINT) AS raw_rows, count(*) AS versions, min(received_at) AS first_received, "
+    "max(received_at) AS last_received FROM (SELECT claim_id, patient_id, SUB_ID, disease_name, claim_type, "
+    "claim_amount, Claim_Or_Rejected, claim_date, received_at, count(*) AS c FROM claims GROUP BY ALL) "
+    "GROUP BY claim_id HAVING sum(c) > 1"
+)
+
+HOSPITAL_NAME_CONFLICTS_SQL = over_gold(
+    "SELECT hospital_id, count(*) AS variants, list_sort(list(DISTINCT hospital_name)) AS names, "
+    "list_sort(list(DISTINCT city)) AS cities FROM (SELECT DISTINCT hospital_id, hospital_name, city, state, country "
+    "FROM silver_hospital) GROUP BY hospital_id HAVING count(*) > 1"
+)
+
+SUBSCRIBER_ID_REPAIR_AUDIT_SQL = over_gold(
+    "SELECT o.outcome, coalesce(r.claim_rows, 0) AS claim_rows, coalesce(r.distinct_ids, 0) AS distinct_ids "
+    "FROM (VALUES ('repaired_matched'), ('repaired_unmatched'), ('unchanged_matched'), ('unchanged_unmatched')) o(outcome) "
+    "LEFT JOIN (SELECT outcome, count(*) AS claim_rows, count(DISTINCT fixed_sub_id) AS distinct_ids FROM ("
+    "SELECT c.fixed_sub_id, (CASE WHEN length(c.sub_id) = 9 THEN 'repaired_' ELSE 'unchanged_' END) || "
+    "(CASE WHEN EXISTS (SELECT 1 FROM dim_subscriber s WHERE s.sub_id = c.fixed_sub_id) THEN 'matched' "
+    "ELSE 'unmatched' END) AS outcome FROM claims_repaired c) GROUP BY outcome) r ON o.outcome = r.outcome"
+)
+
+CLAIMS_VALIDATION_QUARANTINE_SQL = (
+    "SELECT claim_id, received_at, len(reasons) = 0 AS valid, reasons FROM (SELECT claim_id, received_at, "
+    "list_filter([CASE WHEN NOT coalesce(regexp_full_match(trim(claim_amount), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
+    "AND TRY_CAST(trim(claim_amount) AS DECIMAL(38,10)) >= 0, false) THEN 'bad_amount' END, "
+    "CASE WHEN NOT coalesce(regexp_full_match(trim(claim_date), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') "
+    "AND try_strptime(trim(claim_date), '%Y-%m-%d') IS NOT NULL, false) THEN 'bad_date' END, "
+    "CASE WHEN NOT coalesce(upper(trim(Claim_Or_Rejected)) IN ('Y', 'N'), false) THEN 'bad_status' END, "
+    "CASE WHEN patient_id IS NULL OR trim(patient_id) IN ('', 'NaN') THEN 'no_patient' END, "
+    "CASE WHEN SUB_ID IS NULL OR trim(SUB_ID) IN ('', 'NaN') THEN 'no_subscriber' END], lambda x: x IS NOT NULL) AS reasons "
+    "FROM claims)"
+)
+
+
+def _audit_sql() -> str:
+    parts = []
+    for name, spec in GOLD_TABLES.items():
+        k = spec.key
+        parts.append(f"SELECT '{name}' AS table_name, 'null_key' AS rule, '{k}' AS column_name, "
+                     f"count(*) FILTER (WHERE {k} IS NULL) AS violations FROM {name}")
+        parts.append(f"SELECT '{name}', 'duplicate_key', '{k}', count(*) - count(DISTINCT {k}) - "
+                     f"count(*) FILTER (WHERE {k} IS NULL) FROM {name}")
+        for c in spec.columns:
+            if c.length:
+                parts.append(f"SELECT '{name}', 'too_long', '{c.name}', "
+                             f"count(*) FILTER (WHERE length({c.name}) > {c.length}) FROM {name}")
+    return over_gold("\nUNION ALL ".join(parts))
+
+
+GOLD_CONSTRAINT_AUDIT_SQL = _audit_sql()

@@ -21,6 +21,24 @@ RAW_SOURCES = (
     "grpsubgrp",
 )
 
+# Column headers of the raw extracts as delivered (Parquet delivery; the CSV
+# headers 'sub _id' and 'Zip Code' are repaired by the subscriber cleaning).
+RAW_COLUMNS = {
+    "patient_records": ("Patient_id", "Patient_name", "patient_gender", "patient_birth_date", "patient_phone",
+                        "disease_name", "city", "hospital_id"),
+    "subscriber": ("sub_id", "first_name", "last_name", "Birth_Date", "Gender", "Phone", "Street", "City",
+                   "Country", "Zip_Code", "Subgrp_id", "Elig_ind", "eff_date", "term_date"),
+    "claims": ("claim_id", "patient_id", "SUB_ID", "disease_name", "claim_type", "claim_amount",
+               "Claim_Or_Rejected", "claim_date", "received_at"),
+    "hospital": ("Hospital_id", "Hospital_name", "city", "state", "country"),
+    "disease": ("Disease_ID", "Disease_name", "SubGrpID"),
+    "policy_group": ("Grp_Id", "Grp_Name", "Grp_Type", "Country", "city", "premium_written", "year"),
+    "subgroup": ("SubGrp_id", "SubGrp_Name", "Monthly_Premium"),
+    "grpsubgrp": ("SubGrp_ID", "Grp_Id"),
+}
+# Raw columns that are not text (claims arrive as a typed document).
+RAW_NON_TEXT = {("claims", "claim_id"), ("claims", "received_at")}
+
 
 @dataclass(frozen=True)
 class Column:
