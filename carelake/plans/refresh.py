@@ -18,7 +18,6 @@ import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ..sources.lake import Lake
@@ -34,19 +33,19 @@ COUNT_SCHEMA = "table_name string, row_count bigint"
 
 
 class StoredLayers(Layers):
-    """Layers stored in a lake, reusing datasets an earlier step of the same run already wrote."""
+    """Layers stored in a lake; tables of the layers in ``ready`` are already there and are read as stored."""
 
-    def __init__(self, spark: SparkSession, raw_dir: str, lake: Lake, reuse: tuple[str, ...] = ("silver",), **kw):
+    def __init__(self, spark: SparkSession, raw_dir: str, lake: Lake, ready: tuple[str, ...] = (), **kw):
         super().__init__(spark, raw_dir, lake=lake, store=True, **kw)
-        self.reuse = reuse
+        self.ready = ready
 
     def silver(self, source: str) -> DataFrame:
-        if source not in self._silver and "silver" in self.reuse and self.lake.exists("silver", source):
+        if source not in self._silver and "silver" in self.ready:
             self._silver[source] = self.lake.read("silver", source)
         return super().silver(source)
 
     def gold(self, table: str) -> DataFrame:
-        if table not in self._gold and "gold" in self.reuse and self.lake.exists("gold", table):
+        if table not in self._gold and "gold" in self.ready:
             self._gold[table] = self.lake.read("gold", table)
         return super().gold(table)
 
@@ -69,13 +68,14 @@ def run_silver(source: str, spark: SparkSession, raw_dir: str, lake: Lake | None
     return Layers(spark, raw_dir, lake=lake, store=True).silver(source)
 
 
-def gold_refresh(spark: SparkSession, raw_dir: str, lake: Lake | None = None) -> DataFrame:
+def gold_refresh(spark: SparkSession, raw_dir: str, lake: Lake | None = None, silver_ready: bool = False) -> DataFrame:
     """Builds the dimensions, then the fact on the stored dimensions; one row per gold table.
 
-    Silver datasets already in the lake are used as they are; missing ones are built first.
+    With ``silver_ready`` the lake's silver datasets are used as they are;
+    otherwise they are rebuilt from the raw extracts first.
     """
     lake = lake or Lake.fresh(spark, "gold")
-    layers = StoredLayers(spark, raw_dir, lake)
+    layers = StoredLayers(spark, raw_dir, lake, ready=("silver",) if silver_ready else ())
     for table in GOLD_BUILD_ORDER:
         layers.gold(table)
     rows = [(t, layers.gold_counts[t]) for t in GOLD_BUILD_ORDER]
@@ -89,17 +89,24 @@ def run_gold(table: str, spark: SparkSession, raw_dir: str, lake: Lake | None =
 
 
 def warehouse_load(
-    spark: SparkSession, raw_dir: str, lake: Lake | None = None, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    raw_dir: str,
+    lake: Lake | None = None,
+    warehouse: Warehouse | None = None,
+    gold_ready: bool = False,
 ) -> DataFrame:
-    """Creates the databases and tables, loads the eight gold datasets, reports loaded counts."""
+    """Creates the databases and tables, loads the eight gold datasets, reports loaded counts.
+
+    With ``gold_ready`` the lake's gold datasets are loaded as they are;
+    otherwise silver and gold are rebuilt from the raw extracts first.
+    """
     lake = lake or Lake.fresh(spark, "load")
     warehouse = warehouse or Warehouse(spark, lake)
-    layers = StoredLayers(spark, raw_dir, lake, reuse=("silver", "gold"))
+    layers = StoredLayers(spark, raw_dir, lake, ready=("silver", "gold") if gold_ready else ())
     warehouse.create()
     for table in GOLD_BUILD_ORDER:
         warehouse.load_gold(table, layers.gold(table))
-    rows = [(t, warehouse.gold_table(t).count()) for t in sorted(GOLD_TABLES)]
-    return spark.createDataFrame(rows, COUNT_SCHEMA)
+    return warehouse.row_counts(warehouse.gold_db, sorted(GOLD_TABLES)).orderBy("table_name")
 
 
 class LoadedGold:
@@ -112,49 +119,32 @@ class LoadedGold:
         return self.warehouse.gold_table(table)
 
 
-def _gold_loaded(warehouse: Warehouse) -> bool:
-    try:
-        warehouse.gold_table("fact_claims").schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def reports_refresh(
     spark: SparkSession,
     raw_dir: str,
     lake: Lake | None = None,
     as_of: AsOf = None,
     warehouse: Warehouse | None = None,
+    loaded: bool = False,
 ) -> DataFrame:
     """Answers the thirteen questions on the loaded gold tables and stores each answer.
 
-    Loads the warehouse first if its gold tables are absent.
+    Without ``loaded`` the warehouse is built and loaded from the raw extracts
+    first. Returns each result table's stored row count, read back in one job.
     """
     lake = lake or Lake.fresh(spark, "reports")
     warehouse = warehouse or Warehouse(spark, lake)
-    if not _gold_loaded(warehouse):
+    if not loaded:
         warehouse_load(spark, raw_dir, lake, warehouse)
     source = LoadedGold(warehouse)
-    rows = []
+    warehouse.create()
     for name in QUESTION_ORDER:
-        stored = Q.store_answer(name, source, warehouse, as_of)
-        rows.append((name, stored.count()))
-    return spark.createDataFrame(rows, COUNT_SCHEMA)
+        warehouse.store_result(name, Q.answer(name, source, as_of))
+    return warehouse.row_counts(warehouse.results_db, list(QUESTION_ORDER))
 
 
 STEPS = ("silver", "gold", "load", "result")
-
-
-def _marker(lake: Lake, run_id: str, step: str) -> str:
-    return f"{lake.root}/_progress/{run_id}/{step}"
-
-
-def _finished(spark: SparkSession, lake: Lake, run_id: str, step: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(_marker(lake, run_id, step))
-    except AnalysisException:
-        return None
+PROGRESS_SCHEMA = "step string, table_name string, row_count bigint"
 
 
 def bronze_to_reports(
@@ -167,35 +157,39 @@ def bronze_to_reports(
     """Raw extracts to stored answers: silver, gold, load and the thirteen questions.
 
     Rows (layer, table_name, row_count) for the 8 silver, 8 gold and 13
-    result tables. Pass the same ``lake`` and ``run_id`` to resume a stopped
-    run: finished steps are skipped, the interrupted one is redone whole.
+    result tables. Progress is an append-only log in the lake: each finished
+    step appends its counts in one small write. Pass the same ``lake`` and
+    ``run_id`` to resume a stopped run: logged steps are skipped, and the
+    interrupted one is redone whole (its writes replace, never append).
     """
     lake = lake or Lake.fresh(spark, "e2e")
     run_id = run_id or uuid.uuid4().hex
     if as_of is None:
         as_of = _dt.datetime.now(_dt.timezone.utc).date()
+    log_path = f"{lake.root}/_progress/{run_id}"
+    # The log always holds a start row, so reading it never fails.
+    spark.createDataFrame([("start", None, None)], PROGRESS_SCHEMA).write.mode("append").parquet(log_path)
+    done = {r["step"] for r in spark.read.parquet(log_path).select("step").distinct().collect()}
     warehouse = Warehouse(spark, lake)
     jobs = {
         "silver": lambda: silver_refresh(spark, raw_dir, lake).select(
             F.col("source").alias("table_name"), F.col("clean_rows").alias("row_count")
         ),
-        "gold": lambda: gold_refresh(spark, raw_dir, lake),
-        "load": lambda: warehouse_load(spark, raw_dir, lake, warehouse),
-        "result": lambda: reports_refresh(spark, raw_dir, lake, as_of, warehouse),
+        "gold": lambda: gold_refresh(spark, raw_dir, lake, silver_ready=True),
+        "load": lambda: warehouse_load(spark, raw_dir, lake, warehouse, gold_ready=True),
+        "result": lambda: reports_refresh(spark, raw_dir, lake, as_of, warehouse, loaded=True),
     }
-    parts = []
     for step in STEPS:
-        done = _finished(spark, lake, run_id, step)
-        if done is None:
-            counts = jobs[step]().collect()
-            spark.createDataFrame(counts, COUNT_SCHEMA).write.mode("overwrite").parquet(_marker(lake, run_id, step))
-            done = spark.read.parquet(_marker(lake, run_id, step))
-        if step != "load":
-            parts.append(done.select(F.lit(step).alias("layer"), "table_name", "row_count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        if step in done:
+            if step == "load":
+                warehouse.create()
+            continue
+        counts = [(step, r["table_name"], r["row_count"]) for r in jobs[step]().collect()]
+        spark.createDataFrame(counts, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
+    log = spark.read.parquet(log_path)
+    return log.where(F.col("step").isin("silver", "gold", "result")).select(
+        F.col("step").alias("layer"), "table_name", "row_count"
+    ).distinct()
 
 
 def gold_clustered_layout(
@@ -211,7 +205,7 @@ def gold_clustered_layout(
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     database = database or f"carelake_layout_{lake.tag}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{lake.root}/warehouse/{database}.db'")
-    layers = StoredLayers(spark, raw_dir, lake, reuse=("silver", "gold"))
+    layers = StoredLayers(spark, raw_dir, lake)
     rows = []
     for name in GOLD_BUILD_ORDER:
         spec = GOLD_TABLES[name]

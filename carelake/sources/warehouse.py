@@ -10,7 +10,9 @@ it). Loads replace a table's rows; they never append.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..specs import GOLD_TABLES, RESULT_TABLES, Table
@@ -23,6 +25,7 @@ class Warehouse:
         self.lake = lake
         self.gold_db = gold_db or f"carelake_gold_{lake.tag}"
         self.results_db = results_db or f"carelake_results_{lake.tag}"
+        self._created: set[str] = set()
 
     def _create_database(self, name: str) -> None:
         location = f"{self.lake.root}/warehouse/{name}.db"
@@ -37,29 +40,44 @@ class Warehouse:
         )
 
     def create(self, gold: bool = True, results: bool = True) -> None:
-        """Creates both databases and all their tables if absent."""
-        if gold:
+        """Creates both databases and all their tables if absent (once per instance)."""
+        if gold and "gold" not in self._created:
             self._create_database(self.gold_db)
             for spec in GOLD_TABLES.values():
                 self.create_table(self.gold_db, spec)
-        if results:
+            self._created.add("gold")
+        if results and "results" not in self._created:
             self._create_database(self.results_db)
             for spec in RESULT_TABLES.values():
                 self.create_table(self.results_db, spec)
+            self._created.add("results")
 
     @staticmethod
     def _conform(df: DataFrame, spec: Table) -> DataFrame:
         """Columns by name, in table order, cast to the stored types."""
         return df.select(*[F.col(c.name).cast(c.type if not c.length else "string").alias(c.name) for c in spec.columns])
 
-    def _replace(self, db: str, spec: Table, df: DataFrame) -> None:
-        self._conform(df, spec).write.insertInto(f"`{db}`.`{spec.name}`", overwrite=True)
+    def _replace(self, db: str, spec: Table, df: DataFrame) -> int:
+        """Replaces the table's rows with ``df``; returns the number of rows written."""
+        obs = Observation(f"load_{spec.name}_{uuid.uuid4().hex}")
+        conformed = self._conform(df, spec).observe(obs, F.count(F.lit(1)).alias("rows"))
+        conformed.write.insertInto(f"`{db}`.`{spec.name}`", overwrite=True)
+        return int(obs.get["rows"])
+
+    def load_gold(self, name: str, df: DataFrame) -> int:
+        return self._replace(self.gold_db, GOLD_TABLES[name], df)
 
-    def load_gold(self, name: str, df: DataFrame) -> None:
-        self._replace(self.gold_db, GOLD_TABLES[name], df)
+    def store_result(self, name: str, df: DataFrame) -> int:
+        return self._replace(self.results_db, RESULT_TABLES[name], df)
 
-    def store_result(self, name: str, df: DataFrame) -> None:
-        self._replace(self.results_db, RESULT_TABLES[name], df)
+    def row_counts(self, db: str, names: list[str]) -> DataFrame:
+        """Stored row counts of several tables, read back in a single job."""
+        parts = [self.spark.table(f"`{db}`.`{n}`").agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(n).alias("table_name"), "row_count") for n in names]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     def gold_table(self, name: str) -> DataFrame:
         return self.spark.table(f"`{self.gold_db}`.`{name}`")
