@@ -12,8 +12,10 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def as_of_column(as_of: _dt.date | str | None) -> Column:
-    """The reference date as a literal; the run date when not given."""
+def as_of_column(as_of: _dt.date | str | Column | None) -> Column:
+    """The reference date as a column: a given column, a literal date, or the run date."""
+    if isinstance(as_of, Column):
+        return as_of
     if as_of is None:
         return F.current_date()
     if isinstance(as_of, str):

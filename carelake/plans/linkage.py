@@ -51,3 +51,86 @@ def run_household_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def run_patient_duplicate_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
     return patient_duplicate_clusters(Layers(spark, raw_dir).gold("dim_patient"))
+
+
+def _lenient_birth(c):
+    """A birth date written yyyy-M-d or dd/MM/yyyy; anything else NULL."""
+    t = F.trim(F.col(c))
+    iso = F.when(t.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(t, "yyyy-M-d"))
+    dmy = F.when(t.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(t, "d/M/yyyy"))
+    return F.coalesce(iso, dmy)
+
+
+def _person_keys(df: DataFrame, id_col: str, first, last, full, birth: str, phone: str, gender: str, city: str):
+    name = normal_name(full)
+    return df.select(
+        F.col(id_col).alias("id"),
+        F.when(name != "na", name).alias("name"),
+        F.when(normal_name(first) != "na", normal_name(first)).alias("first"),
+        F.when(normal_name(last) != "na", normal_name(last)).alias("last"),
+        _lenient_birth(birth).alias("birth"),
+        F.when(F.col(phone) != MISSING, F.regexp_replace(F.col(phone), "[^0-9]", "")).alias("phone"),
+        F.substring(F.lower(F.trim(F.col(gender))), 1, 1).alias("gender"),
+        F.when(normal_name(city) != "na", normal_name(city)).alias("city"),
+    )
+
+
+# Blocking rules: a patient and a subscriber become candidates when they agree on one of these.
+LINK_BLOCKS = {
+    "phone": ["phone"],
+    "name_birth": ["name", "birth"],
+    "last_birth": ["last", "birth"],
+    "name_city": ["name", "city"],
+}
+# Points for each agreeing attribute of a candidate pair.
+LINK_WEIGHTS = {"phone": 3.0, "birth": 3.0, "name": 2.0, "last": 1.0, "first": 1.0, "gender": 0.5, "city": 0.5}
+
+
+def patient_subscriber_linkage(silver_patients: DataFrame, silver_subscribers: DataFrame) -> DataFrame:
+    """The subscriber each patient record most likely belongs to, with the evidence.
+
+    Names are compared after trimming, single-spacing and lower-casing; birth
+    dates are read in either yyyy-M-d or dd/MM/yyyy; phones by their digits.
+    Candidates come from equi-joins on selective blocking keys (phone; name
+    and birth date; last name and birth date; name and city), never from all
+    pairs. Each candidate scores points per agreeing attribute; the best
+    subscriber per patient wins, ties to the smaller sub_id. Patients with no
+    candidate are absent.
+    """
+    p = _person_keys(
+        silver_patients, "patient_id",
+        F.element_at(F.split(normal_name("patient_name"), " "), 1),
+        F.element_at(F.split(normal_name("patient_name"), " "), -1),
+        F.col("patient_name"), "patient_birth_date", "patient_phone", "patient_gender", "city",
+    ).distinct()
+    s = _person_keys(
+        silver_subscribers, "sub_id", F.col("first_name"), F.col("last_name"),
+        F.concat_ws(" ", "first_name", "last_name"), "birth_date", "phone", "gender", "city",
+    ).distinct()
+    p_cols = [F.col(c).alias(f"p_{c}") for c in p.columns]
+    s_cols = [F.col(c).alias(f"s_{c}") for c in s.columns]
+    pp, ss = p.select(*p_cols), s.select(*s_cols)
+    candidates = None
+    for keys in LINK_BLOCKS.values():
+        cond = [F.col(f"p_{k}") == F.col(f"s_{k}") for k in keys]
+        pairs = pp.where(F.col(f"p_{keys[0]}").isNotNull()).join(ss, cond).select("p_id", "s_id")
+        candidates = pairs if candidates is None else candidates.unionByName(pairs)
+    pairs = candidates.distinct().join(pp, "p_id").join(ss, "s_id")
+    agree = {k: F.coalesce(F.col(f"p_{k}") == F.col(f"s_{k}"), F.lit(False)) for k in LINK_WEIGHTS}
+    score = sum(F.when(agree[k], F.lit(w)).otherwise(F.lit(0.0)) for k, w in LINK_WEIGHTS.items())
+    evidence = F.filter(F.array(*[F.when(agree[k], F.lit(k)) for k in LINK_WEIGHTS]), lambda x: x.isNotNull())
+    scored = pairs.select("p_id", "s_id", score.alias("score"), evidence.alias("matched_on"))
+    best = scored.groupBy("p_id").agg(
+        F.min(F.struct((-F.col("score")).alias("neg"), F.col("s_id").alias("sub"), F.col("matched_on").alias("ev"))).alias("b")
+    )
+    return best.select(
+        F.col("p_id").alias("patient_id"),
+        F.col("b.sub").alias("sub_id"),
+        (-F.col("b.neg")).alias("score"),
+        F.col("b.ev").alias("matched_on"),
+    )
+
+
+def run_patient_subscriber_linkage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    layers = Layers(spark, raw_dir)
+    return patient_subscriber_linkage(layers.silver("patient_records"), layers.silver("subscriber"))

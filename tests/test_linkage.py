@@ -83,3 +83,49 @@ def test_long_chain_converges(spark):
     assert len(out) == n
     assert {r["cluster_id"] for r in out} == {"n0000"}
     assert {r["cluster_size"] for r in out} == {n}
+
+
+def _brute_force_links(patients, subscribers):
+    """Every patient-subscriber pair scored directly, restricted to pairs sharing a blocking key."""
+    from carelake.plans.linkage import LINK_BLOCKS, LINK_WEIGHTS
+
+    best = {}
+    for p in patients:
+        for s in subscribers:
+            if not any(all(p[k] is not None and p[k] == s[k] for k in keys) for keys in LINK_BLOCKS.values()):
+                continue
+            score = sum(w for k, w in LINK_WEIGHTS.items() if p[k] is not None and p[k] == s[k])
+            cur = best.get(p["id"])
+            if cur is None or (-score, s["id"]) < (-cur[1], cur[0]):
+                best[p["id"]] = (s["id"], score)
+    return best
+
+
+def test_linkage_matches_brute_force(spark, sf0001):
+    from carelake.plans import linkage as L2
+    from pyspark.sql import functions as F
+
+    layers = Layers(spark, sf0001)
+    # Made-up records that must link despite case, padding and date format.
+    extra_p = spark.createDataFrame(
+        [("PTX1", "  ada   LOVELACE ", "Female", "10/12/1985", "NA", "Knee", "Oakhaven", "H1")],
+        layers.silver("patient_records").schema,
+    )
+    extra_s = spark.createDataFrame(
+        [("SUBIDX1", "Ada", "Lovelace", "1985-12-10", "F", "NA", "1 Road", "oakhaven", "Aurelia", "000001",
+          "S101", "Y", "2010-01-01", "NA")],
+        layers.silver("subscriber").schema,
+    )
+    pats = layers.silver("patient_records").unionByName(extra_p)
+    subs = layers.silver("subscriber").unionByName(extra_s)
+    got = {r["patient_id"]: (r["sub_id"], r["score"]) for r in L2.patient_subscriber_linkage(pats, subs).collect()}
+    assert got["PTX1"][0] == "SUBIDX1"
+    name = F.element_at(F.split(L2.normal_name("patient_name"), " "), 1)
+    p_rows = [r.asDict() for r in L2._person_keys(
+        pats, "patient_id", name, F.element_at(F.split(L2.normal_name("patient_name"), " "), -1),
+        F.col("patient_name"), "patient_birth_date", "patient_phone", "patient_gender", "city").distinct().collect()]
+    s_rows = [r.asDict() for r in L2._person_keys(
+        subs, "sub_id", F.col("first_name"), F.col("last_name"), F.concat_ws(" ", "first_name", "last_name"),
+        "birth_date", "phone", "gender", "city").distinct().collect()]
+    want = _brute_force_links(p_rows, s_rows)
+    assert got == want
