@@ -262,67 +262,84 @@ def run_female_over_40_knee_surgery(spark: SparkSession, raw_dir: str, **kw) ->
 
 # Reference SQL for the questions (DuckDB over the raw tables; ages on current_date).
 
-MAX_CLAIMS_BY_DISEASE_SQL = over_gold(
-    "SELECT disease_name, CAST(count(*) AS INTEGER) AS total_claims FROM fact_claims "
-    "GROUP BY disease_name ORDER BY total_claims DESC, disease_name ASC NULLS LAST LIMIT 7"
-)
-SUBSCRIBERS_UNDER_30_SQL = over_gold(
-    "SELECT sub_id, first_name, last_name, CAST(year(current_date) - year(birth_date) AS INTEGER) AS age, subgrp_id "
-    "FROM dim_subscriber WHERE year(current_date) - year(birth_date) < 30 "
-    "AND subgrp_id IS NOT NULL AND subgrp_id <> 'NA'"
-)
-GROUP_MAX_SUBGROUPS_SQL = over_gold(
-    "SELECT g.grp_id, g.grp_name, CAST(count(s.subgrp_id) AS INTEGER) AS subgroup_count "
-    "FROM dim_group g JOIN dim_subgroup s ON g.grp_id = s.grp_id GROUP BY g.grp_id, g.grp_name "
-    "ORDER BY subgroup_count DESC, g.grp_id ASC NULLS LAST, g.grp_name ASC NULLS LAST LIMIT 1"
-)
-HOSPITAL_MOST_PATIENTS_SQL = over_gold(
-    "SELECT hospital_name, CAST(count(*) AS INTEGER) AS patient_count FROM dim_patient "
-    "GROUP BY hospital_name ORDER BY patient_count DESC, hospital_name ASC NULLS LAST LIMIT 1"
-)
-MOST_SUBSCRIBED_SUBGROUP_SQL = over_gold(
-    "SELECT s.subgrp_id, sg.subgrp_name, CAST(count(*) AS INTEGER) AS subscription_count "
-    "FROM dim_subscriber s JOIN dim_subgroup sg ON s.subgrp_id = sg.subgrp_id "
-    "GROUP BY s.subgrp_id, sg.subgrp_name "
-    "ORDER BY subscription_count DESC, s.subgrp_id ASC NULLS LAST, sg.subgrp_name ASC NULLS LAST LIMIT 1"
-)
-TOTAL_REJECTED_CLAIMS_SQL = over_gold(
-    "SELECT CAST(count(*) AS INTEGER) AS total_rejected FROM fact_claims WHERE claim_or_rejected = 'Y'"
-)
-TOP_CLAIM_CITY_SQL = over_gold(
-    "SELECT p.city, CAST(count(*) AS INTEGER) AS claim_count FROM fact_claims f "
-    "JOIN dim_patient p ON f.patient_id = p.patient_id GROUP BY p.city "
-    "ORDER BY claim_count DESC, p.city ASC NULLS LAST LIMIT 1"
-)
-GOVT_VS_PRIVATE_SQL = over_gold(
-    "SELECT g.grp_type, CAST(count(DISTINCT s.sub_id) AS INTEGER) AS subscriber_count "
-    "FROM dim_subscriber s JOIN dim_subgroup sg ON s.subgrp_id = sg.subgrp_id "
-    "JOIN dim_group g ON sg.grp_id = g.grp_id GROUP BY g.grp_type "
-    "ORDER BY subscriber_count DESC, g.grp_type ASC NULLS LAST"
-)
-AVG_MONTHLY_PREMIUM_SQL = over_gold(
-    "SELECT CASE WHEN count(sg.monthly_premium) > 0 THEN CAST(sign(sum(sg.monthly_premium)) * "
-    "((CAST(abs(sum(sg.monthly_premium)) * 200 AS HUGEINT) + count(sg.monthly_premium)) "
-    "// (2 * count(sg.monthly_premium))) / 100 AS DECIMAL(10,2)) END AS average_monthly_premium "
-    "FROM dim_subscriber s JOIN dim_subgroup sg ON s.subgrp_id = sg.subgrp_id"
-)
-MOST_PROFITABLE_GROUP_SQL = over_gold(
-    "SELECT g.grp_id, g.grp_name, CAST(sum(f.claim_amount) AS DECIMAL(38,2)) AS total_revenue "
-    "FROM fact_claims f JOIN dim_subgroup sg ON f.subgrp_id = sg.subgrp_id "
-    "JOIN dim_group g ON sg.grp_id = g.grp_id GROUP BY g.grp_id, g.grp_name "
-    "ORDER BY total_revenue DESC NULLS LAST, g.grp_id ASC NULLS LAST, g.grp_name ASC NULLS LAST LIMIT 1"
-)
-PATIENTS_UNDER_18_CANCER_SQL = over_gold(
-    "SELECT patient_id, patient_name, CAST(year(current_date) - year(patient_birth_date) AS INTEGER) AS age, "
-    "disease_name FROM dim_patient WHERE year(current_date) - year(patient_birth_date) < 18 "
-    "AND lower(disease_name) LIKE '%cancer%'"
-)
-CASHLESS_HIGH_CHARGES_SQL = over_gold(
-    "SELECT f.patient_id, f.sub_id, s.elig_ind, f.claim_amount FROM fact_claims f "
-    "JOIN dim_subscriber s ON f.sub_id = s.sub_id WHERE s.elig_ind = 'Y' AND f.claim_amount >= 50000"
-)
-FEMALE_OVER_40_KNEE_SURGERY_SQL = over_gold(
-    "SELECT patient_id, patient_name, patient_gender, patient_birth_date, disease_name, hospital_name "
-    "FROM dim_patient WHERE patient_gender = 'Female' "
-    "AND year(current_date) - year(patient_birth_date) > 40 AND lower(disease_name) LIKE '%knee%'"
-)
+# The final SELECT of each question, over the star-schema expressions.
+QUESTION_SELECTS = {
+    "max_claims_by_disease": (
+        "SELECT disease_name, CAST(count(*) AS INTEGER) AS total_claims FROM fact_claims "
+        "GROUP BY disease_name ORDER BY total_claims DESC, disease_name ASC NULLS LAST LIMIT 7"
+    ),
+    "subscribers_under_30": (
+        "SELECT sub_id, first_name, last_name, CAST(year(current_date) - year(birth_date) AS INTEGER) AS age, subgrp_id "
+        "FROM dim_subscriber WHERE year(current_date) - year(birth_date) < 30 "
+        "AND subgrp_id IS NOT NULL AND subgrp_id <> 'NA'"
+    ),
+    "group_max_subgroups": (
+        "SELECT g.grp_id, g.grp_name, CAST(count(s.subgrp_id) AS INTEGER) AS subgroup_count "
+        "FROM dim_group g JOIN dim_subgroup s ON g.grp_id = s.grp_id GROUP BY g.grp_id, g.grp_name "
+        "ORDER BY subgroup_count DESC, g.grp_id ASC NULLS LAST, g.grp_name ASC NULLS LAST LIMIT 1"
+    ),
+    "hospital_most_patients": (
+        "SELECT hospital_name, CAST(count(*) AS INTEGER) AS patient_count FROM dim_patient "
+        "GROUP BY hospital_name ORDER BY patient_count DESC, hospital_name ASC NULLS LAST LIMIT 1"
+    ),
+    "most_subscribed_subgroup": (
+        "SELECT s.subgrp_id, sg.subgrp_name, CAST(count(*) AS INTEGER) AS subscription_count "
+        "FROM dim_subscriber s JOIN dim_subgroup sg ON s.subgrp_id = sg.subgrp_id "
+        "GROUP BY s.subgrp_id, sg.subgrp_name "
+        "ORDER BY subscription_count DESC, s.subgrp_id ASC NULLS LAST, sg.subgrp_name ASC NULLS LAST LIMIT 1"
+    ),
+    "total_rejected_claims": (
+        "SELECT CAST(count(*) AS INTEGER) AS total_rejected FROM fact_claims WHERE claim_or_rejected = 'Y'"
+    ),
+    "top_claim_city": (
+        "SELECT p.city, CAST(count(*) AS INTEGER) AS claim_count FROM fact_claims f "
+        "JOIN dim_patient p ON f.patient_id = p.patient_id GROUP BY p.city "
+        "ORDER BY claim_count DESC, p.city ASC NULLS LAST LIMIT 1"
+    ),
+    "govt_vs_private": (
+        "SELECT g.grp_type, CAST(count(DISTINCT s.sub_id) AS INTEGER) AS subscriber_count "
+        "FROM dim_subscriber s JOIN dim_subgroup sg ON s.subgrp_id = sg.subgrp_id "
+        "JOIN dim_group g ON sg.grp_id = g.grp_id GROUP BY g.grp_type "
+        "ORDER BY subscriber_count DESC, g.grp_type ASC NULLS LAST"
+    ),
+    "avg_monthly_premium": (
+        "SELECT CASE WHEN count(sg.monthly_premium) > 0 THEN CAST(sign(sum(sg.monthly_premium)) * "
+        "((CAST(abs(sum(sg.monthly_premium)) * 200 AS HUGEINT) + count(sg.monthly_premium)) "
+        "// (2 * count(sg.monthly_premium))) / 100 AS DECIMAL(10,2)) END AS average_monthly_premium "
+        "FROM dim_subscriber s JOIN dim_subgroup sg ON s.subgrp_id = sg.subgrp_id"
+    ),
+    "most_profitable_group": (
+        "SELECT g.grp_id, g.grp_name, CAST(sum(f.claim_amount) AS DECIMAL(38,2)) AS total_revenue "
+        "FROM fact_claims f JOIN dim_subgroup sg ON f.subgrp_id = sg.subgrp_id "
+        "JOIN dim_group g ON sg.grp_id = g.grp_id GROUP BY g.grp_id, g.grp_name "
+        "ORDER BY total_revenue DESC NULLS LAST, g.grp_id ASC NULLS LAST, g.grp_name ASC NULLS LAST LIMIT 1"
+    ),
+    "patients_under_18_cancer": (
+        "SELECT patient_id, patient_name, CAST(year(current_date) - year(patient_birth_date) AS INTEGER) AS age, "
+        "disease_name FROM dim_patient WHERE year(current_date) - year(patient_birth_date) < 18 "
+        "AND lower(disease_name) LIKE '%cancer%'"
+    ),
+    "cashless_high_charges": (
+        "SELECT f.patient_id, f.sub_id, s.elig_ind, f.claim_amount FROM fact_claims f "
+        "JOIN dim_subscriber s ON f.sub_id = s.sub_id WHERE s.elig_ind = 'Y' AND f.claim_amount >= 50000"
+    ),
+    "female_over_40_knee_surgery": (
+        "SELECT patient_id, patient_name, patient_gender, patient_birth_date, disease_name, hospital_name "
+        "FROM dim_patient WHERE patient_gender = 'Female' "
+        "AND year(current_date) - year(patient_birth_date) > 40 AND lower(disease_name) LIKE '%knee%'"
+    ),
+}
+
+MAX_CLAIMS_BY_DISEASE_SQL = over_gold(QUESTION_SELECTS["max_claims_by_disease"])
+SUBSCRIBERS_UNDER_30_SQL = over_gold(QUESTION_SELECTS["subscribers_under_30"])
+GROUP_MAX_SUBGROUPS_SQL = over_gold(QUESTION_SELECTS["group_max_subgroups"])
+HOSPITAL_MOST_PATIENTS_SQL = over_gold(QUESTION_SELECTS["hospital_most_patients"])
+MOST_SUBSCRIBED_SUBGROUP_SQL = over_gold(QUESTION_SELECTS["most_subscribed_subgroup"])
+TOTAL_REJECTED_CLAIMS_SQL = over_gold(QUESTION_SELECTS["total_rejected_claims"])
+TOP_CLAIM_CITY_SQL = over_gold(QUESTION_SELECTS["top_claim_city"])
+GOVT_VS_PRIVATE_SQL = over_gold(QUESTION_SELECTS["govt_vs_private"])
+AVG_MONTHLY_PREMIUM_SQL = over_gold(QUESTION_SELECTS["avg_monthly_premium"])
+MOST_PROFITABLE_GROUP_SQL = over_gold(QUESTION_SELECTS["most_profitable_group"])
+PATIENTS_UNDER_18_CANCER_SQL = over_gold(QUESTION_SELECTS["patients_under_18_cancer"])
+CASHLESS_HIGH_CHARGES_SQL = over_gold(QUESTION_SELECTS["cashless_high_charges"])
+FEMALE_OVER_40_KNEE_SURGERY_SQL = over_gold(QUESTION_SELECTS["female_over_40_knee_surgery"])

@@ -24,6 +24,8 @@ from ..sources.lake import Lake
 from ..sources.warehouse import Warehouse
 from ..specs import GOLD_BUILD_ORDER, GOLD_TABLES, QUESTION_ORDER, RAW_SOURCES
 from . import questions as Q
+from .gold import over_gold
+from .questions import QUESTION_SELECTS
 from .layers import Layers
 
 AsOf = _dt.date | str | None
@@ -287,3 +289,67 @@ def run_dim_date(spark: SparkSession, raw_dir: str, lake: Lake | None = None) ->
 
 def run_fact_claims(spark: SparkSession, raw_dir: str, lake: Lake | None = None) -> DataFrame:
     return run_gold("fact_claims", spark, raw_dir, lake)
+
+
+# Reference SQL (DuckDB over the raw tables) for the counts each run reports.
+
+# Silver column lists, in output order, as each cleaning job writes them.
+SILVER_COLUMNS = {
+    "patient_records": "patient_id,patient_name,patient_gender,patient_birth_date,patient_phone,disease_name,city,hospital_id",
+    "subscriber": "sub_id,first_name,last_name,birth_date,gender,phone,street,city,country,zip_code,subgrp_id,elig_ind,"
+                  "eff_date,term_date",
+    "claims": "claim_id,patient_id,sub_id,disease_name,claim_type,claim_amount,Claim_Or_Rejected,claim_date,received_at",
+    "hospital": "hospital_id,hospital_name,city,state,country",
+    "disease": "disease_id,disease_name,subgrpid",
+    "policy_group": "grp_id,grp_name,grp_type,country,city,premium_written,year",
+    "subgroup": "subgrp_id,subgrp_name,monthly_premium",
+    "grpsubgrp": "subgrp_id,grp_id",
+}
+
+
+def _silver_counts(with_raw: bool) -> str:
+    parts = []
+    for s in RAW_SOURCES:
+        raw = f"(SELECT count(*) FROM {s}) AS raw_rows, " if with_raw else ""
+        cols = f", '{SILVER_COLUMNS[s]}' AS columns" if with_raw else ""
+        parts.append(f"SELECT '{s}' AS source, {raw}(SELECT count(*) FROM silver_{s}) AS clean_rows{cols}")
+    return "\nUNION ALL ".join(parts)
+
+
+def _gold_counts(label: str = "") -> str:
+    lead = f"'{label}' AS layer, " if label else ""
+    return "\nUNION ALL ".join(
+        f"SELECT {lead}'{t}' AS table_name, (SELECT count(*) FROM {t}) AS row_count" for t in GOLD_BUILD_ORDER
+    )
+
+
+def _result_counts(label: str = "") -> str:
+    lead = f"'{label}' AS layer, " if label else ""
+    return "\nUNION ALL ".join(
+        f"SELECT {lead}'{name}' AS table_name, (SELECT count(*) FROM (SELECT DISTINCT * FROM ({sql}))) AS row_count"
+        if name in Q.READ_BACK_DISTINCT
+        else f"SELECT {lead}'{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS row_count"
+        for name, sql in QUESTION_SELECTS.items()
+    )
+
+
+SILVER_REFRESH_SQL = over_gold(_silver_counts(with_raw=True))
+GOLD_REFRESH_SQL = over_gold(_gold_counts())
+WAREHOUSE_LOAD_SQL = over_gold(_gold_counts())
+REPORTS_REFRESH_SQL = over_gold(_result_counts())
+BRONZE_TO_REPORTS_SQL = over_gold(
+    "SELECT 'silver' AS layer, source AS table_name, clean_rows AS row_count FROM ("
+    + _silver_counts(with_raw=False)
+    + ")\nUNION ALL "
+    + _gold_counts("gold")
+    + "\nUNION ALL "
+    + _result_counts("result")
+)
+GOLD_CLUSTERED_LAYOUT_SQL = over_gold(
+    "\nUNION ALL ".join(
+        f"SELECT '{t}' AS table_name, "
+        + (f"'{GOLD_TABLES[t].dist_key}'" if GOLD_TABLES[t].dist_key else "CAST(NULL AS VARCHAR)")
+        + f" AS dist_key, '{GOLD_TABLES[t].sort_key}' AS sort_key, (SELECT count(*) FROM {t}) AS row_count"
+        for t in GOLD_BUILD_ORDER
+    )
+)
