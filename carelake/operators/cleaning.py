@@ -35,17 +35,27 @@ def string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
 
 
+def _q(name: str) -> str:
+    """A column name quoted for SQL expressions."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _lit(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def replace_nan_token(df: DataFrame, token: str = NAN_TOKEN, marker: str = MISSING) -> DataFrame:
     """In every text column, a value equal to ``token`` after trimming spaces becomes ``marker``.
 
-    The comparison is case-sensitive ('nan' stays). One projection for all columns.
+    The comparison is case-sensitive ('nan' stays). One projection for all
+    columns, written as SQL expressions so that building it is one call.
     """
     text = set(string_columns(df))
-    return df.select(
+    return df.selectExpr(
         *[
-            (F.when(F.trim(F.col(f"`{c}`")) == token, F.lit(marker)).otherwise(F.col(f"`{c}`")).alias(c))
+            f"CASE WHEN trim({_q(c)}) = {_lit(token)} THEN {_lit(marker)} ELSE {_q(c)} END AS {_q(c)}"
             if c in text
-            else F.col(f"`{c}`")
+            else _q(c)
             for c in df.columns
         ]
     )
@@ -54,11 +64,8 @@ def replace_nan_token(df: DataFrame, token: str = NAN_TOKEN, marker: str = MISSI
 def fill_missing(df: DataFrame, marker: str = MISSING) -> DataFrame:
     """NULL text becomes ``marker``; non-text columns keep their NULLs."""
     text = set(string_columns(df))
-    return df.select(
-        *[
-            F.coalesce(F.col(f"`{c}`"), F.lit(marker)).alias(c) if c in text else F.col(f"`{c}`")
-            for c in df.columns
-        ]
+    return df.selectExpr(
+        *[f"coalesce({_q(c)}, {_lit(marker)}) AS {_q(c)}" if c in text else _q(c) for c in df.columns]
     )
 
 

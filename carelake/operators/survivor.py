@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _ordering_struct(columns: list[str]):
-    fields = []
-    for i, c in enumerate(columns):
-        col = F.col(f"`{c}`")
-        # isNull sorts false before true, which puts NULL after every value.
-        fields.append(col.isNull().alias(f"n{i}"))
-        fields.append(col.alias(f"v{i}"))
-    return F.struct(*fields)
+    # isnull sorts false before true, which puts NULL after every value.
+    fields = ", ".join(f"isnull({_q(c)}) AS n{i}, {_q(c)} AS v{i}" for i, c in enumerate(columns))
+    return F.expr(f"min(struct({fields}))")
 
 
 def keep_smallest_per_key(df: DataFrame, key: str | list[str], order: list[str] | None = None) -> DataFrame:
@@ -37,6 +37,6 @@ def keep_smallest_per_key(df: DataFrame, key: str | list[str], order: list[str]
     rest = [c for c in others if c not in order]
     # Ordering columns first, then the rest as final tie breakers, so the whole row survives.
     ranked = order + rest
-    best = df.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(F.min(_ordering_struct(ranked)).alias("_best"))
-    picked = {c: F.col(f"_best.v{i}").alias(c) for i, c in enumerate(ranked)}
-    return best.select(*[F.col(f"`{c}`") if c in keys else picked[c] for c in df.columns])
+    best = df.groupBy(*keys).agg(_ordering_struct(ranked).alias("_best"))
+    picked = {c: f"_best.v{i} AS {_q(c)}" for i, c in enumerate(ranked)}
+    return best.selectExpr(*[_q(c) if c in keys else picked[c] for c in df.columns])

@@ -10,7 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..specs import RAW_SOURCES
+from ..specs import RAW_COLUMNS, RAW_SOURCES
+
+# Types of the raw columns that are not text (claims arrive as a typed document).
+RAW_TYPES = {("claims", "claim_id"): "bigint", ("claims", "received_at"): "timestamp"}
+
+
+def raw_schema(source: str) -> str:
+    """The declared schema of a raw Parquet extract."""
+    return ", ".join(f"`{c}` {RAW_TYPES.get((source, c), 'string')}" for c in RAW_COLUMNS[source])
+
 
 FORMATS = ("parquet", "csv", "json")
 
@@ -37,8 +46,10 @@ def read_json_document(spark: SparkSession, path: str, multiline: bool = True) -
     return spark.read.option("multiLine", multiline).option("primitivesAsString", True).json(path)
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Parquet files; with a declared schema no footer is read to infer one."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(path)
 
 
 def raw_path(raw_dir: str, source: str, fmt: str = "parquet") -> str:
@@ -54,7 +65,7 @@ def read_raw(spark: SparkSession, raw_dir: str, source: str, fmt: str = "parquet
         raise ValueError(f"unknown format {fmt!r}; expected one of {FORMATS}")
     path = raw_path(raw_dir, source, fmt)
     if fmt == "parquet":
-        return read_parquet(spark, path)
+        return read_parquet(spark, path, raw_schema(source))
     if fmt == "csv":
         return read_csv_text(spark, path)
     return read_json_document(spark, path)
