@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,17 @@ from .layers import Layers
 AsOf = _dt.date | str | None
 
 SILVER_SCHEMA = "source string, raw_rows bigint, clean_rows bigint, columns string"
+# Independent jobs of one run (the eight silver datasets, the seven dimensions,
+# the loads, the answers) are submitted from this many threads at once, so
+# the scheduler can overlap them instead of running each job's stages alone.
+PARALLEL_JOBS = 8
+
+
+def run_concurrently(tasks: dict, workers: int = PARALLEL_JOBS) -> dict:
+    """Runs independent Spark actions from a thread pool; results keyed like ``tasks``."""
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
 COUNT_SCHEMA = "table_name string, row_count bigint"
 
 
@@ -56,9 +68,11 @@ def silver_refresh(spark: SparkSession, raw_dir: str, lake: Lake | None = None,
     """Rebuilds all eight silver datasets; one row per source with raw and clean counts."""
     lake = lake or Lake.fresh(spark, "silver")
     layers = Layers(spark, raw_dir, lake=lake, store=True, **kw)
+    for source in RAW_SOURCES:
+        layers.raw[source]
+    run_concurrently({s: (lambda s=s: layers.silver(s)) for s in RAW_SOURCES})
     rows = []
     for source in RAW_SOURCES:
-        layers.silver(source)
         r = layers.silver_reports[source]
         rows.append((r.source, r.raw_rows, r.clean_rows, r.columns))
     return spark.createDataFrame(rows, SILVER_SCHEMA)
@@ -70,6 +84,17 @@ def run_silver(source: str, spark: SparkSession, raw_dir: str, lake: Lake | None
     return Layers(spark, raw_dir, lake=lake, store=True).silver(source)
 
 
+def build_gold_tables(layers: Layers) -> None:
+    """Stores the seven dimensions (concurrently), then the fact built on the stored dimensions."""
+    if "silver" not in getattr(layers, "ready", ()):
+        for source in RAW_SOURCES:
+            layers.raw[source]
+        run_concurrently({s: (lambda s=s: layers.silver(s)) for s in RAW_SOURCES})
+    dims = [t for t in GOLD_BUILD_ORDER if t != "fact_claims"]
+    run_concurrently({t: (lambda t=t: layers.gold(t)) for t in dims})
+    layers.gold("fact_claims")
+
+
 def gold_refresh(spark: SparkSession, raw_dir: str, lake: Lake | None = None, silver_ready: bool = False) -> DataFrame:
     """Builds the dimensions, then the fact on the stored dimensions; one row per gold table.
 
@@ -78,8 +103,7 @@ def gold_refresh(spark: SparkSession, raw_dir: str, lake: Lake | None = None, si
     """
     lake = lake or Lake.fresh(spark, "gold")
     layers = StoredLayers(spark, raw_dir, lake, ready=("silver",) if silver_ready else ())
-    for table in GOLD_BUILD_ORDER:
-        layers.gold(table)
+    build_gold_tables(layers)
     rows = [(t, layers.gold_counts[t]) for t in GOLD_BUILD_ORDER]
     return spark.createDataFrame(rows, COUNT_SCHEMA)
 
@@ -106,8 +130,9 @@ def warehouse_load(
     warehouse = warehouse or Warehouse(spark, lake)
     layers = StoredLayers(spark, raw_dir, lake, ready=("silver", "gold") if gold_ready else ())
     warehouse.create()
-    for table in GOLD_BUILD_ORDER:
-        warehouse.load_gold(table, layers.gold(table))
+    if not gold_ready:
+        build_gold_tables(layers)
+    run_concurrently({t: (lambda t=t: warehouse.load_gold(t, layers.gold(t))) for t in GOLD_BUILD_ORDER})
     return warehouse.row_counts(warehouse.gold_db, sorted(GOLD_TABLES)).orderBy("table_name")
 
 
@@ -140,8 +165,8 @@ def reports_refresh(
         warehouse_load(spark, raw_dir, lake, warehouse)
     source = LoadedGold(warehouse)
     warehouse.create()
-    for name in QUESTION_ORDER:
-        warehouse.store_result(name, Q.answer(name, source, as_of))
+    answers = {name: Q.answer(name, source, as_of) for name in QUESTION_ORDER}
+    run_concurrently({n: (lambda n=n: warehouse.store_result(n, answers[n])) for n in QUESTION_ORDER})
     return warehouse.row_counts(warehouse.results_db, list(QUESTION_ORDER))
 
 
