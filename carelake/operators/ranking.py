@@ -37,42 +37,53 @@ def exact_quantiles(
 
     Sorting a whole group in one task does not scale when one group holds a
     large share of the rows, and an exact frequency map of every distinct
-    value does not either. Instead a mergeable quantile summary per group
-    (``percentile_approx``, rank error at most n/accuracy) brackets each
-    target rank between two values; only the thin band of rows between them
-    (about 4n/accuracy per group) is ranked, and the count of rows below the
-    band turns the global position into a position inside it.
+    value does not either. Two passes instead:
 
-    Returns one row per group: the group columns, ``n`` and one column per
-    entry of ``probs``.
+    1. a mergeable quantile summary per group (``percentile_approx``, rank
+       error at most n/accuracy) brackets each target rank between two values;
+    2. one aggregation counts, per group and target, the rows below the
+       bracket and the rows at each distinct value inside it (about
+       4n/accuracy values per group).
+
+    Cumulative counts over those few aggregated rows give the exact value.
+    Returns the group columns, ``n`` and one column per entry of ``probs``.
     """
     eps = 2.0 / accuracy
     keyed = df.select(*group, value)
     if not group:
         keyed = keyed.withColumn("_all", F.lit(0))
         group = ["_all"]
+    names = list(probs)
     bounds = []
     for p in probs.values():
         bounds += [max(p - eps, 0.0), min(p + eps, 1.0)]
     stats = keyed.groupBy(*group).agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx(value, bounds, accuracy).alias("_b")
     )
-    out = stats.select(*group, "n")
-    for i, (name, p) in enumerate(probs.items()):
+    v = F.col(value)
+    slots = []
+    for i in range(len(names)):
         lo, hi = F.col("_b")[2 * i], F.col("_b")[2 * i + 1]
-        s = stats.select(*group, "n", lo.alias("_lo"), hi.alias("_hi"))
-        rows = keyed.join(s, group)
-        below = rows.groupBy(*group).agg(F.count_if(F.col(value) < F.col("_lo")).alias("_below"))
-        band = rows.where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
-        band = band.join(below, group)
-        target = F.greatest(F.lit(1), F.ceil(F.lit(p) * F.col("n"))) - F.col("_below")
-        w = Window.partitionBy(*group).orderBy(F.col(value).asc())
-        picked = (
-            band.withColumn("_pos", F.row_number().over(w))
-            .where(F.col("_pos") == target)
-            .select(*group, F.col(value).alias(name))
-        )
-        out = out.join(picked, group, "left")
+        below, inside = v < lo, (v >= lo) & (v <= hi)
+        slots.append(F.when(below | inside, F.struct(F.lit(i).alias("i"), below.alias("below"))))
+    tagged = keyed.join(stats.select(*group, "_b"), group).select(
+        *group, v.alias("_v"), F.explode(F.array(*slots)).alias("_s")
+    ).where(F.col("_s").isNotNull())
+    counted = tagged.groupBy(*group, F.col("_s.i").alias("i"), F.col("_s.below").alias("below"),
+                             F.when(~F.col("_s.below"), F.col("_v")).alias("_key")).agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*group, "i").orderBy(F.desc("below"), F.asc("_key")).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    cum = counted.withColumn("_cum", F.sum("_c").over(w)).join(stats.select(*group, "n"), group)
+    target = F.greatest(F.lit(1), F.ceil(F.element_at(F.array(*[F.lit(p) for p in probs.values()]), F.col("i") + 1) * F.col("n")))
+    picked = (
+        cum.where(~F.col("below") & (F.col("_cum") >= target))
+        .groupBy(*group)
+        .pivot("i", list(range(len(names))))
+        .agg(F.min("_key"))
+    )
+    out = stats.select(*group, "n").join(picked, group, "left")
+    out = out.select(*group, "n", *[F.col(str(i)).alias(name) for i, name in enumerate(names)])
     if group == ["_all"]:
         out = out.drop("_all")
     return out

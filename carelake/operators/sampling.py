@@ -17,19 +17,26 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 20
 
 
-def smallest_k_per_group(df: DataFrame, group: str, key: str, k_col: str, buckets: int = BUCKETS) -> DataFrame:
-    """The ``k`` rows with the smallest ``key`` in [0, 1) per ``group``; ``k_col`` holds k per row.
+def smallest_k_per_group(df: DataFrame, group: str, key: str, k: int | str, buckets: int = BUCKETS) -> DataFrame:
+    """The ``k`` rows with the smallest ``key`` in [0, 1) per ``group``.
 
-    Rows keep their columns; ``k_col`` must be constant within a group.
+    ``k`` is a number, or an SQL expression for k over the group's size
+    ``_size``, e.g. ``"greatest(ceil(0.01 * _size), least(50, _size))"``.
+    Two passes over ``df``: bucket counts (map-side partial counts), then one
+    filtered pass that keeps rows below each group's boundary bucket and
+    ranks only the rows inside it.
     """
     b = F.least(F.floor(F.col(key) * buckets), F.lit(buckets - 1)).cast("int")
     tagged = df.withColumn("_bucket", b)
-    counts = tagged.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"), F.first(k_col).alias("_k"))
-    w = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
-    cum = counts.withColumn("_cum", F.sum("_n").over(w))
-    # The boundary bucket is the first whose cumulative count reaches k.
+    counts = tagged.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    w_all = Window.partitionBy(group)
+    w_cum = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
+    sized = counts.withColumn("_size", F.sum("_n").over(w_all)).withColumn("_cum", F.sum("_n").over(w_cum))
+    want = F.lit(k) if isinstance(k, int) else F.expr(k)
+    sized = sized.withColumn("_k", want)
+    # The boundary bucket is the first whose cumulative count reaches k; groups smaller than k take all rows.
     boundary = (
-        cum.where(F.col("_cum") >= F.col("_k"))
+        sized.where(F.col("_cum") >= F.col("_k"))
         .groupBy(group)
         .agg(F.min(F.struct("_bucket", "_cum", "_n", "_k")).alias("_b"))
         .select(
@@ -38,11 +45,7 @@ def smallest_k_per_group(df: DataFrame, group: str, key: str, k_col: str, bucket
             (F.col("_b._k") - (F.col("_b._cum") - F.col("_b._n"))).alias("_need"),
         )
     )
-    # Groups with fewer than k rows have no boundary: all their rows are taken.
-    marked = tagged.join(boundary, group, "left")
-    below = marked.where(F.col("_edge").isNull() | (F.col("_bucket") < F.col("_edge")))
-    edge = marked.where(F.col("_bucket") == F.col("_edge"))
-    rank = F.row_number().over(Window.partitionBy(group).orderBy(key))
-    edge = edge.withColumn("_r", rank).where(F.col("_r") <= F.col("_need")).drop("_r")
-    cols = df.columns
-    return below.select(*cols).unionByName(edge.select(*cols))
+    marked = tagged.join(boundary, group, "left").where(F.col("_edge").isNull() | (F.col("_bucket") <= F.col("_edge")))
+    ranked = marked.withColumn("_r", F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(key)))
+    keep = F.col("_edge").isNull() | (F.col("_bucket") < F.col("_edge")) | (F.col("_r") <= F.col("_need"))
+    return ranked.where(keep).select(*df.columns)

@@ -392,10 +392,8 @@ def stratified_claim_sample(fact: DataFrame, fraction: float = 0.01, minimum: in
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in fact.columns])
     u = F.shiftrightunsigned(h, 11).cast("double") / float(1 << 53)
     keyed = fact.withColumn("stratum", claim_type_stratum("claim_type")).withColumn("_u", u)
-    sizes = keyed.groupBy("stratum").agg(F.count(F.lit(1)).alias("_size"))
-    want = F.greatest(F.ceil(F.lit(fraction) * F.col("_size")), F.least(F.lit(minimum), F.col("_size")))
-    keyed = keyed.join(sizes.select("stratum", want.alias("_k")), "stratum")
-    chosen = smallest_k_per_group(keyed, "stratum", "_u", "_k")
+    want = f"greatest(ceil({float(fraction)} * _size), least({int(minimum)}, _size))"
+    chosen = smallest_k_per_group(keyed, "stratum", "_u", want)
     cols = ["stratum"] + [c for c in fact.columns]
     return chosen.select(*cols)
 
