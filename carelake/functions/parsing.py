@@ -60,3 +60,18 @@ def to_date_strict(c: str | Column) -> Column:
 def to_claim_int(c: str | Column) -> Column:
     """A whole number column narrowed to int; NULL when it does not fit."""
     return _col(c).try_cast("int")
+
+
+def typed(c: str | Column, spark_type: str) -> Column:
+    """Text typed by the gold rule for a declared type: string, int, decimal(p,s) or date."""
+    t = spark_type.strip().lower()
+    if t == "string":
+        return _col(c)
+    if t == "int":
+        return to_int(c)
+    if t == "date":
+        return to_date_lenient(c)
+    if t.startswith("decimal("):
+        precision, scale = (int(x) for x in t[len("decimal("):-1].split(","))
+        return to_decimal(c, precision, scale)
+    raise ValueError(f"no typing rule for {spark_type!r}")

@@ -101,3 +101,17 @@ def profile_missing(df: DataFrame, source: str, trim_nan: bool = False) -> DataF
 def dedup_rows(df: DataFrame) -> DataFrame:
     """Keeps one of each set of rows equal in every column."""
     return df.distinct()
+
+
+def typed_projection(df: DataFrame, columns, sources: dict[str, str] | None = None) -> DataFrame:
+    """Selects, orders and types columns by a specification.
+
+    ``columns`` is a sequence of objects with ``name`` and ``type`` (the
+    table specifications); ``sources`` maps an output name to a differently
+    named input column. Text is typed by the gold rule, so unreadable values
+    become NULL and never raise.
+    """
+    from ..functions.parsing import typed
+
+    sources = sources or {}
+    return df.select(*[typed(F.col(f"`{sources.get(c.name, c.name)}`"), c.type).alias(c.name) for c in columns])

@@ -16,22 +16,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import date_key
-from ..functions.parsing import to_date_lenient, to_date_strict, to_decimal, to_int
+from ..functions.parsing import to_date_lenient, to_date_strict
+from ..operators.cleaning import typed_projection
 from ..operators.survivor import keep_smallest_per_key
+from ..specs import GOLD_TABLES
+
+
+def _typed(df: DataFrame, table: str, sources: dict[str, str] | None = None) -> DataFrame:
+    return typed_projection(df, GOLD_TABLES[table].columns, sources)
 
 
 def dim_hospital(hospital: DataFrame) -> DataFrame:
-    typed = hospital.select("hospital_id", "hospital_name", "city", "state", "country")
-    return keep_smallest_per_key(typed, "hospital_id")
+    return keep_smallest_per_key(_typed(hospital, "dim_hospital"), "hospital_id")
 
 
 def dim_disease(disease: DataFrame) -> DataFrame:
-    typed = disease.select(
-        to_int("disease_id").alias("disease_id"),
-        F.col("disease_name"),
-        F.col("subgrpid").alias("subgrp_id"),
-    )
-    return keep_smallest_per_key(typed, "disease_id")
+    return keep_smallest_per_key(_typed(disease, "dim_disease", {"subgrp_id": "subgrpid"}), "disease_id")
 
 
 def _smallest_per_key(df: DataFrame, key: str, value: str) -> DataFrame:
@@ -49,33 +49,15 @@ def dim_subgroup(subgroup: DataFrame, grpsubgrp: DataFrame) -> DataFrame:
     """
     owner = _smallest_per_key(grpsubgrp.select("subgrp_id", "grp_id"), "subgrp_id", "grp_id")
     joined = subgroup.join(owner, "subgrp_id", "left")
-    typed = joined.select(
-        "subgrp_id",
-        "subgrp_name",
-        to_decimal("monthly_premium", 10).alias("monthly_premium"),
-        "grp_id",
-    )
-    return keep_smallest_per_key(typed, "subgrp_id")
+    return keep_smallest_per_key(_typed(joined, "dim_subgroup"), "subgrp_id")
 
 
 def dim_group(group: DataFrame) -> DataFrame:
-    typed = group.select(
-        "grp_id", "grp_name", "grp_type", "country", "city",
-        to_decimal("premium_written", 14).alias("premium_written"),
-        to_int("year").alias("year"),
-    )
-    return keep_smallest_per_key(typed, "grp_id")
+    return keep_smallest_per_key(_typed(group, "dim_group"), "grp_id")
 
 
 def dim_subscriber(subscriber: DataFrame) -> DataFrame:
-    typed = subscriber.select(
-        "sub_id", "first_name", "last_name",
-        to_date_lenient("birth_date").alias("birth_date"),
-        "gender", "phone", "street", "city", "country", "zip_code", "subgrp_id", "elig_ind",
-        to_date_lenient("eff_date").alias("eff_date"),
-        to_date_lenient("term_date").alias("term_date"),
-    )
-    return keep_smallest_per_key(typed, "sub_id")
+    return keep_smallest_per_key(_typed(subscriber, "dim_subscriber"), "sub_id")
 
 
 def dim_patient(patient_records: DataFrame, hospital: DataFrame) -> DataFrame:
@@ -87,12 +69,7 @@ def dim_patient(patient_records: DataFrame, hospital: DataFrame) -> DataFrame:
     """
     names = _smallest_per_key(hospital.select("hospital_id", "hospital_name"), "hospital_id", "hospital_name")
     joined = patient_records.join(names, "hospital_id", "left")
-    typed = joined.select(
-        "patient_id", "patient_name", "patient_gender",
-        to_date_lenient("patient_birth_date").alias("patient_birth_date"),
-        "patient_phone", "disease_name", "city", "hospital_id", "hospital_name",
-    )
-    return keep_smallest_per_key(typed, "patient_id")
+    return keep_smallest_per_key(_typed(joined, "dim_patient"), "patient_id")
 
 
 def dim_date(claims: DataFrame) -> DataFrame:
