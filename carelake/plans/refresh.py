@@ -233,19 +233,21 @@ def gold_clustered_layout(
     database = database or f"carelake_layout_{lake.tag}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{lake.root}/warehouse/{database}.db'")
     layers = StoredLayers(spark, raw_dir, lake)
-    rows = []
-    for name in GOLD_BUILD_ORDER:
+    build_gold_tables(layers)
+
+    def store(name: str) -> int:
         spec = GOLD_TABLES[name]
-        df = layers.gold(name)
         obs = Observation(f"layout_{name}_{uuid.uuid4().hex}")
-        df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        target = f"`{database}`.`{name}`"
+        df = layers.gold(name).observe(obs, F.count(F.lit(1)).alias("rows"))
         if spec.replicated:
             writer = df.coalesce(1).sortWithinPartitions(spec.sort_key).write
         else:
             writer = df.write.bucketBy(buckets, spec.dist_key).sortBy(spec.sort_key)
-        writer.mode("overwrite").format("parquet").saveAsTable(target)
-        rows.append((name, spec.dist_key, spec.sort_key, int(obs.get["rows"])))
+        writer.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`")
+        return int(obs.get["rows"])
+
+    counts = run_concurrently({name: (lambda name=name: store(name)) for name in GOLD_BUILD_ORDER})
+    rows = [(n, GOLD_TABLES[n].dist_key, GOLD_TABLES[n].sort_key, counts[n]) for n in GOLD_BUILD_ORDER]
     return spark.createDataFrame(rows, "table_name string, dist_key string, sort_key string, row_count bigint")
 
 
