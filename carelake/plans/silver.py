@@ -73,7 +73,7 @@ def clean_hospital(raw: DataFrame) -> DataFrame:
     return normalize_headers(dedup_rows(fill_missing(raw)))
 
 
-def clean_reference(raw: DataFrame) -> DataFrame:
+def clean_lookup_list(raw: DataFrame) -> DataFrame:
     """Disease, group, subgroup and mapping lists: normalise headers, fill, drop repeats."""
     return dedup_rows(fill_missing(normalize_headers(raw)))
 
@@ -92,10 +92,10 @@ SILVER_SOURCES: dict[str, SilverSource] = {
         SilverSource("subscriber", clean_subscriber),
         SilverSource("claims", clean_claims, trim_nan_in_profile=True),
         SilverSource("hospital", clean_hospital),
-        SilverSource("disease", clean_reference),
-        SilverSource("policy_group", clean_reference),
-        SilverSource("subgroup", clean_reference),
-        SilverSource("grpsubgrp", clean_reference),
+        SilverSource("disease", clean_lookup_list),
+        SilverSource("policy_group", clean_lookup_list),
+        SilverSource("subgroup", clean_lookup_list),
+        SilverSource("grpsubgrp", clean_lookup_list),
     )
 }
 
