@@ -111,7 +111,7 @@ def typed_projection(df: DataFrame, columns, sources: dict[str, str] | None = No
     named input column. Text is typed by the gold rule, so unreadable values
     become NULL and never raise.
     """
-    from ..functions.parsing import typed
+    from ..functions.parsing import typed_sql
 
     sources = sources or {}
-    return df.select(*[typed(F.col(f"`{sources.get(c.name, c.name)}`"), c.type).alias(c.name) for c in columns])
+    return df.selectExpr(*[f"{typed_sql(sources.get(c.name, c.name), c.type)} AS {_q(c.name)}" for c in columns])
