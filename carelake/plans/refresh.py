@@ -161,6 +161,8 @@ def reports_refresh(
     """
     lake = lake or Lake.fresh(spark, "reports")
     warehouse = warehouse or Warehouse(spark, lake)
+    # One reference date for all thirteen answers, even across midnight.
+    as_of = as_of or _today()
     if not loaded:
         warehouse_load(spark, raw_dir, lake, warehouse)
     source = LoadedGold(warehouse)
@@ -170,6 +172,10 @@ def reports_refresh(
     return warehouse.row_counts(warehouse.results_db, list(QUESTION_ORDER))
 
 
+def _today() -> _dt.date:
+    return _dt.datetime.now(_dt.timezone.utc).date()
+
+
 STEPS = ("silver", "gold", "load", "result")
 PROGRESS_SCHEMA = "step string, table_name string, row_count bigint"
 
@@ -191,8 +197,7 @@ def bronze_to_reports(
     """
     lake = lake or Lake.fresh(spark, "e2e")
     run_id = run_id or uuid.uuid4().hex
-    if as_of is None:
-        as_of = _dt.datetime.now(_dt.timezone.utc).date()
+    as_of = as_of or _today()
     log_path = f"{lake.root}/_progress/{run_id}"
     # The log always holds a start row, so reading it never fails.
     spark.createDataFrame([("start", None, None)], PROGRESS_SCHEMA).write.mode("append").parquet(log_path)
