@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ..sources.lake import Lake
 from ..sources.warehouse import Warehouse
 from ..specs import GOLD_BUILD_ORDER, GOLD_TABLES, QUESTION_ORDER, RAW_SOURCES
+from . import gold as G
 from . import questions as Q
 from .gold import over_gold
 from .questions import QUESTION_SELECTS
@@ -108,10 +109,25 @@ def gold_refresh(spark: SparkSession, raw_dir: str, lake: Lake | None = None, si
     return spark.createDataFrame(rows, COUNT_SCHEMA)
 
 
+FACT_DIMENSIONS = ("dim_date", "dim_patient", "dim_subscriber", "dim_subgroup")
+
+
 def run_gold(table: str, spark: SparkSession, raw_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Builds one gold table (and the silver and gold inputs it needs) and returns the stored rows."""
+    """Builds one gold table (and the silver and gold inputs it needs) and returns the stored rows.
+
+    Independent inputs are built concurrently: the silver datasets first,
+    then, for the fact, the four dimensions it looks up.
+    """
     lake = lake or Lake.fresh(spark, f"gold-{table}")
-    return StoredLayers(spark, raw_dir, lake).gold(table)
+    layers = StoredLayers(spark, raw_dir, lake)
+    dims = FACT_DIMENSIONS if table == "fact_claims" else (table,)
+    sources = sorted({s for d in dims for s in G.GOLD_INPUTS[d]} | ({"claims"} if table == "fact_claims" else set()))
+    for source in sources:
+        layers.raw[source]
+    run_concurrently({s: (lambda s=s: layers.silver(s)) for s in sources})
+    if table == "fact_claims":
+        run_concurrently({d: (lambda d=d: layers.gold(d)) for d in FACT_DIMENSIONS})
+    return layers.gold(table)
 
 
 def warehouse_load(
