@@ -57,18 +57,20 @@ class Warehouse:
         """Columns by name, in table order, cast to the stored types."""
         return df.select(*[F.col(c.name).cast(c.type if not c.length else "string").alias(c.name) for c in spec.columns])
 
-    def _replace(self, db: str, spec: Table, df: DataFrame) -> int:
-        """Replaces the table's rows with ``df``; returns the number of rows written."""
+    def _insert(self, db: str, spec: Table, df: DataFrame, mode: str) -> int:
+        """Writes ``df`` into the table, replacing its rows or appending; returns rows written."""
+        if mode not in ("overwrite", "append"):
+            raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
         obs = Observation(f"load_{spec.name}_{uuid.uuid4().hex}")
         conformed = self._conform(df, spec).observe(obs, F.count(F.lit(1)).alias("rows"))
-        conformed.write.insertInto(f"`{db}`.`{spec.name}`", overwrite=True)
+        conformed.write.insertInto(f"`{db}`.`{spec.name}`", overwrite=mode == "overwrite")
         return int(obs.get["rows"])
 
-    def load_gold(self, name: str, df: DataFrame) -> int:
-        return self._replace(self.gold_db, GOLD_TABLES[name], df)
+    def load_gold(self, name: str, df: DataFrame, mode: str = "overwrite") -> int:
+        return self._insert(self.gold_db, GOLD_TABLES[name], df, mode)
 
-    def store_result(self, name: str, df: DataFrame) -> int:
-        return self._replace(self.results_db, RESULT_TABLES[name], df)
+    def store_result(self, name: str, df: DataFrame, mode: str = "overwrite") -> int:
+        return self._insert(self.results_db, RESULT_TABLES[name], df, mode)
 
     def row_counts(self, db: str, names: list[str]) -> DataFrame:
         """Stored row counts of several tables, read back in a single job."""

@@ -88,3 +88,19 @@ def test_validation_areas(spark, sf0001, lake):
     assert out.count() == raw
     bad = out.where(~F.col("valid"))
     assert bad.where(F.size("reasons") == 0).count() == 0
+
+
+def test_result_store_replaces_or_appends(spark, sf0001, lake):
+    from carelake.plans import questions as Q
+    from carelake.plans.layers import Layers
+    from carelake.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, lake)
+    wh.create(gold=False)
+    answer = Q.answer("hospital_most_patients", Layers(spark, sf0001), AS_OF)
+    wh.store_result("hospital_most_patients", answer)
+    wh.store_result("hospital_most_patients", answer)
+    assert wh.result_table("hospital_most_patients").count() == 1
+    wh.store_result("hospital_most_patients", answer, mode="append")
+    assert wh.result_table("hospital_most_patients").count() == 2
+    assert wh.result_table("hospital_most_patients", distinct=True).count() == 1
