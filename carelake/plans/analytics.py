@@ -201,6 +201,23 @@ def patient_claim_totals(fact: DataFrame) -> DataFrame:
     )
 
 
+def subscriber_claim_totals(fact: DataFrame) -> DataFrame:
+    """Per policy holder (the fact's repaired sub_id, exact text): claims filed under them.
+
+    claim_rows counts fact rows, repeats included; distinct_claims distinct
+    claim ids; patients the distinct patient ids claiming under the holder;
+    total_amount the exact sum of non-NULL amounts (NULL if none);
+    rejected_rows the rows decided exactly 'Y'.
+    """
+    return fact.groupBy("sub_id").agg(
+        F.count(F.lit(1)).alias("claim_rows"),
+        F.count_distinct("claim_id").alias("distinct_claims"),
+        F.count_distinct("patient_id").alias("patients"),
+        _money_sum().alias("total_amount"),
+        F.count_if(F.col("claim_or_rejected") == "Y").alias("rejected_rows"),
+    )
+
+
 def high_cost_claimants(totals: DataFrame, p: float = 0.99) -> DataFrame:
     """Patients whose total is at or above the nearest-rank p-quantile of all totals.
 
@@ -464,6 +481,10 @@ def run_patient_claim_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
     return patient_claim_totals(Layers(spark, raw_dir).fact)
 
 
+def run_subscriber_claim_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return subscriber_claim_totals(Layers(spark, raw_dir).fact)
+
+
 def run_high_cost_claimants(spark: SparkSession, raw_dir: str) -> DataFrame:
     return high_cost_claimants(patient_claim_totals(Layers(spark, raw_dir).fact))
 
@@ -593,6 +614,11 @@ PATIENT_CLAIM_TOTALS_SQL = over_gold(
     "CAST(sum(claim_amount) AS DECIMAL(38,2)) AS total_amount, min(claim_date) AS first_claim_date, "
     "max(claim_date) AS last_claim_date FROM fact_claims GROUP BY patient_id"
 )
+SUBSCRIBER_CLAIM_TOTALS_SQL = over_gold(
+    "SELECT sub_id, count(*) AS claim_rows, count(DISTINCT claim_id) AS distinct_claims, "
+    "count(DISTINCT patient_id) AS patients, CAST(sum(claim_amount) AS DECIMAL(38,2)) AS total_amount, "
+    "count(*) FILTER (WHERE claim_or_rejected = 'Y') AS rejected_rows FROM fact_claims GROUP BY sub_id"
+)
 HIGH_COST_CLAIMANTS_SQL = over_gold(
     "SELECT e.patient_id, e.total AS total_amount, th.threshold FROM eligible e, threshold th "
     "WHERE e.total >= th.threshold",

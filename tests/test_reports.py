@@ -44,6 +44,7 @@ REPORTS = {
         lambda g, a: A.top_hospitals_per_state(g("dim_hospital"), g("fact_claims")), A.TOP_HOSPITALS_PER_STATE_SQL
     ),
     "patient_claim_totals": (lambda g, a: A.patient_claim_totals(g("fact_claims")), A.PATIENT_CLAIM_TOTALS_SQL),
+    "subscriber_claim_totals": (lambda g, a: A.subscriber_claim_totals(g("fact_claims")), A.SUBSCRIBER_CLAIM_TOTALS_SQL),
     "high_cost_claimants": (
         lambda g, a: A.high_cost_claimants(A.patient_claim_totals(g("fact_claims"))), A.HIGH_COST_CLAIMANTS_SQL
     ),
