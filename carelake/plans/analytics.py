@@ -33,16 +33,37 @@ def _money_sum(c: str = "claim_amount"):
     return F.sum(c).cast(MONEY)
 
 
+def _per_claim_then_group(rows: DataFrame, keys: list, measures: dict) -> DataFrame:
+    """Aggregates per (keys, claim_id) first, then per keys.
+
+    The first step collapses copies of a claim map-side and spreads a hot key
+    over its claim ids; the distinct claim count then becomes a plain count
+    of the per-claim rows, with no expanded distinct-aggregation plan.
+    """
+    per_claim = rows.groupBy(*keys, "claim_id").agg(*[agg.alias(name) for name, (agg, _) in measures.items()])
+    return per_claim.groupBy(*keys).agg(
+        *[merge(F.col(name)).alias(name) for name, (_, merge) in measures.items()],
+        F.count(F.col("claim_id")).alias("distinct_claims"),
+    )
+
+
 def claims_monthly_summary(fact: DataFrame) -> DataFrame:
     """Per calendar month of claim_date: rows, distinct claims, amount and rejections."""
-    dated = fact.where(F.col("claim_date").isNotNull())
-    return dated.groupBy(
-        F.year("claim_date").alias("year"), F.month("claim_date").alias("month")
-    ).agg(
-        F.count(F.lit(1)).alias("claim_rows"),
-        F.count_distinct("claim_id").alias("distinct_claims"),
-        _money_sum().alias("total_amount"),
-        F.count_if(F.col("claim_or_rejected") == "Y").alias("rejected_rows"),
+    dated = fact.where(F.col("claim_date").isNotNull()).select(
+        F.year("claim_date").alias("year"), F.month("claim_date").alias("month"),
+        "claim_id", "claim_amount", "claim_or_rejected",
+    )
+    out = _per_claim_then_group(dated, ["year", "month"], {
+        "claim_rows": (F.count(F.lit(1)), F.sum),
+        "total_amount": (F.sum("claim_amount"), F.sum),
+        "rejected_rows": (F.count_if(F.col("claim_or_rejected") == "Y"), F.sum),
+    })
+    return out.select(
+        "year", "month",
+        F.col("claim_rows").cast("bigint").alias("claim_rows"),
+        F.col("distinct_claims").cast("bigint").alias("distinct_claims"),
+        F.col("total_amount").cast(MONEY).alias("total_amount"),
+        F.col("rejected_rows").cast("bigint").alias("rejected_rows"),
     )
 
 
@@ -191,13 +212,25 @@ def top_hospitals_per_state(dim_hospital: DataFrame, fact: DataFrame, k: int = 3
 
 
 def patient_claim_totals(fact: DataFrame) -> DataFrame:
-    """Per patient id on claims: rows, distinct claims, amount, first and last claim date."""
-    return fact.groupBy("patient_id").agg(
-        F.count(F.lit(1)).alias("claim_rows"),
-        F.count_distinct("claim_id").alias("distinct_claims"),
-        _money_sum().alias("total_amount"),
-        F.min("claim_date").alias("first_claim_date"),
-        F.max("claim_date").alias("last_claim_date"),
+    """Per patient id on claims: rows, distinct claims, amount, first and last claim date.
+
+    Aggregated per (patient, claim) first, so the patient holding a large
+    share of all claims is spread over its claim ids before the final merge.
+    """
+    rows = fact.select("patient_id", "claim_id", "claim_amount", "claim_date")
+    out = _per_claim_then_group(rows, ["patient_id"], {
+        "claim_rows": (F.count(F.lit(1)), F.sum),
+        "total_amount": (F.sum("claim_amount"), F.sum),
+        "first_claim_date": (F.min("claim_date"), F.min),
+        "last_claim_date": (F.max("claim_date"), F.max),
+    })
+    return out.select(
+        "patient_id",
+        F.col("claim_rows").cast("bigint").alias("claim_rows"),
+        F.col("distinct_claims").cast("bigint").alias("distinct_claims"),
+        F.col("total_amount").cast(MONEY).alias("total_amount"),
+        "first_claim_date",
+        "last_claim_date",
     )
 
 
@@ -363,11 +396,17 @@ def orphan_claims_report(fact: DataFrame, dim_patient: DataFrame, dim_subscriber
         "no_claim_date": F.col("claim_date").isNull(),
         "no_amount": F.col("claim_amount").isNull(),
     }
+    # Failing rows per claim id first (partial sums merge map-side, so a claim
+    # id with many copies is one row), then rows and distinct ids per check:
+    # no per-check expansion of the fact as separate distinct aggregates would need.
+    per_claim = flagged.groupBy("claim_id").agg(
+        *[F.sum(cond.cast("int")).alias(f"r{i}") for i, cond in enumerate(checks.values())]
+    )
     aggs = []
-    for i, cond in enumerate(checks.values()):
-        aggs.append(F.count_if(cond).alias(f"r{i}"))
-        aggs.append(F.count_distinct(F.when(cond, F.col("claim_id"))).alias(f"d{i}"))
-    wide = flagged.agg(*aggs)
+    for i in range(len(checks)):
+        aggs.append(F.coalesce(F.sum(f"r{i}"), F.lit(0)).alias(f"r{i}"))
+        aggs.append(F.count_if((F.col(f"r{i}") > 0) & F.col("claim_id").isNotNull()).alias(f"d{i}"))
+    wide = per_claim.agg(*aggs)
     pairs = ", ".join(f"'{name}', r{i}, d{i}" for i, name in enumerate(checks))
     return wide.selectExpr(f"stack({len(checks)}, {pairs}) AS (check_name, claim_rows, distinct_claim_ids)").select(
         "check_name", F.col("claim_rows").cast("bigint"), F.col("distinct_claim_ids").cast("bigint")
