@@ -198,7 +198,7 @@ READ_BACK_DISTINCT = {"max_claims_by_disease", "hospital_most_patients"}
 
 def store_answer(name: str, layers: Layers, warehouse: Warehouse, as_of: AsOf = None) -> DataFrame:
     """Answers a question, replaces its result table's rows and returns the stored rows."""
-    warehouse.create(gold=False, results=True)
+    warehouse.create_result(name)
     warehouse.store_result(name, answer(name, layers, as_of))
     return warehouse.result_table(name, distinct=name in READ_BACK_DISTINCT)
 

@@ -52,6 +52,12 @@ class Warehouse:
                 self.create_table(self.results_db, spec)
             self._created.add("results")
 
+    def create_result(self, name: str) -> None:
+        """Creates the results database and one result table if absent."""
+        if "results" not in self._created:
+            self._create_database(self.results_db)
+            self.create_table(self.results_db, RESULT_TABLES[name])
+
     @staticmethod
     def _conform(df: DataFrame, spec: Table) -> DataFrame:
         """Columns by name, in table order, cast to the stored types."""
