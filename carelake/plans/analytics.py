@@ -354,13 +354,21 @@ def group_type_monthly_pivot(fact: DataFrame, dim_group: DataFrame) -> DataFrame
 
 
 def claims_cube(fact: DataFrame) -> DataFrame:
-    """Counts and amounts for every subset of (claim type, decision, claim year), subtotals included."""
-    base = fact.select("claim_type", "claim_or_rejected", F.year("claim_date").alias("claim_year"), "claim_amount")
-    return base.cube("claim_type", "claim_or_rejected", "claim_year").agg(
+    """Counts and amounts for every subset of (claim type, decision, claim year), subtotals included.
+
+    The fact is first reduced to its finest grain (one row per type, decision
+    and year); the cube's eight-way expansion then runs over those few rows
+    instead of over every claim.
+    """
+    dims = ["claim_type", "claim_or_rejected", "claim_year"]
+    finest = fact.select("claim_type", "claim_or_rejected", F.year("claim_date").alias("claim_year"), "claim_amount").groupBy(
+        *dims
+    ).agg(F.count(F.lit(1)).alias("_rows"), F.sum("claim_amount").alias("_amount"))
+    return finest.cube(*dims).agg(
         F.grouping_id().cast("int").alias("grouping_level"),
-        F.count(F.lit(1)).alias("claim_rows"),
-        _money_sum().alias("total_amount"),
-    ).select("claim_type", "claim_or_rejected", "claim_year", "grouping_level", "claim_rows", "total_amount")
+        F.sum("_rows").cast("bigint").alias("claim_rows"),
+        F.sum("_amount").cast(MONEY).alias("total_amount"),
+    ).select(*dims, "grouping_level", "claim_rows", "total_amount")
 
 
 def disease_name_variants(fact: DataFrame) -> DataFrame:
