@@ -332,20 +332,27 @@ def uncovered_disease_claims(fact: DataFrame, dim_disease: DataFrame) -> DataFra
 
 
 def group_type_monthly_pivot(fact: DataFrame, dim_group: DataFrame) -> DataFrame:
-    """Monthly claim amounts in one column per group type: government, private, other."""
-    typed = fact.where(F.col("claim_date").isNotNull()).join(
-        dim_group.select("grp_id", "grp_type"), "grp_id", "left"
+    """Monthly claim amounts in one column per group type: government, private and other.
+
+    Amounts are summed per (group id, month) before the group types are
+    looked up, so the join sees one row per group and month.
+    """
+    monthly = (
+        fact.where(F.col("claim_date").isNotNull())
+        .groupBy("grp_id", F.year("claim_date").alias("year"), F.month("claim_date").alias("month"))
+        .agg(F.sum("claim_amount").alias("_amount"))
     )
+    typed = monthly.join(dim_group.select("grp_id", "grp_type"), "grp_id", "left")
     kind = (
         F.when(F.col("grp_type") == "Govt", F.lit("govt"))
         .when(F.col("grp_type") == "Private", F.lit("private"))
         .otherwise(F.lit("other"))
     )
     pivoted = (
-        typed.select(F.year("claim_date").alias("year"), F.month("claim_date").alias("month"), kind.alias("kind"), "claim_amount")
+        typed.select("year", "month", kind.alias("kind"), "_amount")
         .groupBy("year", "month")
         .pivot("kind", ["govt", "private", "other"])
-        .agg(F.sum("claim_amount"))
+        .agg(F.sum("_amount"))
     )
     return pivoted.select(
         "year", "month",
