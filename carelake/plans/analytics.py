@@ -242,12 +242,25 @@ def subscriber_claim_totals(fact: DataFrame) -> DataFrame:
     total_amount the exact sum of non-NULL amounts (NULL if none);
     rejected_rows the rows decided exactly 'Y'.
     """
-    return fact.groupBy("sub_id").agg(
-        F.count(F.lit(1)).alias("claim_rows"),
-        F.count_distinct("claim_id").alias("distinct_claims"),
-        F.count_distinct("patient_id").alias("patients"),
-        _money_sum().alias("total_amount"),
-        F.count_if(F.col("claim_or_rejected") == "Y").alias("rejected_rows"),
+    claims = _per_claim_then_group(fact.select("sub_id", "claim_id", "claim_amount", "claim_or_rejected"), ["sub_id"], {
+        "claim_rows": (F.count(F.lit(1)), F.sum),
+        "total_amount": (F.sum("claim_amount"), F.sum),
+        "rejected_rows": (F.count_if(F.col("claim_or_rejected") == "Y"), F.sum),
+    })
+    # Patients per holder from a second pre-aggregation per (holder, patient).
+    patients = (
+        fact.groupBy("sub_id", "patient_id").agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(F.col("sub_id").alias("_sub")).agg(F.count("patient_id").alias("patients"))
+    )
+    # Null-safe, so a missing holder id stays one group as in the aggregations.
+    joined = claims.join(patients, claims["sub_id"].eqNullSafe(patients["_sub"]))
+    return joined.select(
+        "sub_id",
+        F.col("claim_rows").cast("bigint").alias("claim_rows"),
+        F.col("distinct_claims").cast("bigint").alias("distinct_claims"),
+        F.col("patients").cast("bigint").alias("patients"),
+        F.col("total_amount").cast(MONEY).alias("total_amount"),
+        F.col("rejected_rows").cast("bigint").alias("rejected_rows"),
     )
 
 
