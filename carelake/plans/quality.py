@@ -57,14 +57,19 @@ def run_claims_validation_quarantine(spark: SparkSession, raw_dir: str, lake: La
     """Writes valid claims to the cleaned area and failing rows with reasons to quarantine.
 
     Both areas are written by one job: the checked rows are stored once,
-    partitioned by the valid flag, so each raw row is read and checked a
-    single time. Returns the per-row outcome read back from the stored areas.
+    partitioned by the valid flag (valid=true is the cleaned area,
+    valid=false the quarantine), so each raw row is read and checked a
+    single time. Rows per failed rule are then counted from the quarantine
+    partition alone and stored beside it. Returns the per-row outcome read
+    back from the stored areas.
     """
     lake = lake or Lake.fresh(spark, "validation")
     checked = validate_claims(RawTables(spark, raw_dir)["claims"])
     path = lake.path("quality", "claims_checked")
     checked.write.mode("overwrite").partitionBy("valid").parquet(path)
     stored = spark.read.parquet(path)
+    quarantined = stored.where(~F.col("valid"))
+    lake.write(quarantine_reason_counts(quarantined), "quality", "quarantine_reason_counts")
     return stored.select("claim_id", "received_at", F.col("valid").cast("boolean").alias("valid"), "reasons")
 
 

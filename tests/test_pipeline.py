@@ -88,6 +88,9 @@ def test_validation_areas(spark, sf0001, lake):
     assert out.count() == raw
     bad = out.where(~F.col("valid"))
     assert bad.where(F.size("reasons") == 0).count() == 0
+    counts = {r["reason"]: r["rows"] for r in lake.read("quality", "quarantine_reason_counts").collect()}
+    expected = {r["reason"]: r["count"] for r in bad.select(F.explode("reasons").alias("reason")).groupBy("reason").count().collect()}
+    assert counts == expected and counts
 
 
 def test_result_store_replaces_or_appends(spark, sf0001, lake):
