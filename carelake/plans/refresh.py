@@ -33,6 +33,7 @@ from .layers import Layers
 AsOf = _dt.date | str | None
 
 SILVER_SCHEMA = "source string, raw_rows bigint, clean_rows bigint, columns string"
+MISSING_SCHEMA = "source string, column_name string, missing bigint"
 # Independent jobs of one run (the eight silver datasets, the seven dimensions,
 # the loads, the answers) are submitted from this many threads at once, so
 # the scheduler can overlap them instead of running each job's stages alone.
@@ -72,10 +73,13 @@ def silver_refresh(spark: SparkSession, raw_dir: str, lake: Lake | None = None,
     for source in RAW_SOURCES:
         layers.raw[source]
     run_concurrently({s: (lambda s=s: layers.silver(s)) for s in RAW_SOURCES})
-    rows = []
+    rows, missing = [], []
     for source in RAW_SOURCES:
         r = layers.silver_reports[source]
         rows.append((r.source, r.raw_rows, r.clean_rows, r.columns))
+        missing += [(source, column, count) for column, count in r.missing.items()]
+    # The missing-value profile was observed during the writes; it is stored, not recomputed.
+    lake.write(spark.createDataFrame(missing, MISSING_SCHEMA), "quality", "raw_missing_value_profile")
     return spark.createDataFrame(rows, SILVER_SCHEMA)
 
 

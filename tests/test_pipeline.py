@@ -27,6 +27,10 @@ def test_silver_refresh_counts_and_rerun(spark, sf0001, lake):
     assert {r[0]: r[1] for r in first} == raw_counts
     again = _rows(R.silver_refresh(spark, sf0001, lake))
     assert again == first
+    from carelake.plans.quality import RAW_MISSING_VALUE_PROFILE_SQL
+    from .oracle import assert_matches
+
+    assert_matches(lake.read("quality", "raw_missing_value_profile"), RAW_MISSING_VALUE_PROFILE_SQL, sf0001)
 
 
 def test_gold_load_and_reports(spark, sf0001, lake):
