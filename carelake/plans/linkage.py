@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import MISSING, normal_name
 from ..operators.components import clusters, star_edges, union_edges
+from .gold import over_gold
 from .layers import Layers
 
 
@@ -134,3 +135,37 @@ def patient_subscriber_linkage(silver_patients: DataFrame, silver_subscribers: D
 def run_patient_subscriber_linkage(spark: SparkSession, raw_dir: str) -> DataFrame:
     layers = Layers(spark, raw_dir)
     return patient_subscriber_linkage(layers.silver("patient_records"), layers.silver("subscriber"))
+
+
+# Reference SQL (DuckDB over the raw tables): components by recursive reachability
+# over all linked pairs, which is fine at test sizes and independent of the
+# star-edge algorithm above.
+
+
+def _components_sql(node: str, table: str, links: list[str]) -> str:
+    pairs = " UNION ".join(
+        f"SELECT a.{node} AS src, b.{node} AS dst FROM {table} a JOIN {table} b ON {cond} AND a.{node} <> b.{node}"
+        for cond in links
+    )
+    return over_gold(
+        f"SELECT node AS {node}, cluster_id, cluster_size FROM ("
+        "SELECT node, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM ("
+        "SELECT node, min(label) AS cluster_id FROM reach GROUP BY node)) WHERE cluster_size >= 2",
+        f"links AS ({pairs}),\n"
+        "reach(node, label) AS (SELECT src, src FROM links UNION SELECT l.dst, r.label FROM reach r "
+        "JOIN links l ON r.node = l.src)",
+    ).replace("WITH ", "WITH RECURSIVE ", 1)
+
+
+HOUSEHOLD_CLUSTERS_SQL = _components_sql(
+    "sub_id",
+    "dim_subscriber",
+    ["a.phone = b.phone AND a.phone <> 'NA'",
+     "a.street = b.street AND a.zip_code = b.zip_code AND a.street <> 'NA' AND a.zip_code <> 'NA'"],
+)
+PATIENT_DUPLICATE_CLUSTERS_SQL = _components_sql(
+    "patient_id",
+    "(SELECT *, lower(trim(regexp_replace(patient_name, '\\s+', ' ', 'g'))) AS name_key FROM dim_patient)",
+    ["a.patient_phone = b.patient_phone AND a.patient_phone <> 'NA'",
+     "a.name_key = b.name_key AND a.name_key <> 'na' AND a.patient_birth_date = b.patient_birth_date"],
+)
