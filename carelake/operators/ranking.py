@@ -50,9 +50,6 @@ def exact_quantiles(
     """
     eps = 2.0 / accuracy
     keyed = df.select(*group, value)
-    if not group:
-        keyed = keyed.withColumn("_all", F.lit(0))
-        group = ["_all"]
     names = list(probs)
     bounds = []
     for p in probs.values():
@@ -66,7 +63,9 @@ def exact_quantiles(
         lo, hi = F.col("_b")[2 * i], F.col("_b")[2 * i + 1]
         below, inside = v < lo, (v >= lo) & (v <= hi)
         slots.append(F.when(below | inside, F.struct(F.lit(i).alias("i"), below.alias("below"))))
-    tagged = keyed.join(stats.select(*group, "_b"), group).select(
+    # Without groups the summary is one row, which enters as scalar subqueries instead of joins.
+    bracketed = keyed.join(stats.select(*group, "_b"), group) if group else keyed.withColumn("_b", stats.select("_b").scalar())
+    tagged = bracketed.select(
         *group, v.alias("_v"), F.explode(F.array(*slots)).alias("_s")
     ).where(F.col("_s").isNotNull())
     counted = tagged.groupBy(*group, F.col("_s.i").alias("i"), F.col("_s.below").alias("below"),
@@ -74,16 +73,11 @@ def exact_quantiles(
     w = Window.partitionBy(*group, "i").orderBy(F.desc("below"), F.asc("_key")).rowsBetween(
         Window.unboundedPreceding, 0
     )
-    cum = counted.withColumn("_cum", F.sum("_c").over(w)).join(stats.select(*group, "n"), group)
+    cum = counted.withColumn("_cum", F.sum("_c").over(w))
+    cum = cum.join(stats.select(*group, "n"), group) if group else cum.withColumn("n", stats.select("n").scalar())
     target = F.greatest(F.lit(1), F.ceil(F.element_at(F.array(*[F.lit(p) for p in probs.values()]), F.col("i") + 1) * F.col("n")))
-    picked = (
-        cum.where(~F.col("below") & (F.col("_cum") >= target))
-        .groupBy(*group)
-        .pivot("i", list(range(len(names))))
-        .agg(F.min("_key"))
-    )
-    out = stats.select(*group, "n").join(picked, group, "left")
-    out = out.select(*group, "n", *[F.col(str(i)).alias(name) for i, name in enumerate(names)])
-    if group == ["_all"]:
-        out = out.drop("_all")
-    return out
+    reached = cum.where(~F.col("below") & (F.col("_cum") >= target))
+    picked = reached.groupBy(*group).agg(*[F.min(F.when(F.col("i") == i, F.col("_key"))).alias(name) for i, name in enumerate(names)])
+    if not group:
+        return picked.select(stats.select("n").scalar().alias("n"), *names)
+    return stats.select(*group, "n").join(picked, group, "left").select(*group, "n", *names)

@@ -441,7 +441,7 @@ def orphan_claims_report(fact: DataFrame, dim_patient: DataFrame, dim_subscriber
     )
 
 
-def approx_distinct_patients_by_hospital_month(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_patients_by_hospital_month(fact: DataFrame, rsd: float = 0.03) -> DataFrame:
     """HyperLogLog++ estimate of distinct patients per hospital and month (mergeable sketches)."""
     rows = fact.where(F.col("hospital_id").isNotNull() & F.col("claim_date").isNotNull())
     return rows.groupBy(

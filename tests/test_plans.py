@@ -23,6 +23,7 @@ REPORTS = {
     "claims_outside_coverage": lambda g: A.claims_outside_coverage(g("fact_claims"), g("dim_subscriber")),
     "top_diseases_per_city": lambda g: A.top_diseases_per_city(g("fact_claims"), g("dim_patient")),
     "top_hospitals_per_state": lambda g: A.top_hospitals_per_state(g("dim_hospital"), g("fact_claims")),
+    "high_cost_claimants": lambda g: A.high_cost_claimants(A.patient_claim_totals(g("fact_claims"))),
     "patient_claim_totals": lambda g: A.patient_claim_totals(g("fact_claims")),
     "repeat_claims_within_30_days": lambda g: A.repeat_claims_within_30_days(g("fact_claims")),
     "rolling_30_day_hospital_amount": lambda g: A.rolling_30_day_hospital_amount(g("fact_claims")),
