@@ -13,13 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Nothing may follow, not even the final line feed that "$" lets pass.
+END = "(?!.|[^.])"
 # A plain decimal number: optional sign, digits with an optional fraction, no
 # exponent and no thousands separators.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)" + END
 # Year-month-day with a four-digit year and one- or two-digit month and day.
-LENIENT_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+LENIENT_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}" + END
 # Exactly yyyy-MM-dd.
-STRICT_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+STRICT_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}" + END
 
 
 def _quote(name: str) -> str:

@@ -70,7 +70,7 @@ def _person_keys(df: DataFrame, id_col: str, first, last, full, birth: str, phon
         F.when(normal_name(first) != "na", normal_name(first)).alias("first"),
         F.when(normal_name(last) != "na", normal_name(last)).alias("last"),
         _lenient_birth(birth).alias("birth"),
-        F.when(F.col(phone) != MISSING, F.regexp_replace(F.col(phone), "[^0-9]", "")).alias("phone"),
+        F.nullif(F.regexp_replace(F.col(phone), "[^0-9]", ""), F.lit("")).alias("phone"),
         F.substring(F.lower(F.trim(F.col(gender))), 1, 1).alias("gender"),
         F.when(normal_name(city) != "na", normal_name(city)).alias("city"),
     )
