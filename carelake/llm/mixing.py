@@ -75,7 +75,7 @@ def fit_domains(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], d
         F.element_at(F.from_json(F.lit(json.dumps(number)), "map<string,double>"), F.col("domain")).alias("label"),
         array_to_vector(F.transform(F.from_json(F.lit(json.dumps(telling)), "array<string>"), lambda t: F.array_contains("terms", t).cast("double"))).alias("features"),
     )
-    fitted = LogisticRegression(family="multinomial", regParam=1e-3, standardization=False, maxIter=60).fit(stored(rows, "domain-features"))
+    fitted = LogisticRegression(family="multinomial", regParam=2e-4, standardization=False, maxIter=60).fit(stored(rows, "domain-features"))
     weights = fitted.coefficientMatrix.toArray().tolist()
     base = dict(zip(domains, map(float, fitted.interceptVector)))
     return base, {d: dict(zip(telling, w)) for d, w in zip(domains, weights)}
