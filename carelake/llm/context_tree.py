@@ -30,6 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +41,7 @@ runs_in_tasks(__name__)
 
 DEPTH = 5
 #: Table size per depth, as a power of two.
-SLOT_BITS = (8, 16, 21, 22, 22, 22)
+SLOT_BITS = (8, 16, 20, 21, 22, 22)
 BATCH_BYTES = 4 << 20
 END = b"\n"
 
@@ -188,7 +189,8 @@ def score(docs: DataFrame, training: str) -> DataFrame:
     ``training`` is a SQL condition on doc_id that says which documents to learn from.
     """
     spark = docs.sparkSession
-    model = spark.sparkContext.broadcast(train(docs.where(training)))
+    packed = [zstandard.ZstdCompressor(3).compress(nodes.tobytes()) for nodes in train(docs.where(training))]
+    shared, model = spark.sparkContext.broadcast(packed), []
     blocks = in_blocks(docs).withColumn("learn", F.coalesce(F.expr(training), F.lit(False)))
     parts = parts_of(blocks)
 
@@ -211,8 +213,9 @@ def score(docs: DataFrame, training: str) -> DataFrame:
     distinct, trained = (int(sum(t[i] for t in totals)) for i in (0, 1))
 
     def scored(group: pa.Table, counts: pa.Table) -> pa.Table:
-        texts = group["text"].to_pylist()
-        tokens = [words_of(t) for t in texts]
+        if not model:  # unpacked once a task
+            model.extend(np.frombuffer(zstandard.ZstdDecompressor().decompress(nodes), np.float32).reshape(-1, 2) for nodes in shared.value)
+        tokens = [words_of(t) for t in group["text"].to_pylist()]
         known, _ = _distinct(tokens)
         c = joined_answers(counts).astype(float)
         logs = dict(zip(known, np.log10((c + 0.5) / (trained + 0.5 * (distinct + 1))).tolist()))
@@ -224,7 +227,7 @@ def score(docs: DataFrame, training: str) -> DataFrame:
             while to < len(joined) and size <= BATCH_BYTES:
                 size += len(joined[to])
                 to += 1
-            tree.append(code_lengths(model.value, joined[at:to]))
+            tree.append(code_lengths(model, joined[at:to]))
             at = to
         return pa.table(
             {
