@@ -71,9 +71,12 @@ def fit_domains(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], d
     number = {d: float(i) for i, d in enumerate(domains)}
     if len(domains) == 1:
         return {domains[0]: 0.0}, {domains[0]: {}}
-    rows = seen.select(
+    words_told = F.from_json(F.lit(json.dumps(telling)), "array<string>")
+    # Few words of a text are telling; only those are searched for each of them.
+    held = stored(seen.select("domain", F.array_intersect("terms", words_told).alias("held")), "telling-words")
+    rows = held.select(
         F.element_at(F.from_json(F.lit(json.dumps(number)), "map<string,double>"), F.col("domain")).alias("label"),
-        array_to_vector(F.transform(F.from_json(F.lit(json.dumps(telling)), "array<string>"), lambda t: F.array_contains("terms", t).cast("double"))).alias("features"),
+        array_to_vector(F.transform(words_told, lambda t: F.array_contains("held", t).cast("double"))).alias("features"),
     )
     fitted = LogisticRegression(family="multinomial", regParam=2e-4, standardization=False, maxIter=60).fit(stored(rows, "domain-features"))
     weights = fitted.coefficientMatrix.toArray().tolist()
