@@ -38,7 +38,7 @@ runs_in_tasks(__name__)
 
 GROUP_ROWS = 1500
 BITS = 4096
-LEAF = 32
+LEAF = 128
 _BASE = 0x9E3779B97F4A7C15
 _BYTE = np.random.default_rng(3).integers(0, 2**64, 256, dtype=np.uint64)
 
