@@ -149,3 +149,12 @@ def test_json_claims_read_as_text(spark, tmp_path):
     assert all(t == "string" for _, t in raw.dtypes)
     row = clean_claims(raw).first()
     assert row["claim_id"] == 7 and row["claim_amount"] is None and row["received_at"] == dt.datetime(2020, 1, 3)
+
+
+def test_a_trailing_line_feed_is_no_number_or_date(spark):
+    from carelake.functions.parsing import to_date_lenient, to_decimal, to_double
+
+    rows = spark.createDataFrame([("123\n", "2024-01-02\n"), ("123", "2024-01-02")], "n string, d string")
+    found = rows.select(to_double("n"), to_decimal("n", 12), to_date_lenient("d")).collect()
+    assert tuple(found[0]) == (None, None, None)
+    assert None not in tuple(found[1])
