@@ -11,8 +11,12 @@ at all once all their documents are connected. Surviving leaves are compared
 exactly, on whole sets.
 
 A task returns links that connect, not all pairs. Rough groups above
-``GROUP_ROWS`` are dealt out by size of set, so that only pieces whose sizes can
-reach the threshold meet, and each task holds two pieces of bounded length.
+``GROUP_ROWS`` are cut into pieces of bounded length by size of set, and only
+pieces whose sizes can reach the threshold meet, two in a task. They meet in two
+rounds. First, all meet a few hundred documents of their group, which connects
+most of a group of near copies. After that, pairs within the largest connected
+part need no comparison; only the documents outside it meet all others. So the
+work on near copies grows with their number, not with its square.
 
 Edge cases: null texts and texts without words have an empty set and are linked
 with nothing. Shorter texts than a shingle are one shingle as a whole. Rows
@@ -24,11 +28,11 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.common import runs_in_tasks, stored, table
@@ -37,6 +41,8 @@ from carelake.operators.components import connected_components
 runs_in_tasks(__name__)
 
 GROUP_ROWS = 1500
+#: Min-hashes of a document, at most.
+HASHES = 420
 BITS = 4096
 LEAF = 128
 _BASE = 0x9E3779B97F4A7C15
@@ -65,9 +71,12 @@ def shingles(text: str | None, words: int) -> np.ndarray:
 
 
 def band_shape(threshold: float) -> tuple[int, int]:
-    """(rows per band, bands) that miss a pair at the threshold less than once in 1e9."""
-    rows = max(1, round(math.log(0.5) / math.log(threshold)))
-    return rows, math.ceil(math.log(1e-9) / math.log(1 - threshold**rows))
+    """(rows per band, bands) that miss a pair at the threshold less than once in 1e9.
+
+    The longer the bands, the fewer unlike documents share one; they are as long as ``HASHES`` allows.
+    """
+    shapes = [(rows, math.ceil(math.log(1e-9) / math.log(1 - threshold**rows))) for rows in range(1, 20)]
+    return max((s for s in shapes if s[0] * s[1] <= HASHES), default=shapes[0])
 
 
 def band_keys(tokens: np.ndarray, rows: int, bands: int) -> np.ndarray:
@@ -85,8 +94,8 @@ def band_keys(tokens: np.ndarray, rows: int, bands: int) -> np.ndarray:
 class Links:
     """Union-find over the documents of a task, and the links that joined them."""
 
-    def __init__(self, n: int):
-        self.group = np.arange(n)
+    def __init__(self, known: np.ndarray):
+        self.group = known.copy()
         self.found: list[tuple[int, int]] = []
 
     def join(self, a: int, b: int) -> None:
@@ -96,8 +105,11 @@ class Links:
             self.found.append((a, b))
 
 
-def tree_links(sets: list[np.ndarray], threshold: float) -> list[tuple[int, int]]:
-    """Links that connect all sets whose similarity reaches the threshold, by a signature tree."""
+def tree_links(sets: list[np.ndarray], threshold: float, known: np.ndarray | None = None) -> list[tuple[int, int]]:
+    """Links that connect all sets whose similarity reaches the threshold, by a signature tree.
+
+    Sets with the same number in ``known`` are connected already.
+    """
     sizes = np.array([len(s) for s in sets])
     order = np.lexsort(([int(s[0]) for s in sets], sizes))
     bits = np.zeros((len(sets), BITS), bool)
@@ -117,7 +129,7 @@ def tree_links(sets: list[np.ndarray], threshold: float) -> list[tuple[int, int]
             )
             for below in (nodes[i : i + 4] for i in range(0, len(nodes), 4))
         ]
-    links, todo = Links(len(sets)), [(nodes[0], nodes[0])]
+    links, todo = Links(np.arange(len(sets)) if known is None else known), [(nodes[0], nodes[0])]
     while todo:
         a, b = todo.pop()
         (rows_a, bits_a, least_a, most_a, hidden_a, below_a), (rows_b, bits_b, least_b, most_b, hidden_b, below_b) = a, b
@@ -151,6 +163,44 @@ def _compare(sets: list[np.ndarray], sizes: np.ndarray, left: np.ndarray, right:
         links.join(left[x], right[y])
 
 
+def _meetings(members: DataFrame, threshold: float) -> DataFrame:
+    """(doc_id, component, label, meeting): the meetings in which each document is compared.
+
+    ``members`` has node, component, label, n_shingles, large and open. Open
+    documents meet all of their component, the others only open ones. In large
+    components, sets more than one step of size apart cannot reach the threshold.
+    """
+    step = F.floor(F.log(F.col("n_shingles")) / math.log(1 / threshold) + 1e-9).cast("int")
+    stepped = members.withColumn("step", F.when(F.col("large"), step).otherwise(0))
+    cuts = lambda which: F.ceil(F.count_if(which) / (GROUP_ROWS // 2)).cast("int")
+    pieces = stepped.groupBy("component", "step").agg(cuts(F.col("open")).alias("open_cuts"), cuts(~F.col("open")).alias("closed_cuts"))
+    near = lambda by, name: pieces.select(
+        "component", (F.col("step") + by).alias("step"), F.col("open_cuts").alias(f"{name}_open"), (F.col("open_cuts") + F.col("closed_cuts")).alias(f"{name}_cuts")
+    )
+    dealt = stepped.join(pieces, ["component", "step"])
+    for by, name in ((0, "here"), (-1, "next"), (1, "last")):
+        dealt = dealt.join(near(by, name), ["component", "step"], "left")
+    # The open pieces of a step come first.
+    place = lambda n: F.pmod(F.xxhash64("node"), n).cast("int")
+    cut = F.when(F.col("open"), place(F.col("open_cuts"))).otherwise(F.col("open_cuts") + place(F.col("closed_cuts")))
+    name = lambda a, i, b, j: F.struct(a.alias("a"), i.alias("i"), b.alias("b"), j.alias("j"))
+    here, c, is_open = F.col("step"), F.col("cut"), F.col("open")
+
+    def with_pieces(of: str, meeting: Callable[[Column], Column]) -> Column:
+        """Meetings with all pieces of a step for an open document, and with its open pieces for another."""
+        n = F.coalesce(F.when(is_open, F.col(f"{of}_cuts")).otherwise(F.col(f"{of}_open")), F.lit(0))
+        return F.transform(F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>")), meeting)
+
+    return dealt.withColumn("cut", cut).select(
+        F.col("node").alias("doc_id"), "component", "label",
+        F.explode(F.concat(
+            with_pieces("here", lambda j: name(here, F.least(c, j), here, F.greatest(c, j))),
+            with_pieces("next", lambda j: name(here, c, here + 1, j)),
+            with_pieces("last", lambda j: name(here - 1, j, here, c)),
+        )).alias("meeting"),
+    )
+
+
 def similar_documents(docs: DataFrame, words: int, threshold: float) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document; the component is its smallest doc_id."""
     rows, bands = band_shape(threshold)
@@ -173,35 +223,31 @@ def similar_documents(docs: DataFrame, words: int, threshold: float) -> DataFram
     centres = keyed.groupBy("key").agg(F.min("src").alias("dst"), F.max("src").alias("last")).where("dst < last")
     rough = stored(connected_components(keyed.join(centres, "key").where("src != dst").select("src", "dst").distinct()), "rough-groups")
 
-    # Large groups are cut by size of set: sets more than one step apart cannot reach the threshold.
-    members = rough.join(sketches.select(F.col("doc_id").alias("node"), "n_shingles").distinct(), "node")
-    sizes = rough.groupBy("component").count()
-    step = F.floor(F.log(F.col("n_shingles")) / math.log(1 / threshold) + 1e-9).cast("int")
-    piece = members.join(sizes, "component").select("node", "component", "count", F.when(F.col("count") > GROUP_ROWS, step).otherwise(0).alias("step"))
-    pieces = piece.groupBy("component", "step").agg(F.ceil(F.count(F.lit(1)) / (GROUP_ROWS // 2)).cast("int").alias("cuts"))
-    ahead = pieces.select("component", (F.col("step") - 1).alias("step"), F.col("cuts").alias("next_cuts"))
-    behind = pieces.select("component", (F.col("step") + 1).alias("step"), F.col("cuts").alias("last_cuts"))
-    dealt = piece.join(pieces, ["component", "step"]).join(ahead, ["component", "step"], "left").join(behind, ["component", "step"], "left")
-    cut = F.pmod(F.xxhash64("node"), F.col("cuts")).cast("int")
-    name = lambda a, i, b, j: F.struct(a.alias("a"), i.alias("i"), b.alias("b"), j.alias("j"))
-    up_to = lambda n: F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-    here, c = F.col("step"), F.col("cut")
-    meetings = dealt.withColumn("cut", cut).select(
-        F.col("node").alias("doc_id"), "component",
-        F.explode(F.concat(
-            F.transform(up_to(F.col("cuts")), lambda j: name(here, F.least(c, j), here, F.greatest(c, j))),
-            F.transform(up_to(F.coalesce("next_cuts", F.lit(0))), lambda j: name(here, c, here + 1, j)),
-            F.transform(up_to(F.coalesce("last_cuts", F.lit(0))), lambda j: name(here - 1, j, here, c)),
-        )).alias("meeting"),
-    )
-
     def links(group: pa.Table) -> pa.Table:
-        ids, sets = group["doc_id"].to_pylist(), [shingles(t, words) for t in group["text"].to_pylist()]
+        sets = [shingles(t, words) for t in group["text"].to_pylist()]
         filled = [i for i, s in enumerate(sets) if len(s)]
-        found = tree_links([sets[i] for i in filled], threshold) if len(filled) > 1 else []
-        return pa.table({"src": pa.array([ids[filled[a]] for a, _ in found], pa.int64()), "dst": pa.array([ids[filled[b]] for _, b in found], pa.int64())})
-
-    linked = stored(texts.join(meetings, "doc_id").groupBy("component", "meeting").applyInArrow(links, "src bigint, dst bigint"), "shingle-links")
+        ids, known = group["doc_id"].to_numpy()[filled], np.unique(group["label"].to_numpy()[filled], return_inverse=True)[1]
+        found = tree_links([sets[i] for i in filled], threshold, known) if len(filled) > 1 else []
+        return pa.table({"src": pa.array([ids[a] for a, _ in found], pa.int64()), "dst": pa.array([ids[b] for _, b in found], pa.int64())})
+
+    def compared(members: DataFrame, label: str) -> DataFrame:
+        meetings = texts.join(_meetings(members, threshold), "doc_id")
+        return stored(meetings.groupBy("component", "meeting").applyInArrow(links, "src bigint, dst bigint"), label)
+
+    sizes = rough.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    # A document whose id stands at several texts takes part with the size of each.
+    own_sizes = sketches.where("n_shingles > 0").select(F.col("doc_id").alias("node"), "n_shingles").distinct()
+    sized = rough.join(own_sizes, "node").join(sizes, "component")
+    members = stored(sized.select("node", "component", "n_shingles", "size", (F.col("size") > GROUP_ROWS).alias("large")), "rough-members")
+    among_first = F.pmod(F.xxhash64("node", F.lit("first")), F.col("size")) < GROUP_ROWS // 4
+    linked = compared(members.select("*", F.col("node").alias("label"), (~F.col("large") | among_first).alias("open")), "shingle-links")
+    large = members.where("large")
+    if not large.isEmpty():
+        parts = connected_components(linked.join(large.select("node"), F.col("src") == F.col("node"), "left_semi")).withColumnRenamed("component", "part")
+        labelled = large.join(parts, "node", "left").withColumn("label", F.coalesce("part", "node"))
+        main = labelled.groupBy("component", "label").count().groupBy("component").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
+        rest = labelled.join(main, "component").withColumn("open", F.col("label") != F.col("main"))
+        linked = linked.unionByName(compared(rest, "more-shingle-links"))
     joined = connected_components(linked.unionByName(same.where("doc_id != first").select(F.col("doc_id").alias("src"), F.col("first").alias("dst"))))
     found = joined.withColumnRenamed("node", "doc_id").withColumnRenamed("component", "component_id")
     counts = sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))

@@ -123,6 +123,28 @@ def test_similar_documents_match_all_pairs(docs, rows, nothing, size, percent):
     assert shingle_join.similar_documents(nothing, size, percent / 100).count() == 0
 
 
+def test_large_groups_are_compared_in_pieces(spark, monkeypatch):
+    """Made-up near copies of two texts, and longer and shorter ones that link to some of them only."""
+    monkeypatch.setattr(shingle_join, "GROUP_ROWS", 12)
+    rng = random.Random(8)
+    texts = []
+    for base in (sentence(rng, 100).split(), sentence(rng, 130).split()):
+        for n in range(45):
+            edited = [*base]
+            edited[rng.randrange(len(base))] = f"edit{n}"
+            texts.append(" ".join(edited[: len(base) - rng.choice((0, 0, 0, 9, 17, 25, 32))]))
+    sets = [{tuple(t.split()[i : i + 3]) for i in range(len(t.split()) - 2)} for t in texts]
+    group = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a + 1, len(sets)):
+            if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    found = shingle_join.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), 3, 0.9).collect()
+    assert [r.component_id for r in sorted(found)] == group
+    assert len(set(group)) > 2
+
+
 def test_signature_tree_connects_every_similar_pair():
     rng = np.random.default_rng(1)
     base = [np.unique(rng.integers(0, 2**63, 300, dtype=np.uint64)) for _ in range(40)]
