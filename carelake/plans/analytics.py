@@ -498,6 +498,65 @@ def approx_top_diseases_by_month(fact: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("year", "month", "rank", "disease", "approx_rows")
 
 
+def hospital_claims_by_disease_month(fact: DataFrame) -> DataFrame:
+    """Claim rows and amount per hospital, disease and month; unknown hospitals and diseases are groups of their own."""
+    dated = fact.where(F.col("claim_date").isNotNull())
+    return dated.groupBy(
+        "hospital_id", folded("disease_name").alias("disease"), F.year("claim_date").alias("year"), F.month("claim_date").alias("month")
+    ).agg(F.count(F.lit(1)).alias("claim_rows"), _money_sum().alias("total_amount"))
+
+
+def claims_disease_key(fact: DataFrame, dim_disease: DataFrame) -> DataFrame:
+    """Every fact row with the smallest id of the disease it names, regardless of case and white space."""
+    known = dim_disease.select(normal_name("disease_name").alias("_name"), "disease_id").where("_name != 'na'")
+    ids = known.groupBy("_name").agg(F.min("disease_id").alias("disease_id"))
+    return fact.join(ids, normal_name(fact["disease_name"]) == ids["_name"], "left").select("claim_id", "disease_name", "disease_id")
+
+
+def patient_policy_holder(fact: DataFrame, dim_patient: DataFrame, dim_subscriber: DataFrame) -> DataFrame:
+    """Per patient the policy holder that most of the patient's claims name, and how clear that is.
+
+    Claims are reduced to distinct (patient, holder, claim) first, and counted
+    per holder and per claim before patients are put together, so a patient
+    with a large share of all claims is spread over its claims.
+    """
+    named = fact.where("claim_id IS NOT NULL").select("patient_id", "sub_id", "claim_id").distinct()
+    named = named.join(dim_subscriber.select("sub_id"), "sub_id", "left_semi")
+    per_holder = named.groupBy("patient_id", "sub_id").agg(F.count(F.lit(1)).alias("n"))
+    best = per_holder.groupBy("patient_id").agg(
+        F.min(F.struct((-F.col("n")).alias("minus"), "sub_id")).alias("best"), F.count(F.lit(1)).alias("holders")
+    )
+    claims = named.groupBy("patient_id", "claim_id").agg(F.lit(1)).groupBy("patient_id").agg(F.count(F.lit(1)).alias("named_claims"))
+    out = dim_patient.select("patient_id").join(best, "patient_id", "left").join(claims, "patient_id", "left")
+    count = lambda c, name: F.coalesce(c, F.lit(0)).cast("bigint").alias(name)
+    return out.select(
+        "patient_id", F.col("best.sub_id").alias("sub_id"), count(-F.col("best.minus"), "holder_claims"),
+        count(F.col("named_claims"), "named_claims"), count(F.col("holders"), "holders"),
+    )
+
+
+# The standing reports, each from a function that gives gold tables by name, and a reference date.
+STANDING_REPORTS = {
+    "claims_monthly_summary": lambda g, as_of: claims_monthly_summary(g("fact_claims")),
+    "hospital_utilisation": lambda g, as_of: hospital_utilisation(g("dim_hospital"), g("dim_patient"), g("fact_claims")),
+    "rejection_rate_by_disease": lambda g, as_of: rejection_rate_by_disease(g("fact_claims")),
+    "group_loss_ratio": lambda g, as_of: group_loss_ratio(g("dim_group"), g("dim_subgroup"), g("fact_claims")),
+    "active_members_by_month": lambda g, as_of: active_members_by_month(g("dim_subscriber"), g("dim_subgroup"), as_of),
+    "claims_outside_coverage": lambda g, as_of: claims_outside_coverage(g("fact_claims"), g("dim_subscriber")),
+    "subscriber_age_bands": lambda g, as_of: subscriber_age_bands(g("dim_subscriber"), as_of),
+    "top_diseases_per_city": lambda g, as_of: top_diseases_per_city(g("fact_claims"), g("dim_patient")),
+    "top_hospitals_per_state": lambda g, as_of: top_hospitals_per_state(g("dim_hospital"), g("fact_claims")),
+    "patient_claim_totals": lambda g, as_of: patient_claim_totals(g("fact_claims")),
+    "high_cost_claimants": lambda g, as_of: high_cost_claimants(patient_claim_totals(g("fact_claims"))),
+    "repeat_claims_within_30_days": lambda g, as_of: repeat_claims_within_30_days(g("fact_claims")),
+    "rolling_30_day_hospital_amount": lambda g, as_of: rolling_30_day_hospital_amount(g("fact_claims")),
+    "claim_amount_outliers_by_disease": lambda g, as_of: claim_amount_outliers_by_disease(g("fact_claims")),
+    "uncovered_disease_claims": lambda g, as_of: uncovered_disease_claims(g("fact_claims"), g("dim_disease")),
+    "group_type_monthly_pivot": lambda g, as_of: group_type_monthly_pivot(g("fact_claims"), g("dim_group")),
+    "claims_cube": lambda g, as_of: claims_cube(g("fact_claims")),
+}
+
+
 # Each report on the raw extracts of ``raw_dir``: the gold tables are derived
 # lazily, so every report runs as one Spark plan from the raw files.
 
@@ -607,6 +666,20 @@ def run_approx_top_diseases_by_month(spark: SparkSession, raw_dir: str) -> DataF
     return approx_top_diseases_by_month(Layers(spark, raw_dir).fact)
 
 
+def run_hospital_claims_by_disease_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return hospital_claims_by_disease_month(Layers(spark, raw_dir).fact)
+
+
+def run_claims_disease_key(spark: SparkSession, raw_dir: str) -> DataFrame:
+    g = Layers(spark, raw_dir).gold
+    return claims_disease_key(g("fact_claims"), g("dim_disease"))
+
+
+def run_patient_policy_holder(spark: SparkSession, raw_dir: str) -> DataFrame:
+    g = Layers(spark, raw_dir).gold
+    return patient_policy_holder(g("fact_claims"), g("dim_patient"), g("dim_subscriber"))
+
+
 # Reference SQL (DuckDB over the raw tables). Windows, ranges and quantiles
 # are written the direct way here (whole-group windows, range joins), which is
 # what the Spark plans above restate in a form that stays balanced at scale.
@@ -764,3 +837,23 @@ ORPHAN_CLAIMS_REPORT_SQL = over_gold(
     "UNION ALL SELECT 'no_claim_date', count(*), count(DISTINCT claim_id) FROM fact_claims WHERE claim_date IS NULL "
     "UNION ALL SELECT 'no_amount', count(*), count(DISTINCT claim_id) FROM fact_claims WHERE claim_amount IS NULL"
 )
+HOSPITAL_CLAIMS_BY_DISEASE_MONTH_SQL = over_gold(
+    f"SELECT hospital_id, {_FOLD} AS disease, CAST(year(claim_date) AS INTEGER) AS year, "
+    "CAST(month(claim_date) AS INTEGER) AS month, count(*) AS claim_rows, "
+    "CAST(sum(claim_amount) AS DECIMAL(38,2)) AS total_amount FROM fact_claims WHERE claim_date IS NOT NULL GROUP BY 1, 2, 3, 4"
+)
+_NORMAL = r"lower(trim(regexp_replace(disease_name, '\s+', ' ', 'g')))"
+CLAIMS_DISEASE_KEY_SQL = over_gold(
+    "SELECT claim_id, disease_name, (SELECT min(disease_id) FROM known k WHERE k.name = f.name AND k.name <> 'na') AS disease_id "
+    f"FROM (SELECT *, {_NORMAL} AS name FROM fact_claims) f",
+    f"known AS (SELECT {_NORMAL} AS name, disease_id FROM dim_disease)",
+)
+PATIENT_POLICY_HOLDER_SQL = over_gold(
+    "SELECT p.patient_id, h.sub_id, coalesce(h.n, 0) AS holder_claims, coalesce(t.named, 0) AS named_claims, "
+    "coalesce(t.holders, 0) AS holders FROM dim_patient p "
+    "LEFT JOIN (SELECT patient_id, sub_id, count(DISTINCT claim_id) AS n FROM named GROUP BY patient_id, sub_id "
+    "QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY n DESC, sub_id) = 1) h ON p.patient_id = h.patient_id "
+    "LEFT JOIN (SELECT patient_id, count(DISTINCT claim_id) AS named, count(DISTINCT sub_id) AS holders "
+    "FROM named GROUP BY patient_id) t ON p.patient_id = t.patient_id",
+    "named AS (SELECT * FROM fact_claims WHERE sub_id IN (SELECT sub_id FROM dim_subscriber))",
+)

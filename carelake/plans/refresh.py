@@ -26,6 +26,7 @@ from ..sources.warehouse import Warehouse
 from ..specs import GOLD_BUILD_ORDER, GOLD_TABLES, QUESTION_ORDER, RAW_SOURCES
 from . import gold as G
 from . import questions as Q
+from .analytics import STANDING_REPORTS
 from .gold import over_gold
 from .questions import QUESTION_SELECTS
 from .layers import Layers
@@ -192,6 +193,25 @@ def reports_refresh(
     return warehouse.row_counts(warehouse.results_db, list(QUESTION_ORDER))
 
 
+def claims_reports_refresh(
+    spark: SparkSession, raw_dir: str, lake: Lake | None = None, as_of: AsOf = None, gold_ready: bool = False
+) -> DataFrame:
+    """Answers the standing claims and membership reports on stored gold; (table_name, row_count) for each.
+
+    With ``gold_ready`` only the lake's gold datasets are read, whatever became
+    of the extracts; otherwise silver and gold are built first. Every answer
+    replaces its dataset in the lake's ``reports`` layer.
+    """
+    lake = lake or Lake.fresh(spark, "claims-reports")
+    as_of = as_of or _today()
+    if not gold_ready:
+        build_gold_tables(StoredLayers(spark, raw_dir, lake))
+    gold = {t: lake.read("gold", t) for t in GOLD_BUILD_ORDER}
+    answers = {name: report(gold.__getitem__, as_of) for name, report in STANDING_REPORTS.items()}
+    counts = run_concurrently({n: (lambda n=n: lake.write(answers[n], "reports", n)) for n in answers})
+    return spark.createDataFrame(list(counts.items()), COUNT_SCHEMA)
+
+
 def _today() -> _dt.date:
     return _dt.datetime.now(_dt.timezone.utc).date()
 

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-RAW = ("claims", "patient_records", "subscriber", "hospital", "disease", "policy_group", "subgroup", "grpsubgrp")
+RAW = ("claims", "patient_records", "subscriber", "hospital", "disease", "policy_group", "subgroup", "grpsubgrp", "plan_premium")
 
 
 def duckdb_rows(sql: str, raw_dir: str, as_of: str | None = None) -> tuple[list[str], list[tuple]]:

@@ -69,6 +69,13 @@ REPORTS = {
         lambda g, a: A.orphan_claims_report(g("fact_claims"), g("dim_patient"), g("dim_subscriber")),
         A.ORPHAN_CLAIMS_REPORT_SQL,
     ),
+    "hospital_claims_by_disease_month": (
+        lambda g, a: A.hospital_claims_by_disease_month(g("fact_claims")), A.HOSPITAL_CLAIMS_BY_DISEASE_MONTH_SQL
+    ),
+    "claims_disease_key": (lambda g, a: A.claims_disease_key(g("fact_claims"), g("dim_disease")), A.CLAIMS_DISEASE_KEY_SQL),
+    "patient_policy_holder": (
+        lambda g, a: A.patient_policy_holder(g("fact_claims"), g("dim_patient"), g("dim_subscriber")), A.PATIENT_POLICY_HOLDER_SQL
+    ),
     "subscriber_id_repair_audit": (
         None, QL.SUBSCRIBER_ID_REPAIR_AUDIT_SQL,
     ),
