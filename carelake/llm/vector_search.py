@@ -1,95 +1,33 @@
-"""Nearest neighbours by cross-polytope hashing.
+"""Nearest neighbours by inner product, compared in full.
 
-A vector is turned by a fast pseudo-rotation (random signs and a Hadamard
-transform, three times) and hashed to the signed axis it then lies closest
-to. Several tables with rotations of their own collect candidates; a query
-also probes the next closest axes of each table. All candidates are scored
-exactly on the original vectors.
-
-With more rows, buckets are split by further axes of further rotations, so
-that their mean size stays the same. A bucket that holds many equal vectors
-is still large; it is dealt out over several tasks in parts of bounded size,
-and each part returns only its best rows per query.
+Every query meets every row. Rows and queries are dealt into blocks of a few
+megabytes; a task multiplies one block of queries with one block of rows and
+returns the best rows of that block for each query, from which the best of
+all are taken. The work grows with the number of queries times the number of
+rows. No row is ruled out by hashing beforehand: where neighbours are hardly
+closer than other rows, that loses some unless most rows are searched anyway.
 
 Edge cases: vectors that are null, zero, or hold a null or non-finite
 component take no part, neither do rows without an id. Equal scores are
-ordered by the smaller id. Vectors whose length differs from the most common
-one are compared with nothing of another length, as no product exists.
+ordered by the smaller id. Vectors are compared with those of their own
+length only, as no product exists with others.
 """
 
 from __future__ import annotations
 
-import itertools
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.common import runs_in_tasks, stored, table
+from carelake.llm.common import runs_in_tasks, table
 
 runs_in_tasks(__name__)
 
-TABLES = 12
-PROBES = 12
-BUCKET_ROWS = 512
-PART_ROWS = 8192
-
-
-def rotate(x: np.ndarray, seed: int) -> np.ndarray:
-    """A pseudo-random rotation of each row, padded to a power of two."""
-    n, d = x.shape
-    size = 1 << max(1, (d - 1).bit_length())
-    y = np.zeros((n, size))
-    y[:, :d] = x
-    signs = np.random.default_rng(seed).choice([-1.0, 1.0], (3, size))
-    for s in signs:
-        y *= s
-        step = 1
-        while step < size:
-            y = y.reshape(n, -1, 2, step)
-            y = np.stack((y[:, :, 0] + y[:, :, 1], y[:, :, 0] - y[:, :, 1]), axis=2)
-            step *= 2
-        y = y.reshape(n, size) / np.sqrt(size)
-    return y
-
-
-def buckets(x: np.ndarray, tables: int, axes: int, probes: int) -> np.ndarray:
-    """(rows, tables, probes) bucket numbers, the closest first; a bucket is a tuple of ``axes`` signed axes."""
-    out = np.empty((len(x), tables, probes), np.int64)
-    for t in range(tables):
-        near, scores = [], []
-        for k in range(axes):
-            y = rotate(x, 1000 * t + k)
-            both = np.concatenate((y, -y), axis=1)
-            top = np.argsort(-both, axis=1, kind="stable")[:, :probes]
-            near.append(top)
-            scores.append(np.take_along_axis(both, top, 1))
-        ranks = sorted(itertools.product(range(probes), repeat=axes), key=sum)[: probes * axes]
-        code = np.stack([sum(near[k][:, r[k]] * (1 << 20) ** k for k in range(axes)) for r in ranks], 1)
-        value = np.stack([sum(scores[k][:, r[k]] for k in range(axes)) for r in ranks], 1)
-        best = np.argsort(-value, axis=1, kind="stable")[:, :probes]
-        out[:, t] = np.take_along_axis(code, best, 1)
-    return out
-
-
-def _hashed(tables: int, axes: int, probes: int):
-    def run(batches):
-        for batch in batches:
-            for size, rows in batch.groupby(batch["vector"].str.len()):
-                x = np.stack(rows["vector"].to_numpy()).astype(float)
-                b = buckets(x / np.linalg.norm(x, axis=1, keepdims=True), tables, axes, probes)
-                n = tables * probes
-                yield pd.DataFrame(
-                    {
-                        "id": np.repeat(rows["id"].to_numpy(), n),
-                        "vector": np.repeat(rows["vector"].to_numpy(), n),
-                        "hash_table": np.tile(np.repeat(np.arange(tables), probes), len(rows)),
-                        "bucket": b.reshape(-1) + size * (1 << 42),
-                    }
-                )
-
-    return run
+#: Vector components in a block: 32 MB.
+BLOCK_VALUES = 1 << 22
+#: Blocks that even a small table is dealt into, so that several tasks share the work.
+LEAST_BLOCKS = 16
 
 
 def best_rows(queries: np.ndarray, query_ids: np.ndarray, base: np.ndarray, base_ids: np.ndarray, k: int) -> pd.DataFrame:
@@ -106,40 +44,32 @@ def best_rows(queries: np.ndarray, query_ids: np.ndarray, base: np.ndarray, base
             # Summed anew row by row, so that equal vectors get exactly equal scores.
             score = (base[near] * queries[q]).sum(axis=1)
             top = np.lexsort((base_ids[near], -score))[:k]
-            found.append(pd.DataFrame({"query_id": query_ids[q], "vec_id": base_ids[near][top], "score": score[top]}))
-    return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            found.append((np.full(len(top), query_ids[q]), base_ids[near][top], score[top]))
+    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
 
-def nearest(
-    vectors: DataFrame, queries: DataFrame, k: int, tables: int = TABLES, probes: int = PROBES, bucket_rows: int = BUCKET_ROWS
-) -> DataFrame:
-    """(query_id, rank, vec_id, score) of the ``k`` nearest rows found for each query.
+def nearest(vectors: DataFrame, queries: DataFrame, k: int, block_values: int = BLOCK_VALUES) -> DataFrame:
+    """(query_id, rank, vec_id, score) of the ``k`` nearest rows for each query, or of all rows if there are fewer.
 
     Both inputs have a bigint ``id`` and an array ``vector``.
     """
     usable = "id IS NOT NULL AND size(vector) > 0 AND forall(vector, v -> v IS NOT NULL AND NOT isnan(v) AND abs(v) < double('Infinity')) AND exists(vector, v -> v != 0)"
-    clean = lambda df: df.selectExpr("CAST(id AS bigint) AS id", "CAST(vector AS array<double>) AS vector").where(usable)
+    clean = lambda df: df.selectExpr("CAST(id AS bigint) AS id", "CAST(vector AS array<double>) AS vector", "size(vector) AS length").where(usable)
     base, asked = clean(vectors), clean(queries)
-    shape = base.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vector")).alias("d")).first()
-    signed_axes = 2 * (shape["d"] or 1)
-    axes = max(1, round(float(np.log(max(shape["n"], 1) / bucket_rows) / np.log(signed_axes)))) if shape["n"] > bucket_rows else 1
-    probes = min(probes, signed_axes)
-    schema = "id bigint, vector array<double>, hash_table int, bucket bigint"
-    key = ["hash_table", "bucket"]
-    placed = stored(base.mapInPandas(_hashed(tables, axes, 1), schema), "vector-buckets")
-    parts = placed.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("parts"))
-    spread = placed.join(parts, key).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-    probing = asked.mapInPandas(_hashed(tables, axes, probes), schema).join(parts, key)
-    probing = probing.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    row_blocks, query_blocks = ((df.agg(F.sum("length")).first()[0] or 0) // block_values for df in (base, asked))
+    row_blocks, query_blocks = row_blocks + LEAST_BLOCKS, query_blocks + 1
+    block = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    rows = base.withColumn("row_block", block(row_blocks)).withColumn("query_block", every(query_blocks))
+    asking = asked.withColumn("query_block", block(query_blocks)).withColumn("row_block", every(row_blocks))
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if not len(left) or not len(right):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         return best_rows(np.stack(left["vector"]), left["id"].to_numpy(), np.stack(right["vector"]), right["id"].to_numpy(), k)
 
-    key = [*key, "part"]
-    found = probing.groupBy(key).cogroup(spread.drop("parts").groupBy(key)).applyInPandas(search, "query_id bigint, vec_id bigint, score double")
-    # A query meets each candidate up to once a table; its few best of each part are gathered.
+    key = ["length", "row_block", "query_block"]
+    found = asking.groupBy(key).cogroup(rows.groupBy(key)).applyInPandas(search, "query_id bigint, vec_id bigint, score double")
     best = found.groupBy("query_id").agg(F.slice(F.array_sort(F.collect_set(F.struct((-F.col("score")).alias("minus"), "vec_id"))), 1, k).alias("near"))
     return best.select("query_id", F.posexplode("near").alias("at", "hit")).select(
         "query_id", (F.col("at") + 1).cast("int").alias("rank"), "hit.vec_id", (-F.col("hit.minus")).alias("score")

@@ -160,25 +160,23 @@ def test_signature_tree_connects_every_similar_pair():
                 assert group[a] == group[b]
 
 
-@pytest.mark.parametrize("bucket_rows", [512, 16])
-def test_nearest_vectors(spark, bucket_rows):
+@pytest.mark.parametrize("block_values", [1 << 22, 900])
+def test_nearest_vectors(spark, block_values):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(20, 32))
     x = centres[rng.integers(0, 20, 1500)] + 0.4 * rng.normal(size=(1500, 32))
     x[7] = x[8]
     data = [(i, v.tolist()) for i, v in enumerate(x)] + [(9001, None), (9002, [0.0] * 32), (9003, [float("nan")] * 32), (9004, [None] * 32)]
     vectors = spark.createDataFrame(data, "id bigint, vector array<double>")
-    found = vector_search.nearest(vectors, vectors.where("id % 50 = 0"), 10, probes=32, bucket_rows=bucket_rows).collect()
-    hits = 0
+    found = vector_search.nearest(vectors, vectors.where("id % 50 = 0"), 10, block_values=block_values).collect()
     for q in range(0, 1500, 50):
         scores = (x * x[q]).sum(axis=1)
         scores[q] = -np.inf
-        best = set(np.lexsort((np.arange(1500), -scores))[:10].tolist())
+        best = np.lexsort((np.arange(1500), -scores))[:10].tolist()
         mine = sorted((r for r in found if r.query_id == q), key=lambda r: r["rank"])
-        assert [r["rank"] for r in mine] == list(range(1, len(mine) + 1))
+        assert [r["rank"] for r in mine] == list(range(1, 11))
+        assert [r.vec_id for r in mine] == best
         assert np.allclose([r.score for r in mine], [scores[r.vec_id] for r in mine])
-        hits += len(best & {r.vec_id for r in mine})
-    assert hits >= 0.9 * 300
     assert vector_search.nearest(vectors.limit(0), vectors.limit(0), 10).count() == 0
 
 
