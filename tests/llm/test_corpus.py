@@ -180,6 +180,14 @@ def test_nearest_vectors(spark, block_values):
     assert vector_search.nearest(vectors.limit(0), vectors.limit(0), 10).count() == 0
 
 
+def test_small_tables_give_all_vectors(spark):
+    """Fewer rows than asked for: each query gets all others, however far."""
+    x = np.random.default_rng(5).normal(size=(15, 64))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id bigint, vector array<double>")
+    found = vector_search.nearest(vectors, vectors, 20).collect()
+    assert {(r.query_id, r.vec_id) for r in found} == {(a, b) for a in range(15) for b in range(15) if a != b}
+
+
 def test_packing_places_every_token_once(docs, rows, nothing):
     packed = packing.pack(docs, F.size(words(F.col("text"))), (64, 128, 256)).collect()
     assert sum(r.n_tokens for r in packed) == sum(len((r[1] or "").split()) for r in rows)
