@@ -188,6 +188,20 @@ def test_small_tables_give_all_vectors(spark):
     assert {(r.query_id, r.vec_id) for r in found} == {(a, b) for a in range(15) for b in range(15) if a != b}
 
 
+def test_long_vectors_at_wide_angles_are_found(spark):
+    """The largest products come from rows that are long, not from those that point the same way."""
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(600, 64))
+    x[:300] = x[0] + 0.1 * x[:300]
+    x[300:] *= 40
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id bigint, vector array<double>")
+    found = vector_search.nearest(vectors, vectors.where("id < 20"), 20).collect()
+    for q in range(20):
+        scores = x @ x[q]
+        scores[q] = -np.inf
+        assert [r.vec_id for r in sorted(found) if r.query_id == q] == np.argsort(-scores)[:20].tolist()
+
+
 def test_packing_places_every_token_once(docs, rows, nothing):
     packed = packing.pack(docs, F.size(words(F.col("text"))), (64, 128, 256)).collect()
     assert sum(r.n_tokens for r in packed) == sum(len((r[1] or "").split()) for r in rows)
