@@ -8,9 +8,12 @@ each node weighs its own estimate against its longer contexts by how well
 either coded the training texts. The sum over a text's decisions is its code
 length.
 
-Counts are gathered over all training texts. Long contexts share a table of
-fixed size by hash (``SLOT_BITS``), which bounds the finished model whatever
-the corpus. A context that training never met adds nothing to the next shorter.
+Counts are exact, for every context of all training texts, and stay dealt out:
+each block of documents sends its distinct runs of ``DEPTH`` + 1 bytes to the
+parts of the key space and gets back how likely the last byte of each is. A
+part holds all runs whose last two context bytes are the same, and with them
+the whole tree below; only the contexts of 0 and 1 bytes are put together from
+all parts. A context that training never met adds nothing to the next shorter.
 
 Texts are scored as their words, A-Z lower-cased, one blank between words and
 a line feed as the end. Beside the model's score stands that of single word
@@ -29,19 +32,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.blocks import SENT, answer, in_blocks, joined_answers, pack, parts_of, split_keys, unpack
+from carelake.llm.blocks import ANSWERED, SENT, answer, in_blocks, joined_answers, pack, parts_of, split_keys, unpack
 from carelake.llm.common import runs_in_tasks, stored, table
 
 runs_in_tasks(__name__)
 
 DEPTH = 5
-#: Table size per depth, as a power of two.
-SLOT_BITS = (8, 16, 20, 21, 22, 22)
+#: Spreads the last two context bytes over the parts; odd, so that no two pairs meet.
+SPREAD = 0x9E37
+#: Answers are -log10 of a probability in steps of 1 / SCALE.
+SCALE = 1 << 20
 BATCH_BYTES = 4 << 20
 END = b"\n"
 
@@ -63,66 +69,33 @@ def grams(texts: list[bytes]) -> np.ndarray:
     return g[real]
 
 
-def places(g: np.ndarray, depth: int) -> np.ndarray:
-    """The share of a context in where its nodes stand in the depth's table."""
-    context = (g >> np.uint64(8)) & np.uint64((1 << 8 * depth) - 1)
-    exact = 8 * depth + 8 <= SLOT_BITS[depth]
-    return context << np.uint64(8) if exact else (context + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-
-
-def slots(g: np.ndarray, place: np.ndarray, depth: int, bit: int) -> np.ndarray:
-    """Slots of the nodes that decide one bit (7 first), each told apart by the bits before it."""
-    seen = ((g & np.uint64(255)) | np.uint64(256)) >> np.uint64(bit + 1)
-    if 8 * depth + 8 <= SLOT_BITS[depth]:
-        return (place | seen).astype(np.int64)
-    return ((place + seen * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - SLOT_BITS[depth])).astype(np.int64)
-
-
-def _node_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's counts: per depth, the slots met with their zeros, ones and parent slots."""
-    found, texts, size = [], [], 0
-
-    def flush():
-        found.append(np.unique(grams(texts), return_counts=True))
-        texts.clear()
-
-    for batch in batches:
-        for text in batch.column(0).to_pylist():
-            texts.append(b" ".join(words_of(text)) + END)
-            size += len(texts[-1])
-            if size > BATCH_BYTES:
-                flush()
-                size = 0
-    if texts:
-        flush()
-    if not found:
-        return
-    g, which = np.unique(np.concatenate([x for x, _ in found]), return_inverse=True)
-    n = np.bincount(which, np.concatenate([c for _, c in found]))
-    for depth in reversed(range(DEPTH + 1)):
-        g, which = np.unique(g & np.uint64((1 << 8 * depth + 8) - 1), return_inverse=True)
-        n = np.bincount(which, n)
-        own, above = places(g, depth), places(g, max(depth - 1, 0))
-        node = np.concatenate([slots(g, own, depth, bit) for bit in range(8)])
-        up = np.concatenate([slots(g, above, max(depth - 1, 0), bit) for bit in range(8)])
-        one = np.concatenate([(g >> np.uint64(bit)) & np.uint64(1) for bit in range(8)]).astype(float)
-        at, first, which = np.unique(node, return_index=True, return_inverse=True)
-        total, ones = np.bincount(which, np.tile(n, 8)), np.bincount(which, np.tile(n, 8) * one)
-        shares = np.searchsorted(at >> max(0, SLOT_BITS[depth] - 5), np.arange(33))
-        rows = [(depth, s, pack(at[a:b], True), pack(total[a:b] - ones[a:b]), pack(ones[a:b]), pack(up[first[a:b]])) for s, (a, b) in enumerate(zip(shares, shares[1:])) if a < b]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), *[pa.binary()] * 4))], names=["depth", "share", "slot", "zeros", "ones", "parent"]
-        )
+def keys_of(g: np.ndarray) -> np.ndarray:
+    """Grams as 64-bit keys that begin with the two bytes before the last one, spread."""
+    pair = ((g >> np.uint64(8)) & np.uint64(0xFFFF)) * np.uint64(SPREAD) & np.uint64(0xFFFF)
+    return pair << np.uint64(48) | (g >> np.uint64(24)) << np.uint64(24) | (g & np.uint64(255)) << np.uint64(16)
+
 
+def grams_of(keys: np.ndarray) -> np.ndarray:
+    pair = (keys >> np.uint64(48)) * np.uint64(pow(SPREAD, -1, 1 << 16)) & np.uint64(0xFFFF)
+    return (keys >> np.uint64(24) & np.uint64(0xFFFFFF)) << np.uint64(24) | pair << np.uint64(8) | (keys >> np.uint64(16)) & np.uint64(255)
 
-def _summed(group: pa.Table) -> pa.Table:
-    columns = [np.concatenate([unpack(v, name == "slot") for v in group[name].to_pylist()]) for name in ("slot", "zeros", "ones", "parent")]
-    at, first, which = np.unique(columns[0], return_index=True, return_inverse=True)
-    zeros, ones = (np.bincount(which, c.astype(float)) for c in columns[1:3])
-    return pa.table(
-        {"depth": group["depth"][:1], "share": group["share"][:1]}
-        | {name: pa.array([pack(v, name == "slot")], pa.binary()) for name, v in zip(("slot", "zeros", "ones", "parent"), (at, zeros, ones, columns[3][first]))}
-    )
+
+def distinct_keys(texts: list[bytes]) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+    """The sorted distinct keys of all grams; for each batch of texts its own keys, and for each byte which key and which text it has."""
+    found, at = [], 0
+    while at < len(texts):
+        to, size = at, 0
+        while to < len(texts) and size <= BATCH_BYTES and to - at < 1 << 16:
+            size += len(texts[to])
+            to += 1
+        # The text's number fits below the key, so that plain sorting keeps the two together.
+        number = np.repeat(np.arange(to - at, dtype=np.uint64), [len(t) for t in texts[at:to]])
+        both = np.sort(keys_of(grams(texts[at:to])) | number)
+        key = both >> np.uint64(16)
+        new = np.concatenate(([True], key[1:] != key[:-1]))
+        found.append((key[new] << np.uint64(16), np.cumsum(new, dtype=np.int32) - 1, (both & np.uint64(0xFFFF)).astype(np.int32) + at))
+        at = to
+    return np.unique(np.concatenate([own for own, _, _ in found])), found
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -131,48 +104,118 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shift
 
 
-def train(texts: DataFrame) -> list[np.ndarray]:
-    """Per depth and slot: the probability of a one (0 where training never came), and the weight of that estimate."""
-    schema = "depth int, share int, slot binary, zeros binary, ones binary, parent binary"
-    summed = texts.select("text").mapInArrow(_node_counts, schema).groupBy("depth", "share").applyInArrow(_summed, schema)
-    rows = sorted(summed.collect(), key=lambda r: (r["depth"], r["share"]))  # bounded by the tables' size
-    model: list[np.ndarray] = []
-    longer = None  # code length of the next depth's nodes, added up by parent
-    for depth in reversed(range(DEPTH + 1)):
-        size = 1 << SLOT_BITS[depth]
-        own = [r for r in rows if r["depth"] == depth]
-        nodes = np.zeros((size, 2), np.float32)
-        nodes[:, 1] = 1
-        if own:
-            slot, zeros, ones, parent = (np.concatenate([unpack(r[name], name == "slot") for r in own]) for name in ("slot", "zeros", "ones", "parent"))
-            slot, zeros, ones = slot.astype(np.int64), zeros.astype(float), ones.astype(float)
-            nodes[slot, 0] = (ones + 0.5) / (zeros + ones + 1)
-            code = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - math.log(math.pi)
-            if longer is not None:
-                both = np.logaddexp(code, longer[slot]) - math.log(2)
-                nodes[slot, 1] = np.exp(code - math.log(2) - both)
-                code = both
-            longer = np.bincount(parent.astype(np.int64), code, 1 << SLOT_BITS[max(depth - 1, 0)])
-        model.insert(0, nodes)
+def _code(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - math.log(math.pi)
+
+
+def _weighed(code: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of what nodes coded, mixed with that of their longer contexts, and the weight of their own estimate."""
+    both = np.logaddexp(code, longer) - math.log(2)
+    return both, np.exp(code - math.log(2) - both)
+
+
+def levels_of(g: np.ndarray, n: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For contexts of DEPTH to 2 bytes: the distinct grams, their counts, and where those of the level before went."""
+    levels = []
+    for depth in reversed(range(2, DEPTH + 1)):
+        g, up = np.unique(g & np.uint64((1 << 8 * depth + 8) - 1), return_inverse=True)
+        n = np.bincount(up, n)
+        levels.append((g, n, up))
+    return levels
+
+
+def nodes_of(levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]], bit: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per level, for the nodes that decide one bit (7 first): count, probability of a one, weight, log-probability, first gram; and each gram's node."""
+    code = first = None
+    for g, n, up in levels:
+        node = g >> np.uint64(bit + 1)  # sorted, as the grams are
+        new = np.concatenate(([True], node[1:] != node[:-1]))
+        group = np.cumsum(new) - 1
+        total, ones = np.bincount(group, n), np.bincount(group, n * (g >> np.uint64(bit) & np.uint64(1)))
+        own, weight = _code(total - ones, ones), np.ones(len(total))
+        if code is not None:
+            own, weight = _weighed(own, np.bincount(group[up[first]], code, len(total)))
+        code, first = own, np.flatnonzero(new)
+        yield total, (ones + 0.5) / (total + 1), weight, code, first, group
+
+
+def short_counts(g: np.ndarray, n: np.ndarray) -> list[np.ndarray]:
+    """What a part adds to the contexts of one byte: counts by context and byte, and for each bit the log-probabilities of the longer contexts."""
+    levels = levels_of(g, n)
+    pairs, counts, _ = levels[-1]
+    pairs = (pairs & np.uint64(0xFFFF)).astype(np.int64)
+    out = [np.bincount(pairs, counts, 1 << 16)]
+    for bit in range(8):
+        *_, (_, _, _, code, first, _) = nodes_of(levels, bit)
+        out.append(np.bincount(pairs[first] >> (bit + 1), code, 1 << (15 - bit)))
+    return out
+
+
+def short_contexts(sums: list[np.ndarray]) -> list[list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+    """For each bit, count, probability of a one and weight of the nodes of one context byte, then of none."""
+    model = []
+    for bit in range(8):
+        nodes, longer = [], sums[bit + 1]
+        for counts in (sums[0], sums[0].reshape(256, 256).sum(axis=0)):
+            zeros, ones = counts.reshape(-1, 2, 1 << bit).sum(axis=2).T
+            code, weight = _weighed(_code(zeros, ones), longer)
+            nodes.append((zeros + ones, (ones + 0.5) / (zeros + ones + 1), weight))
+            longer = code.reshape(256, -1).sum(axis=0) if len(nodes) == 1 else None
+        model.append(nodes)
     return model
 
 
-def code_lengths(model: list[np.ndarray], texts: list[bytes]) -> np.ndarray:
-    """log10 probability of each text."""
-    g, which = np.unique(grams(texts), return_inverse=True)
-    total = np.zeros(len(g))
-    pairs = [node.view(np.int64)[:, 0] for node in model]  # both numbers of a slot in one look-up
-    place = [places(g, depth) for depth in range(DEPTH + 1)]
+def log_chances(g: np.ndarray, n: np.ndarray, short: list[list[tuple[np.ndarray, np.ndarray, np.ndarray]]]) -> np.ndarray:
+    """log10 probability of each gram's last byte after the others. ``g`` holds all grams of a part, those that training never met with a count of 0."""
+    levels, out = levels_of(g, n), np.zeros(len(g))
     for bit in range(8):
-        p, met = np.full(len(g), 0.5, np.float32), np.zeros(len(g), bool)
-        for depth in reversed(range(DEPTH + 1)):
-            chance, weight = pairs[depth][slots(g, place[depth], depth, bit)].view(np.float32).reshape(-1, 2).T
-            mixed = np.where(met, weight * chance + (1 - weight) * p, chance)
-            p = np.where(chance > 0, mixed, p)
-            met |= chance > 0
-        total += np.log10(np.where((g >> np.uint64(bit)) & np.uint64(1) == 1, p, 1 - p), dtype=float)
-    starts = np.cumsum([0, *[len(t) for t in texts[:-1]]])
-    return np.add.reduceat(total[which], starts)
+        p, met, at = np.full(len(g), 0.5), np.zeros(len(g), bool), np.arange(len(g))
+
+        def mix(total, chance, weight, node):
+            nonlocal p, met
+            seen, own, w = total[node] > 0, chance[node], weight[node]
+            p = np.where(seen, np.where(met, w * own + (1 - w) * p, own), p)
+            met = met | seen
+
+        for (_, _, up), (total, chance, weight, _, _, group) in zip(levels, nodes_of(levels, bit)):
+            at = up[at]
+            mix(total, chance, weight, group[at])
+        for nodes, mask in zip(short[bit], (0xFFFF, 0xFF)):
+            mix(*nodes, ((g & np.uint64(mask)) >> np.uint64(bit + 1)).astype(np.int64))
+        out += np.log10(np.where(g >> np.uint64(bit) & np.uint64(1) == 1, p, 1 - p))
+    return out
+
+
+def _gathered(group: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+    """A part's keys by block, its distinct grams, their counts over all blocks, and which gram each key is."""
+    keys = [unpack(k, True) for k in group["keys"].to_pylist()]
+    known, which = np.unique(np.concatenate(keys), return_inverse=True)
+    counts = np.concatenate([unpack(v[0]) for v in group["values"].to_pylist()])
+    return keys, grams_of(known), np.bincount(which, counts.astype(float)), which
+
+
+def gram_answers(sent: DataFrame) -> DataFrame:
+    """For each block and part, -log10 of the probability of each gram sent, times SCALE."""
+
+    def add_up(group: pa.Table) -> pa.Table:
+        _, g, n, _ = _gathered(group)
+        met = n > 0
+        sums = np.concatenate(short_counts(g[met], n[met])) if met.any() else np.zeros(0)
+        return pa.table({"sums": pa.array([zstandard.ZstdCompressor(3).compress(sums.tobytes())], pa.binary())})
+
+    sums = np.zeros((1 << 16) + sum(1 << (15 - bit) for bit in range(8)))
+    for row in sent.groupBy("part").applyInArrow(add_up, "sums binary").toLocalIterator():  # of fixed length, and mostly zeros
+        part = np.frombuffer(zstandard.ZstdDecompressor().decompress(row["sums"]))
+        sums = sums + part if len(part) else sums
+    short = short_contexts(np.split(sums, np.cumsum([1 << 16, *(1 << (15 - bit) for bit in range(7))])))
+
+    def decide(group: pa.Table) -> pa.Table:
+        keys, g, n, which = _gathered(group)
+        answers = np.rint(-log_chances(g, n, short) * SCALE)[which]
+        split = np.split(answers, np.cumsum([len(k) for k in keys])[:-1])
+        return pa.table({"block": group["block"], "part": group["part"], "answer": pa.array(map(pack, split), pa.binary())})
+
+    return sent.groupBy("part").applyInArrow(decide, ANSWERED)
 
 
 def _distinct(tokens: list[list[bytes]]) -> tuple[list[bytes], np.ndarray]:
@@ -188,9 +231,6 @@ def score(docs: DataFrame, training: str) -> DataFrame:
 
     ``training`` is a SQL condition on doc_id that says which documents to learn from.
     """
-    spark = docs.sparkSession
-    packed = [zstandard.ZstdCompressor(3).compress(nodes.tobytes()) for nodes in train(docs.where(training))]
-    shared, model = spark.sparkContext.broadcast(packed), []
     blocks = in_blocks(docs).withColumn("learn", F.coalesce(F.expr(training), F.lit(False)))
     parts = parts_of(blocks)
 
@@ -202,33 +242,38 @@ def score(docs: DataFrame, training: str) -> DataFrame:
             if learn:
                 counts.update(words)
                 counts[END] += 1
-        return split_keys(group["block"][0].as_py(), parts, keys, np.array([counts[w] for w in known]))
+        block = group["block"][0].as_py()
+        by_word = split_keys(block, parts, keys, np.array([counts[w] for w in known]))
+        texts = [b" ".join(words) + END for words in tokens]
+        keys, batches = distinct_keys(texts)
+        met, learn = np.zeros(len(keys)), group["learn"].to_numpy().astype(float)
+        for own, which, number in batches:
+            met[np.searchsorted(keys, own)] += np.bincount(which, learn[number])
+        by_gram = split_keys(block, parts, keys, met)
+        by_gram = by_gram.set_column(1, "part", pc.add(by_gram["part"], pa.scalar(parts, pa.int32())))  # numbered after those of the words
+        return pa.concat_tables([by_word, by_gram])
 
     def total(which: np.ndarray, values: list[np.ndarray]) -> tuple[np.ndarray, list[int]]:
         sums = np.bincount(which, values[0].astype(float)).astype(np.int64)
         return sums[which], [int((sums > 0).sum()), int(sums.sum())]
 
-    counted = stored(answer(blocks.groupBy("block").applyInArrow(count, SENT), total), "word-counts")
+    sent = stored(blocks.groupBy("block").applyInArrow(count, SENT), "words-and-grams")
+    counted = stored(answer(sent.where(F.col("part") < parts), total), "word-counts")
     totals = [unpack(r["answer"]) for r in counted.where("block = -1").collect()]  # one short row per part
     distinct, trained = (int(sum(t[i] for t in totals)) for i in (0, 1))
 
-    def scored(group: pa.Table, counts: pa.Table) -> pa.Table:
-        if not model:  # unpacked once a task
-            model.extend(np.frombuffer(zstandard.ZstdDecompressor().decompress(nodes), np.float32).reshape(-1, 2) for nodes in shared.value)
+    def scored(group: pa.Table, answers: pa.Table) -> pa.Table:
         tokens = [words_of(t) for t in group["text"].to_pylist()]
         known, _ = _distinct(tokens)
-        c = joined_answers(counts).astype(float)
+        of_word = pc.less(answers["part"], parts)
+        c = joined_answers(answers.filter(of_word)).astype(float)
         logs = dict(zip(known, np.log10((c + 0.5) / (trained + 0.5 * (distinct + 1))).tolist()))
         seen = {w for w, n in zip(known, c.tolist()) if n}
-        tree, joined = [], [b" ".join(words) + END for words in tokens]
-        at = 0
-        while at < len(joined):
-            to, size = at, 0
-            while to < len(joined) and size <= BATCH_BYTES:
-                size += len(joined[to])
-                to += 1
-            tree.append(code_lengths(model, joined[at:to]))
-            at = to
+        texts = [b" ".join(words) + END for words in tokens]
+        keys, batches = distinct_keys(texts)
+        chances, tree = joined_answers(answers.filter(pc.invert(of_word))) / -SCALE, np.zeros(len(texts))
+        for own, which, number in batches:
+            tree += np.bincount(number, chances[np.searchsorted(keys, own)][which], len(texts))
         return pa.table(
             {
                 "doc_id": group["doc_id"],
@@ -236,12 +281,12 @@ def score(docs: DataFrame, training: str) -> DataFrame:
                 "n_known": pa.array([sum(x in seen for x in w) + (END in seen) for w in tokens], pa.int64()),
                 "train_tokens": pa.array([trained] * len(tokens), pa.int64()),
                 "base_score": pa.array([math.fsum(map(logs.__getitem__, w)) + logs[END] for w in tokens], pa.float64()),
-                "score": pa.array(np.concatenate(tree), pa.float64()),
+                "score": pa.array(tree, pa.float64()),
             }
         )
 
     schema = "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    answers = counted.where("block >= 0")
+    answers = counted.where("block >= 0").unionByName(gram_answers(sent.where(F.col("part") >= parts)))
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(scored, schema)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import math
 import random
 import re
 
@@ -234,13 +235,52 @@ def test_context_tree_predicts_and_counts(docs, rows, nothing):
 
 def test_code_lengths_are_probabilities():
     """Over all 256 next bytes, the probabilities add up to one."""
-    nodes = []
     rng = np.random.default_rng(3)
-    for bits in context_tree.SLOT_BITS:
-        nodes.append(rng.uniform(0.1, 0.9, (1 << bits, 2)).astype(np.float32))
-    start = context_tree.code_lengths(nodes, [b"ab"])[0]
-    total = sum(10 ** (context_tree.code_lengths(nodes, [b"ab" + bytes([b])])[0] - start) for b in range(256))
-    assert abs(total - 1) < 1e-3
+    learned = np.unique(context_tree.grams([bytes(rng.integers(97, 103, 5000, dtype=np.uint8))]), return_counts=True)
+    short = context_tree.short_contexts(np.split(np.concatenate(context_tree.short_counts(*learned)), np.cumsum([1 << 16, *(1 << (15 - bit) for bit in range(7))])))
+    for before in (b"abcab", b"zzabc", b"zzzzz"):
+        asked = np.array([int.from_bytes(before + bytes([b]), "big") for b in range(256)], np.uint64)
+        g = np.union1d(learned[0], asked)
+        n = np.zeros(len(g))
+        n[np.searchsorted(g, learned[0])] = learned[1]
+        chances = 10 ** context_tree.log_chances(g, n, short)[np.searchsorted(g, asked)]
+        assert abs(chances.sum() - 1) < 1e-9
+
+
+def test_every_context_has_counts_of_its_own(spark):
+    """Random made-up texts with very many contexts, against a plain tree of counts."""
+    rng = random.Random(9)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=4000)) for _ in range(12)]
+    decisions = lambda t: ((t[i - 5 : i], f"{t[i]:08b}") for i in range(5, len(t)))
+    whole = [b"\n" * 5 + t.encode() + b"\n" for t in texts]
+    counts = collections.defaultdict(lambda: [0, 0])
+    for text in whole[1:]:
+        for before, bits in decisions(text):
+            for depth in range(6):
+                for k in range(8):
+                    counts[before[5 - depth :], bits[:k]][int(bits[k])] += 1
+    longer, weight = collections.Counter(), {}
+    for (context, bits), (zeros, ones) in sorted(counts.items(), key=lambda x: -len(x[0][0])):
+        code = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+        weight[context, bits] = 1.0
+        if len(context) < 5:
+            both = np.logaddexp(code, longer[context, bits]) - math.log(2)
+            weight[context, bits], code = math.exp(code - math.log(2) - both), both
+        if context:
+            longer[context[1:], bits] += code
+    expected = 0.0
+    for before, bits in decisions(whole[0]):
+        for k in range(8):
+            p = None
+            for depth in reversed(range(6)):
+                node = before[5 - depth :], bits[:k]
+                if node in weight:
+                    zeros, ones = counts[node]
+                    own = (ones + 0.5) / (zeros + ones + 1)
+                    p = own if p is None else weight[node] * own + (1 - weight[node]) * p
+            expected += math.log10(p if bits[k] == "1" else 1 - p)
+    found = context_tree.score(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), "doc_id > 0")
+    assert found.where("doc_id = 0").first().score == pytest.approx(expected, abs=0.01)
 
 
 def test_languages(spark, docs, nothing):
