@@ -1,26 +1,22 @@
-"""Removal of passages that documents share, by content-defined chunking.
-
-A text is cut into chunks at places that its own content decides: a gear
-hash over the last 16 bytes is taken at every word start, and a cut is made
-where its top bits are zero. Text inserted in front moves the cuts along with
-the words, so two documents that share a passage share its chunks wherever
-the passage stands. Chunks are compared by digest over the whole corpus.
-
-A chunk is a repeat when a document with a smaller id holds it too. Repeats
-are removed where consecutive ones make up at least ``min_bytes``; shorter
-runs are everyday phrases and stay.
-
-Edge cases: null and empty texts have no chunks and come back as they are.
-Rows that share a doc_id count as one document, so an exact repeat of a row
-loses nothing to its twin. Rows without a doc_id are returned unchanged and
-do not count as earlier documents. A text without white space is one chunk.
+"""Removal of passages that documents share, word by word.
+
+Every run of ``WINDOW`` words is hashed, at whatever word it starts, and met
+with those of the whole corpus. Words are removed where a document with a
+smaller id holds a run that they are part of, so a shared passage goes from
+its first word to its last wherever it stands. What is removed in one piece
+makes up at least ``min_bytes``; shorter pieces are everyday phrases and stay.
+
+Some scripts put no white space between words: their characters count as words
+of their own, and so do all characters of a string of more than ``LONG`` bytes.
+
+Edge cases: null and empty texts come back as they are. A text of fewer words
+is one run. Rows that share a doc_id count as one document, so an exact repeat
+of a row loses nothing to its twin. Rows without a doc_id are returned
+unchanged and do not count as earlier documents.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -28,49 +24,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from carelake.llm.common import runs_in_tasks, stored, table
+from carelake.llm.blocks import SENT, answer, in_blocks, joined_answers, parts_of, split_keys
+from carelake.llm.common import runs_in_tasks, table
 
 runs_in_tasks(__name__)
 
-#: A cut at one word start in 2**CUT_BITS: about eight words a chunk.
-CUT_BITS = 3
+WINDOW = 13
+LONG = 32
 MIN_BYTES = 80
-_GEAR = np.random.default_rng(20).integers(0, 2**32, 256, dtype=np.uint32)
-
-
-def cut_points(data: np.ndarray) -> np.ndarray:
-    """Starts of the chunks of a text's UTF-8 bytes, 0 first."""
-    h = _GEAR[data]
-    for step in (1, 2, 4, 8):  # after each step the hash covers twice as many bytes
-        h[step:] += h[:-step] << np.uint32(step)
-    blank = (data == 32) | ((data >= 9) & (data <= 13))
-    starts = np.flatnonzero(blank[:-1] & ~blank[1:]) + 1
-    return np.concatenate(([0], starts[h[starts - 1] >> np.uint32(32 - CUT_BITS) == 0]))
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, 500):
-            ids, starts, lengths, digests = [], [], [], []
-            part = batch.slice(at, 500)
-            for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                data = text.encode()
-                cuts = cut_points(np.frombuffer(data, np.uint8))
-                ends = np.append(cuts[1:], len(data))
-                ids.append(np.full(len(cuts), doc_id))
-                starts.append(cuts)
-                lengths.append(ends - cuts)
-                digests += [hashlib.blake2b(data[a:b].rstrip(), digest_size=8).digest() for a, b in zip(cuts.tolist(), ends.tolist())]
-            if ids:
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.concatenate(ids)),
-                        pa.array(np.concatenate(starts).astype(np.int32)),
-                        pa.array(np.concatenate(lengths).astype(np.int32)),
-                        pa.array(np.frombuffer(b"".join(digests), np.int64)),
-                    ],
-                    names=["doc_id", "start", "length", "digest"],
-                )
+_BYTES = np.random.default_rng(20).integers(0, 2**64, 256, dtype=np.uint64)
+_BASE = 0x9E3779B97F4A7C15
+
+
+def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words of a text's UTF-8 bytes."""
+    blank = np.concatenate(([True], (data == 32) | ((data >= 9) & (data <= 13)), [True]))
+    starts, stops = np.flatnonzero(blank[:-1] & ~blank[1:]), np.flatnonzero(~blank[:-1] & blank[1:])
+    own = (data >= 0xE0) & (data != 0xE2)  # first bytes of characters of three and more bytes, without punctuation
+    for a, b in zip(starts[stops - starts > LONG], stops[stops - starts > LONG]):
+        own[a:b] = data[a:b] & 0xC0 != 0x80
+    if own.any():
+        inner = np.union1d(starts, np.flatnonzero(own))
+        return inner, np.minimum(np.append(inner[1:], len(data)), stops[np.searchsorted(stops, inner, "right")])
+    return starts, stops
+
+
+def _runs(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each text, the starts and ends of its words and the keys of its runs of words."""
+    data = [np.frombuffer(t.encode(), np.uint8) for t in texts]
+    longest = max(map(len, data))
+    power, inverse = (np.cumprod(np.append(np.uint64(1), np.full(longest, b, np.uint64))) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
+    out = []
+    for d in data:
+        starts, ends = word_bounds(d)
+        sums = np.append(np.uint64(0), np.cumsum(_BYTES[d] * power[: len(d)], dtype=np.uint64))
+        first = starts[: max(1, len(starts) - WINDOW + 1)]
+        last = ends[WINDOW - 1 :] if len(ends) >= WINDOW else ends[-1:]
+        key = (sums[last] - sums[first]) * inverse[first]
+        key = (key ^ key >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+        out.append((starts, ends, key ^ key >> np.uint64(32)))
+    return out
+
+
+def _distinct(group: pa.Table) -> tuple[list, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's runs by text, the document of each, the distinct keys, the smallest document that has each, and which key each run has."""
+    found = _runs(group["text"].to_pylist())
+    ids = np.repeat(group["doc_id"].to_numpy(), [len(k) for _, _, k in found])
+    keys, which = np.unique(np.concatenate([k for _, _, k in found]), return_inverse=True)
+    first = np.full(len(keys), np.iinfo(np.int64).max)
+    np.minimum.at(first, which, ids)
+    return found, ids, keys, first, which
 
 
 @F.pandas_udf(StringType())
@@ -90,36 +93,56 @@ def _cut(text: pd.Series, spans: pd.Series) -> pd.Series:
 
 
 def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """(doc_id, spans, removed_bytes) for documents with passages that an earlier document holds."""
-    named = docs.where("doc_id IS NOT NULL AND text != ''").select(F.col("doc_id").cast("bigint"), "text")
-    chunks = stored(named.mapInArrow(_chunks, "doc_id bigint, start int, length int, digest bigint"), "chunks")
-    first = chunks.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    repeats = chunks.join(first.select("digest", "first"), "digest").where("doc_id > first")
-    # Consecutive repeats form a run: each one starts where the one before it ended.
-    run = F.aggregate(
-        F.array_sort(F.collect_set(F.struct("start", "length"))),
-        F.array().cast("array<struct<start:int,length:int>>"),
-        lambda runs, c: F.when(
-            (F.size(runs) > 0) & (F.element_at(runs, -1).start + F.element_at(runs, -1).length == c.start),
-            F.concat(
-                F.slice(runs, 1, F.size(runs) - 1),
-                F.array(F.struct(F.element_at(runs, -1).start.alias("start"), (F.element_at(runs, -1).length + c.length).alias("length"))),
-            ),
-        ).otherwise(F.concat(runs, F.array(c))),
-    )
-    runs = repeats.groupBy("doc_id").agg(run.alias("runs"))
-    long_runs = runs.select("doc_id", F.filter("runs", lambda r: r.length >= min_bytes).alias("runs")).where("size(runs) > 0")
-    return long_runs.select(
-        "doc_id",
-        F.flatten(F.transform("runs", lambda r: F.array(r.start, r.length))).alias("spans"),
-        F.aggregate("runs", F.lit(0).cast("bigint"), lambda total, r: total + r.length).alias("removed_bytes"),
-    )
+    """(doc_id, text_id, spans, removed_bytes) for texts with passages that an earlier document holds; ``text_id`` is the text's xxhash64."""
+    blocks = in_blocks(docs).where("text != ''").withColumn("text_id", F.xxhash64("text"))
+    parts = parts_of(blocks)
+
+    def send(group: pa.Table) -> pa.Table:
+        _, _, keys, first, _ = _distinct(group)
+        return split_keys(group["block"][0].as_py(), parts, keys, first)
+
+    def earlier(which: np.ndarray, values: list[np.ndarray]) -> tuple[np.ndarray, list[int]]:
+        ids = values[0].view(np.int64)
+        first = np.full(which.max() + 1, np.iinfo(np.int64).max)
+        np.minimum.at(first, which, ids)
+        return (ids > first[which]).astype(np.int64), [0]
+
+    def cover(group: pa.Table, answers: pa.Table) -> pa.Table:
+        rows = {}
+        if group.num_rows:
+            found, ids, _, first, which = _distinct(group)
+            repeat = (ids > first[which]) | (joined_answers(answers)[which] > 0)
+            at = 0
+            for doc_id, text_id, (starts, ends, keys) in zip(group["doc_id"].to_pylist(), group["text_id"].to_pylist(), found):
+                hit = np.flatnonzero(repeat[at : at + len(keys)])
+                at += len(keys)
+                if not len(hit):
+                    continue
+                # Runs that overlap or follow each other are one piece.
+                new = np.flatnonzero(np.diff(hit) > WINDOW) + 1
+                begin = starts[hit[np.append(0, new)]]
+                last = np.minimum(hit[np.append(new - 1, len(hit) - 1)] + WINDOW - 1, len(ends) - 1)
+                size = ends[last] - begin
+                if (size >= min_bytes).any():
+                    flat = np.stack((begin, size), 1)[size >= min_bytes]
+                    rows[doc_id, text_id] = flat.ravel().tolist(), int(flat[:, 1].sum())
+        return pa.table(
+            {
+                "doc_id": pa.array([d for d, _ in rows], pa.int64()),
+                "text_id": pa.array([t for _, t in rows], pa.int64()),
+                "spans": pa.array([s for s, _ in rows.values()], pa.list_(pa.int32())),
+                "removed_bytes": pa.array([n for _, n in rows.values()], pa.int64()),
+            }
+        )
+
+    answers = answer(blocks.groupBy("block").applyInArrow(send, SENT), earlier).where("block >= 0")
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(cover, "doc_id bigint, text_id bigint, spans array<int>, removed_bytes bigint")
 
 
 def drop_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``; ``removed_bytes`` is added last."""
-    spans = repeated_spans(docs, min_bytes).withColumnsRenamed({"doc_id": "_id", "spans": "_spans", "removed_bytes": "_removed"})
-    joined = docs.join(spans, docs["doc_id"].cast("bigint") == spans["_id"], "left")
+    spans = repeated_spans(docs, min_bytes).withColumnsRenamed({"doc_id": "_id", "text_id": "_text", "spans": "_spans", "removed_bytes": "_removed"})
+    joined = docs.join(spans, (docs["doc_id"].cast("bigint") == spans["_id"]) & (F.xxhash64(docs["text"]) == spans["_text"]), "left")
     kept = [_cut("text", "_spans").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "removed_bytes"]
     return joined.select(*kept, F.coalesce("_removed", F.lit(0)).alias("removed_bytes"))
 

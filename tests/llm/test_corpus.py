@@ -105,6 +105,18 @@ def test_shared_passages_are_removed_once(docs, rows, nothing):
     assert chunk_dedup.drop_repeats(nothing).count() == 0
 
 
+def test_passages_of_fifty_words_go_as_a_whole(spark):
+    """Made-up texts that each share 51 words with one other, and nothing else."""
+    rng = random.Random(11)
+    texts, alone = [], {}
+    for i in range(0, 600, 2):
+        passage, before, after = sentence(rng, 51), sentence(rng, 30), sentence(rng, 30)
+        texts += [(i, f"{sentence(rng, 20)} {passage} {sentence(rng, 20)}"), (i + 1, f"{before} {passage} {after}")]
+        alone |= {i: texts[-2][1], i + 1: f"{before}  {after}"}
+    found = chunk_dedup.drop_repeats(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == alone
+
+
 @pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
 def test_similar_documents_match_all_pairs(docs, rows, nothing, size, percent):
     sets = {}
