@@ -117,6 +117,19 @@ def test_passages_of_fifty_words_go_as_a_whole(spark):
     assert {r.doc_id: r.text for r in found} == alone
 
 
+def test_passages_without_white_space_are_found(spark):
+    """Made-up strings of Chinese characters and of letters, with a shared part in the middle."""
+    rng = random.Random(12)
+    texts, alone = [], {}
+    for i, letters in enumerate(("".join(map(chr, range(0x4E00, 0x5E00))), "abcdefghijklmnopqrstuvwxyz();=")):
+        some = lambda n: "".join(rng.choices(letters, k=n))
+        passage, before, after = some(200), some(90), some(90)
+        texts += [(2 * i, some(70) + passage + some(70)), (2 * i + 1, before + passage + after)]
+        alone |= {2 * i: texts[-2][1], 2 * i + 1: before + after}
+    found = chunk_dedup.drop_repeats(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == alone
+
+
 @pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
 def test_similar_documents_match_all_pairs(docs, rows, nothing, size, percent):
     sets = {}
