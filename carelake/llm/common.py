@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import sys
 import uuid
+from collections.abc import Callable
 
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,3 +46,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 def runs_in_tasks(module: str) -> None:
     """Sends the module's functions to Python workers by value, so that workers need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
+def kept_by_worker(shared: Broadcast, make: Callable[..., object]) -> object:
+    """``make(**shared.value)``, built at a Python worker's first use and kept for its next tasks."""
+    files = shared.value
+    if "made" not in files:
+        files["made"] = make(**files)
+    return files["made"]
+
+
+runs_in_tasks(__name__)
