@@ -71,6 +71,8 @@ def split_keys(block: int, parts: int, keys: np.ndarray, *values: np.ndarray) ->
 
 SENT = "block bigint, part int, keys binary, values array<binary>"
 ANSWERED = "block bigint, part int, answer binary"
+#: What a block without texts sends.
+NOTHING_SENT = pa.table({"block": pa.array([], pa.int64()), "part": pa.array([], pa.int32()), "keys": pa.array([], pa.binary()), "values": pa.array([], pa.list_(pa.binary()))})
 
 
 def answer(sent: DataFrame, decide: Callable[[np.ndarray, list[np.ndarray]], tuple[np.ndarray, list[int]]]) -> DataFrame:
@@ -95,6 +97,21 @@ def answer(sent: DataFrame, decide: Callable[[np.ndarray, list[np.ndarray]], tup
     return sent.groupBy("part").applyInArrow(part, ANSWERED)
 
 
+def seen_elsewhere(which: np.ndarray, values: list[np.ndarray]) -> tuple[np.ndarray, list[int]]:
+    """Whether several blocks sent a key, or one that has it in several documents."""
+    blocks = np.bincount(which)
+    shared = np.bincount(which, values[0].astype(float))
+    return ((blocks > 1) | (shared > 0))[which], []
+
+
+def earlier_elsewhere(which: np.ndarray, values: list[np.ndarray]) -> tuple[np.ndarray, list[int]]:
+    """Whether another block has a key in a document with a smaller id than the one sent."""
+    doc = values[0].astype(np.int64)
+    least = np.full(which.max() + 1, np.iinfo(np.int64).max)
+    np.minimum.at(least, which, doc)
+    return least[which] < doc, []
+
+
 def joined_answers(answers: pa.Table) -> np.ndarray:
     """A block's answers in the order of its sorted keys."""
     rows = sorted(zip(answers["part"].to_pylist(), answers["answer"].to_pylist()))

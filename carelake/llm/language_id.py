@@ -90,7 +90,7 @@ def train(x: np.ndarray, languages: np.ndarray) -> dict:
 
 def predict(model: dict, text: str | None) -> tuple[str, float]:
     """The language of a text and a score from 0 to 1."""
-    if not model["groups"] or text is None or not re.search(r"[^\W\d_]", text):
+    if not model["groups"] or text is None or not any(map(str.isalpha, text)):
         return UNDETERMINED, 0.0
     x = np.append(features(text), np.float32(1))
     sure = lambda margin: 1 / (1 + np.exp(-3 * float(margin)))
@@ -119,7 +119,7 @@ def fit(docs: DataFrame, per_language: int = 1000) -> dict:
 
     def featured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch = batch[[bool(re.search(r"[^\W\d_]", t)) for t in batch["text"]]]
+            batch = batch[[any(map(str.isalpha, t)) for t in batch["text"]]]
             yield pd.DataFrame({"lang": batch["lang"], "x": [features(t).tobytes() for t in batch["text"]]})
 
     rows = sample.mapInPandas(featured, "lang string, x binary").toPandas()

@@ -32,13 +32,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.blocks import ANSWERED, SENT, answer, in_blocks, pack, parts_of, split_keys, unpack
+from carelake.llm.blocks import ANSWERED, NOTHING_SENT, SENT, answer, earlier_elsewhere, in_blocks, pack, parts_of, seen_elsewhere, split_keys, unpack
 from carelake.llm.common import runs_in_tasks, stored, table
 
 runs_in_tasks(__name__)
 
 LENGTH = 50
 SAMPLE = 28
+SLICE = 1 << 19
 _BYTE = np.random.default_rng(50).integers(0, 2**64, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 #: Parts under which a block is told more than the answers to its keys.
@@ -96,13 +97,17 @@ class Block:
 
     def windows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Start, document, cover sample and hash of every string that lies within one document."""
-        if len(self.data) < LENGTH:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-        samples, strings = string_hashes(self.data, (SAMPLE, LENGTH))
-        low = sliding_minimum(samples, LENGTH - SAMPLE + 1)
-        doc = np.repeat(np.arange(len(self.ids)), self.ends - self.starts)
-        at = np.flatnonzero(doc[: len(strings)] == doc[LENGTH - 1 :])
-        return at, doc[at], low[at], strings[at]
+        doc = np.repeat(np.arange(len(self.ids), dtype=np.int32), self.ends - self.starts)
+        found = [(np.zeros(0, np.int32), np.zeros(0, np.uint64), np.zeros(0, np.uint64))]
+        # In slices, as hashing takes many times the memory of what it hashes.
+        for begin in range(0, len(self.data) - LENGTH + 1, SLICE):
+            samples, strings = string_hashes(self.data[begin : begin + SLICE + LENGTH - 1], (SAMPLE, LENGTH))
+            low = sliding_minimum(samples, LENGTH - SAMPLE + 1)
+            end = begin + len(strings)
+            at = np.flatnonzero(doc[begin:end] == doc[begin + LENGTH - 1 : end + LENGTH - 1])
+            found.append(((at + begin).astype(np.int32), low[at], strings[at]))
+        at, low, strings = map(np.concatenate, zip(*found))
+        return at, doc[at], low, strings
 
     def samples(self) -> tuple[np.ndarray, np.ndarray]:
         """The distinct cover samples in order, and for each whether several documents of the block hold it."""
@@ -135,19 +140,6 @@ class Block:
         return np.cumsum(edges[:-1]) > 0
 
 
-def _seen_elsewhere(which: np.ndarray, values: list[np.ndarray]) -> tuple[np.ndarray, list[int]]:
-    blocks = np.bincount(which)
-    shared = np.bincount(which, values[0].astype(float))
-    return ((blocks > 1) | (shared > 0))[which], []
-
-
-def _earlier_elsewhere(which: np.ndarray, values: list[np.ndarray]) -> tuple[np.ndarray, list[int]]:
-    doc = values[0].astype(np.int64)
-    least = np.full(which.max() + 1, np.iinfo(np.int64).max)
-    np.minimum.at(least, which, doc)
-    return least[which] < doc, []
-
-
 def removed_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, starts, ends, kept): the removed byte spans of every document, and what remains of it."""
     blocks = in_blocks(docs)
@@ -161,10 +153,10 @@ def removed_spans(docs: DataFrame) -> DataFrame:
         return pa.table({"block": group["block"], "part": pa.array([COPIES], pa.int32()), "answer": pa.array([pack(ids)], pa.binary())})
 
     def send_samples(group: pa.Table, told: pa.Table) -> pa.Table:
-        return split_keys(group["block"][0].as_py(), parts, *Block(group, told).samples()) if len(group) else _nothing(SENT)
+        return split_keys(group["block"][0].as_py(), parts, *Block(group, told).samples()) if len(group) else NOTHING_SENT
 
     def send_strings(group: pa.Table, told: pa.Table) -> pa.Table:
-        return split_keys(group["block"][0].as_py(), parts, *Block(group, told).strings()[3:]) if len(group) else _nothing(SENT)
+        return split_keys(group["block"][0].as_py(), parts, *Block(group, told).strings()[3:]) if len(group) else NOTHING_SENT
 
     def cut(group: pa.Table, told: pa.Table) -> pa.Table:
         block = Block(group, told)
@@ -185,20 +177,15 @@ def removed_spans(docs: DataFrame) -> DataFrame:
     # One plan, in which the texts are dealt into blocks once and read by all three steps.
     texts = blocks.groupBy("block")
     known = stored(copies.groupBy("block").applyInArrow(listed, ANSWERED), "copies")
-    samples = answer(texts.cogroup(known.groupBy("block")).applyInArrow(send_samples, SENT), _seen_elsewhere).where("block >= 0")
+    samples = answer(texts.cogroup(known.groupBy("block")).applyInArrow(send_samples, SENT), seen_elsewhere).where("block >= 0")
     known = known.unionByName(samples)
-    strings = answer(texts.cogroup(known.groupBy("block")).applyInArrow(send_strings, SENT), _earlier_elsewhere).where("block >= 0")
+    strings = answer(texts.cogroup(known.groupBy("block")).applyInArrow(send_strings, SENT), earlier_elsewhere).where("block >= 0")
     known = known.unionByName(strings.withColumn("part", (F.col("part") + STRINGS).cast("int")))
     return texts.cogroup(known.groupBy("block")).applyInArrow(
         cut, "doc_id bigint, n_bytes bigint, starts array<int>, ends array<int>, kept binary"
     )
 
 
-def _nothing(schema: str) -> pa.Table:
-    types = {"bigint": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "array<binary>": pa.list_(pa.binary())}
-    return pa.table({name: pa.array([], types[kind]) for name, kind in (c.split() for c in schema.split(", "))})
-
-
 def run_suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document earlier ones hold, and a digest of what remains."""
     return removed_spans(table(spark, folder, "documents")).select(

@@ -44,9 +44,9 @@ RULES = (
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
-    rest = F.when(F.instr(url, "://") > 0, F.substring_index(F.regexp_replace(url, "(?s)^.*?://", "\u0001"), "\u0001", -1))
-    host = lower_ascii(F.regexp_extract(rest, "(?s)^([^/?#]*)", 1))
-    path = F.regexp_extract(rest, "(?s)^[^/?#]*([^?#]*)", 1)
+    # The first "://" is the one that no other stands before.
+    pattern = "(?s)^(?:(?!://).)*://([^/?#]*)([^?#]*)"
+    host, path = lower_ascii(F.regexp_extract(url, pattern, 1)), F.regexp_extract(url, pattern, 2)
     return F.coalesce(host, F.lit("")), F.coalesce(path, F.lit(""))
 
 
