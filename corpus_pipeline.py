@@ -25,7 +25,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the passages that earlier ones hold."""
-    return chunk_dedup.drop_repeats(docs).select(*docs.columns)
+    return chunk_dedup.drop_repeats(docs, counted=None)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
