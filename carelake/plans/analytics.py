@@ -441,12 +441,15 @@ def orphan_claims_report(fact: DataFrame, dim_patient: DataFrame, dim_subscriber
     )
 
 
-def approx_distinct_patients_by_hospital_month(fact: DataFrame, rsd: float = 0.03) -> DataFrame:
-    """HyperLogLog++ estimate of distinct patients per hospital and month (mergeable sketches)."""
+def approx_distinct_patients_by_hospital_month(fact: DataFrame, log_size: int = 11) -> DataFrame:
+    """Estimate of distinct patients per hospital and month from mergeable sketches of 2^``log_size`` entries.
+
+    Small groups are counted exactly; the error of large ones is about 2 %.
+    """
     rows = fact.where(F.col("hospital_id").isNotNull() & F.col("claim_date").isNotNull())
     return rows.groupBy(
         "hospital_id", F.year("claim_date").alias("year"), F.month("claim_date").alias("month")
-    ).agg(F.approx_count_distinct("patient_id", rsd).alias("approx_patients"))
+    ).agg(F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", log_size)).alias("approx_patients"))
 
 
 def approx_claim_amount_quantiles(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
