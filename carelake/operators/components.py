@@ -58,11 +58,11 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _canonical(to_min.unionByName(self_to_min))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node on an edge; component is the smallest node id in it."""
     e = _canonical(edges).checkpoint()
     previous = None
-    for _ in range(max_rounds):
+    while True:
         e = _small_star(_large_star(e)).checkpoint()
         # Converged once every edge points at its component's smallest node and nothing changes.
         signature = e.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)")).alias("h")).first()
@@ -70,13 +70,28 @@ def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
         if current == previous:
             break
         previous = current
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     members = e.select(F.col("u").alias("node"), F.col("v").alias("component"))
     roots = e.select(F.col("v").alias("node"), F.col("v").alias("component"))
     return members.unionByName(roots).distinct()
 
 
+def core(edges: DataFrame, least: int = 2) -> DataFrame:
+    """The (src, dst) links left when nodes with fewer than ``least`` links go, with their links, until none is left that has fewer.
+
+    Source and target nodes are told apart, so equal names on both sides are two nodes. Every round
+    counts links before it joins and is stored; a chain that hangs on by one end loses a node a round.
+    """
+    e = edges.select("src", "dst").distinct().checkpoint()
+    before, now = None, e.count()
+    while now and now != before:
+        for side in ("src", "dst"):
+            full = e.groupBy(side).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= least).select(side)
+            e = e.join(full, side, "left_semi")
+        e = e.select("src", "dst").checkpoint()
+        before, now = now, e.count()
+    return e
+
+
 def clusters(edges: DataFrame) -> DataFrame:
     """(node, cluster_id, cluster_size) for nodes in components of two or more."""
     comp = connected_components(edges)

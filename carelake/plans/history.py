@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ..functions.parsing import to_date_lenient, to_decimal
 from ..sources.raw import RawTables
 from ..streaming.claims_stream import CLAIM_VERSIONS_SQL, typed_versions
+from .gold import over_gold
+from .layers import Layers
 
 
 def subgroup_premium_history(plan_premium: DataFrame) -> DataFrame:
@@ -55,6 +57,66 @@ def claim_version_history(claims: DataFrame) -> DataFrame:
     )
 
 
+def premium_on_day(rows: DataFrame, periods: DataFrame, day: str) -> DataFrame:
+    """``rows`` with ``premium``: the period (valid_from, monthly_premium) of their subgroup that holds the day, or null.
+
+    A subgroup's periods follow each other without gaps, so the one that holds a day is the last to
+    begin by then. They are gathered in one short list per subgroup and looked up there: rows meet them
+    by an equality, not by ranges of days, and a frequent subgroup can be split.
+    """
+    lists = periods.groupBy("subgrp_id").agg(F.array_sort(F.collect_list(F.struct("valid_from", "monthly_premium"))).alias("_periods"))
+    begun = F.filter("_periods", lambda p: p["valid_from"] <= F.col(day))
+    return rows.join(lists, "subgrp_id", "left").withColumn("premium", F.get(F.reverse(begun), F.lit(0))).drop("_periods")
+
+
+def premium_at_claim_date(fact: DataFrame, periods: DataFrame) -> DataFrame:
+    """Every fact row with the monthly premium that its subgroup charged on the day of the claim."""
+    return premium_on_day(fact, periods, "claim_date").select(
+        "claim_id", "subgrp_id", "claim_date", "claim_amount", F.col("premium")["monthly_premium"].alias("monthly_premium"), F.col("premium")["valid_from"].alias("premium_from")
+    )
+
+
+def patient_history_at_arrival(versions: DataFrame) -> DataFrame:
+    """What was known of each claim's patient just before the claim first arrived, from the versions of all claims.
+
+    A version adds its claim to its patient's history when it arrives and takes it out when the next one does. The
+    history at a moment is the sum of all changes before it: those of earlier days, added up by day, and those of
+    the same day. So no task gathers a patient's claims, however many there are.
+    """
+    moment, amount = F.unix_micros("valid_from"), F.coalesce("claim_amount", F.lit(0))
+    rejected = (F.coalesce("claim_or_rejected", F.lit("")) == "Y").cast("int")
+    change = lambda at, sign: F.struct(at.alias("t"), F.lit(sign).alias("claims"), (sign * rejected).alias("rejected"), (sign * amount).alias("amount"), F.lit(sign > 0).alias("heard"))
+    changes = versions.where("patient_id != 'NA'").select(
+        "patient_id", F.inline(F.filter(F.array(change(moment, 1), change(F.unix_micros("valid_to"), -1)), lambda c: c["t"].isNotNull()))
+    )
+    day, sums = F.floor(F.col("t") / 86_400_000_000), ("claims", "rejected", "amount")
+    moments = changes.groupBy("patient_id", day.alias("day"), "t").agg(*[F.sum(c).alias(c) for c in sums], F.max(F.when(F.col("heard"), F.col("t"))).alias("heard"))
+    days = moments.groupBy("patient_id", "day").agg(*[F.sum(c).alias(c) for c in sums], F.max("heard").alias("heard"))
+
+    def before(rows: DataFrame, order, prefix: str) -> DataFrame:
+        earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+        total = [F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(prefix + c) for c in sums]
+        return rows.select("patient_id", "day", *(["t"] if "t" in rows.columns else []), *total, F.max("heard").over(earlier).alias(prefix + "heard"))
+
+    in_day = before(moments, Window.partitionBy("patient_id", "day").orderBy("t"), "now_")
+    known = in_day.join(before(days, Window.partitionBy("patient_id").orderBy("day"), "old_"), ["patient_id", "day"])
+    first = versions.where("version = 1").select("claim_id", "patient_id", F.col("valid_from").alias("arrived_at"), moment.alias("t"))
+    total = lambda c, kind: F.coalesce(F.col("now_" + c) + F.col("old_" + c), F.lit(0)).cast(kind)
+    return first.join(known, ["patient_id", "t"], "left").select(
+        "claim_id", "patient_id", "arrived_at",
+        total("claims", "bigint").alias("prior_claims"), total("rejected", "bigint").alias("prior_rejected"), total("amount", "decimal(38,2)").alias("prior_amount"),
+        F.timestamp_micros(F.coalesce("now_heard", "old_heard")).alias("last_heard_at"),
+    )
+
+
+def run_patient_history_at_arrival(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return patient_history_at_arrival(run_claim_version_history(spark, raw_dir))
+
+
+def run_premium_at_claim_date(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return premium_at_claim_date(Layers(spark, raw_dir).fact, run_subgroup_premium_history(spark, raw_dir))
+
+
 def run_subgroup_premium_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     return subgroup_premium_history(spark.read.parquet(f"{raw_dir.rstrip('/')}/plan_premium.parquet"))
 
@@ -92,3 +154,21 @@ CLAIM_VERSION_HISTORY_SQL = (
     f"claim_or_rejected, claim_date FROM (SELECT DISTINCT * FROM ({CLAIM_VERSIONS_SQL})) "
     "WINDOW w AS (PARTITION BY claim_id ORDER BY received_at)"
 )
+PREMIUM_AT_CLAIM_DATE_SQL = over_gold(
+    """
+SELECT claim_id, f.subgrp_id, claim_date, claim_amount, monthly_premium, valid_from AS premium_from
+FROM fact_claims f LEFT JOIN periods p ON f.subgrp_id = p.subgrp_id AND claim_date BETWEEN valid_from AND coalesce(valid_to, DATE '9999-12-31')
+""",
+    f"periods AS ({SUBGROUP_PREMIUM_HISTORY_SQL})",
+)
+PATIENT_HISTORY_AT_ARRIVAL_SQL = f"""
+WITH versions AS ({CLAIM_VERSION_HISTORY_SQL}),
+first AS (SELECT claim_id, patient_id, valid_from AS t FROM versions WHERE version = 1)
+SELECT f.claim_id, f.patient_id, f.t AS arrived_at,
+  count(v.claim_id) FILTER (WHERE v.valid_to IS NULL OR v.valid_to >= f.t) AS prior_claims,
+  count(v.claim_id) FILTER (WHERE v.claim_or_rejected = 'Y' AND (v.valid_to IS NULL OR v.valid_to >= f.t)) AS prior_rejected,
+  CAST(coalesce(sum(v.claim_amount) FILTER (WHERE v.valid_to IS NULL OR v.valid_to >= f.t), 0) AS DECIMAL(38,2)) AS prior_amount,
+  max(v.valid_from) AS last_heard_at
+FROM first f LEFT JOIN versions v ON v.patient_id = f.patient_id AND v.valid_from < f.t AND f.patient_id <> 'NA'
+GROUP BY ALL
+"""

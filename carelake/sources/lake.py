@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -65,3 +66,8 @@ class Lake:
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
+
+
+def lasting_lake(spark: SparkSession, raw_dir: str, label: str) -> Lake:
+    """The lake that every run on the extracts of ``raw_dir`` finds again."""
+    return Lake(spark, f"{shared_dir(spark)}/carelake/{label}-{zlib.crc32(raw_dir.rstrip('/').encode()):08x}")

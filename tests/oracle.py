@@ -45,6 +45,12 @@ def normalized(rows) -> list[tuple]:
     return sorted(out, key=repr)
 
 
+def _same_row(a: tuple, b: tuple) -> bool:
+    """Equal, but for the last digits that sums of floats leave open."""
+    same = lambda x, y: x == y or (isinstance(x, float) and isinstance(y, float) and math.isclose(x, y, rel_tol=1e-12, abs_tol=1.1e-9))
+    return len(a) == len(b) and all(map(same, a, b))
+
+
 def assert_matches(df, sql: str, raw_dir: str, as_of: str | None = None, columns: list[str] | None = None):
     """The Spark DataFrame and the SQL give the same columns and the same multiset of rows."""
     names, expected = duckdb_rows(sql, raw_dir, as_of)
@@ -53,7 +59,7 @@ def assert_matches(df, sql: str, raw_dir: str, as_of: str | None = None, columns
     got = normalized(df.collect())
     want = normalized(expected)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    if got != want:
+    if got != want and not all(map(_same_row, got, want)):
         diff_got = [r for r in got if r not in want][:5]
         diff_want = [r for r in want if r not in got][:5]
         raise AssertionError(f"rows differ: spark-only {diff_got}; sql-only {diff_want}")
