@@ -26,6 +26,7 @@ import json
 import os
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +42,8 @@ from carelake.llm.token_counts import byte_of_sign, cut_long
 
 runs_in_tasks(__name__)
 
-#: Bytes of text in a block, and characters of a long text that are encoded at a time.
-BLOCK_BYTES, PART = 8 << 20, 1 << 20
+#: Characters of text in a block, those that are aligned together, and those of a long text that are encoded at a time.
+BLOCK_SIZE, GROUP, PART = 8 << 20, 1 << 19, 1 << 19
 #: How byte-level BPE splits text before it merges: contractions, words, numbers, signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bits of an id in the key of a pair.
@@ -179,24 +180,31 @@ def aligned_blocks(docs: DataFrame, first: str, second: str) -> DataFrame:
     document = pa.struct([("doc_id", number), ("n_a", number), ("n_b", number), ("n_groups", number), ("n_links", number), ("groups_sha256", pa.string())])
     pair = pa.struct([("pair", number), ("n", number)])
 
-    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
-        ids, texts, size = [], [], 0
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list, int]]:
+        """Ids and texts to align together, and the number of the block that they belong to."""
+        ids, texts, size, total = [], [], 0, 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids.append(doc_id)
                 texts.append(text.as_py())
                 size += len(texts[-1] or "")
-                if size >= BLOCK_BYTES:
-                    yield ids, texts
-                    ids, texts, size = [], [], 0
+                if size >= GROUP:
+                    yield ids, texts, total // BLOCK_SIZE
+                    ids, texts, size, total = [], [], 0, total + size
         if ids:
-            yield ids, texts
+            yield ids, texts, total // BLOCK_SIZE
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = kept_by_worker(shared, Aligner)
-        for i, (ids, texts) in enumerate(gathered(batches)):
-            numbers, links = aligner.align(texts)
-            pairs, which, n = np.unique(links, return_inverse=True, return_counts=True)
+        for i, groups in groupby(gathered(batches), key=lambda group: group[2]):
+            ids, numbers, links = [], {}, []
+            for group_ids, texts, _ in groups:
+                ids += group_ids
+                found, linked = aligner.align(texts)
+                links.append(linked)
+                for name, values in found.items():
+                    numbers.setdefault(name, []).extend(values)
+            pairs, which, n = np.unique(np.concatenate(links), return_inverse=True, return_counts=True)
             rows = pa.StructArray.from_arrays([pa.array(ids, number), *(pa.array(v) for v in numbers.values())], fields=list(document))
             counted = pa.StructArray.from_arrays([pa.array(pairs), pa.array(n)], fields=list(pair))
             yield pa.RecordBatch.from_arrays(

@@ -104,7 +104,8 @@ def test_alignment_equals_a_walk_along_both_encodings(spark, texts, monkeypatch)
         )
         for i, (n_a, n_b, groups, links) in enumerate(found)
     )
-    monkeypatch.setattr(token_alignment, "BLOCK_BYTES", 2000)
+    monkeypatch.setattr(token_alignment, "BLOCK_SIZE", 4000)
+    monkeypatch.setattr(token_alignment, "GROUP", 1500)
     docs = frame(spark, texts, "n_a").repartition(3)
     assert Counter(map(tuple, token_alignment.align_tokens(docs, FIRST, SECOND).collect())) == expected
     assert token_alignment.align_tokens(docs.limit(0), FIRST, SECOND).collect() == []
