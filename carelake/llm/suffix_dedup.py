@@ -27,6 +27,8 @@ are the same document and never remove from each other.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -95,25 +97,27 @@ class Block:
         found = [unpack(a) for part, a in self.told if low <= part < high]
         return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
-    def windows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Start, document, cover sample and hash of every string that lies within one document."""
+    def windows(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Start, document, cover sample and hash of every string that lies within one document.
+
+        They come in slices: all at once they take many times the memory of the block.
+        """
         doc = np.repeat(np.arange(len(self.ids), dtype=np.int32), self.ends - self.starts)
-        found = [(np.zeros(0, np.int32), np.zeros(0, np.uint64), np.zeros(0, np.uint64))]
-        # In slices, as hashing takes many times the memory of what it hashes.
         for begin in range(0, len(self.data) - LENGTH + 1, SLICE):
             samples, strings = string_hashes(self.data[begin : begin + SLICE + LENGTH - 1], (SAMPLE, LENGTH))
             low = sliding_minimum(samples, LENGTH - SAMPLE + 1)
             end = begin + len(strings)
             at = np.flatnonzero(doc[begin:end] == doc[begin + LENGTH - 1 : end + LENGTH - 1])
-            found.append(((at + begin).astype(np.int32), low[at], strings[at]))
-        at, low, strings = map(np.concatenate, zip(*found))
-        return at, doc[at], low, strings
+            yield (at + begin).astype(np.int32), doc[at + begin], low[at], strings[at]
 
     def samples(self) -> tuple[np.ndarray, np.ndarray]:
         """The distinct cover samples in order, and for each whether several documents of the block hold it."""
-        _, doc, low, _ = self.windows()
-        new = np.flatnonzero(np.concatenate(([True], (low[1:] != low[:-1]) | (doc[1:] != doc[:-1])))) if len(low) else []
-        low, doc = low[new], self.ids[doc[new]]
+        found = [(np.zeros(0, np.uint64), np.zeros(0, self.ids.dtype))]
+        for _, doc, low, _ in self.windows():
+            # Neighbouring strings mostly have the same sample.
+            new = np.flatnonzero((np.diff(low, prepend=~low[:1]) != 0) | (np.diff(doc, prepend=-1) != 0))
+            found.append((low[new], self.ids[doc[new]]))
+        low, doc = map(np.concatenate, zip(*found))
         order = np.argsort(low, kind="stable")
         low, doc = low[order], doc[order]
         first = np.flatnonzero(np.concatenate(([True], low[1:] != low[:-1]))) if len(low) else np.zeros(0, np.int64)
@@ -123,11 +127,20 @@ class Block:
     def strings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Strings whose sample several documents hold: start, document, place among the distinct ones; those, and their first document."""
         keys, _ = self.samples()
-        at, doc, low, string = self.windows()
-        open_ = self._answers(SAMPLES, STRINGS).astype(bool)[np.searchsorted(keys, low)] if len(at) else np.zeros(0, bool)
-        at, doc, string = at[open_], doc[open_], string[open_]
-        distinct, first, which = np.unique(string, return_index=True, return_inverse=True)
-        return at, doc, which, distinct, self.ids[doc[first]]  # documents stand in order, so the first is the smallest
+        open_ = self._answers(SAMPLES, STRINGS).astype(bool)
+        found = [(np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.uint64))]
+        for at, doc, low, string in self.windows():
+            kept = open_[np.searchsorted(keys, low)]
+            found.append((at[kept], doc[kept], string[kept]))
+        at, doc, string = map(np.concatenate, zip(*found))
+        del found
+        # Documents stand in order, so the first of equal strings is in the smallest.
+        order = np.argsort(string, kind="stable").astype(np.int32)
+        string = string[order]
+        new = np.concatenate((np.ones(min(1, len(string)), bool), string[1:] != string[:-1]))
+        which = np.empty(len(order), np.int32)
+        which[order] = np.cumsum(new, dtype=np.int32) - 1
+        return at, doc, which, string[new], self.ids[doc[order[new]]]
 
     def removed(self) -> np.ndarray:
         """Whether each byte of ``data`` is removed."""
