@@ -54,7 +54,8 @@ def fit_domains(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], d
     share = min(1.0, MAX_LABELLED / max(1, named.count()))
     sample = named.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     # About MAX_LABELLED short rows, whatever the corpus.
-    joined = docs.join(F.broadcast(sample), F.col("doc_id") == F.col("_id")).select("domain", _terms(F.col("text")).alias("terms"))
+    texts = docs.select(F.col("doc_id").alias("_doc"), "text")  # other columns may be named like those of the labels
+    joined = texts.join(F.broadcast(sample), F.col("_doc") == F.col("_id")).select("domain", _terms(F.col("text")).alias("terms"))
     seen = stored(joined, "labelled-terms")
     totals = {r["domain"]: r["count"] for r in seen.groupBy("domain").count().collect()}
     if not totals:

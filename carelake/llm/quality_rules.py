@@ -147,7 +147,7 @@ def fit_rules(statistics: DataFrame, rounds: int = 100) -> RuleModel:
             cast = [(p[r], n, g) for (p, n), g in zip(patterns, good) if p[r]]
             on_good.append(rate(sum(g for v, _, g in cast if v == 1), sum(g for _, _, g in cast)))
             on_bad.append(rate(sum(n - g for v, n, g in cast if v == 2), sum(n - g for _, n, g in cast)))
-        model = RuleModel(rate(sum(good), total), tuple(on_good), tuple(on_bad))
+        model = RuleModel(min(0.999, max(0.001, (sum(good) + 1) / (total + 2))), tuple(on_good), tuple(on_bad))
     return model
 
 
