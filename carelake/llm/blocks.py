@@ -44,11 +44,11 @@ def unpack(data: bytes, ascending: bool = False) -> np.ndarray:
     return np.cumsum(v, dtype=np.uint64) if ascending else v
 
 
-def in_blocks(docs: DataFrame) -> DataFrame:
+def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """(block, doc_id, text): the documents that have an id, with null texts as empty ones, one row per id."""
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // BLOCK_BYTES + 1
+    blocks = size // block_bytes + 1
     return texts.select(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"), "doc_id", "text")
 
 

@@ -42,6 +42,8 @@ runs_in_tasks(__name__)
 LENGTH = 50
 SAMPLE = 28
 SLICE = 1 << 19
+#: Text that a task holds at a time. Its strings take some fifty times the memory.
+BLOCK_BYTES = 4 << 20
 _BYTE = np.random.default_rng(50).integers(0, 2**64, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 #: Parts under which a block is told more than the answers to its keys.
@@ -155,7 +157,7 @@ class Block:
 
 def removed_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, starts, ends, kept): the removed byte spans of every document, and what remains of it."""
-    blocks = in_blocks(docs)
+    blocks = in_blocks(docs, BLOCK_BYTES)
     parts = parts_of(blocks)
     long_texts = blocks.where(F.octet_length("text") >= LENGTH).select("block", "doc_id", F.sha2("text", 256).alias("digest"))
     originals = long_texts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
