@@ -32,9 +32,13 @@ from carelake.llm.common import lower_ascii, stored, table, words
 
 MAX_LABELLED = 20_000
 TELLING_WORDS = 300
-ROUNDS = 25
-#: Rates this close to 1 mean one copy, so that a document of a well-filled domain is never lost to rounding.
-TOLERANCE = 0.1
+#: A rate that falls short of 1 by no more than this counts as 1, so that a document of a well-filled
+#: domain is not lost by chance. The fit sees these rates as 1 too and makes up for them elsewhere.
+SPARED = 0.1
+#: The fit ends when the domains are this close to their targets, as a share of all tokens ...
+CLOSE = 1e-3
+#: ... or when a step takes away less than this share of what is still off: the targets can't be met better.
+PROGRESS = 0.01
 
 
 def _terms(text: Column) -> Column:
@@ -104,10 +108,11 @@ def with_domains(docs: DataFrame, model: tuple[dict[str, float], dict[str, dict[
 
 
 def _rate(steps: list[list[float]]) -> Column:
-    """The rate after the given gradient steps, each cut off at zero, from a document's ``domains``."""
+    """The expected copies after the given gradient steps, each cut off at zero, from a document's ``domains``."""
     taken = F.from_json(F.lit(json.dumps(steps)), "array<array<double>>")
     move = lambda step: F.aggregate(F.zip_with(step, F.col("domains"), lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
-    return F.aggregate(taken, F.lit(1.0), lambda rate, step: F.greatest(F.lit(0.0), rate - move(step)))
+    spare = lambda rate: F.when(rate.between(1 - SPARED, 1), 1.0).otherwise(rate)
+    return F.aggregate(taken, F.lit(1.0), lambda rate, step: F.greatest(F.lit(0.0), rate - move(step)), spare)
 
 
 def fit_rates(members: DataFrame, names: list[str], targets: dict[str, float]) -> list[list[float]]:
@@ -124,20 +129,23 @@ def fit_rates(members: DataFrame, names: list[str], targets: dict[str, float]) -
         return []
     wanted = [there[main] / weights[main] * w for w in weights]
     steps: list[list[float]] = []
-    now = there
-    for _ in range(ROUNDS):
+    now, before = there, math.inf
+    while True:
         off = [a - b for a, b in zip(now, wanted)]
-        if max(map(abs, off)) < 1e-3 * sum(wanted):
-            break
+        error = sum(o * o / max(t, 1e-9) for o, t in zip(off, there))
+        if error > before:
+            return steps[:-1]
+        if max(map(abs, off)) < CLOSE * sum(wanted) or error > (1 - PROGRESS) * before:
+            return steps
+        before = error
         steps.append([o / max(t, 1e-9) for o, t in zip(off, there)])
         now = [v or 0.0 for v in members.agg(*[e.alias(f"t{k}") for k, e in enumerate(expected(_rate(steps)))]).first()]
-    return steps
 
 
 def _copies(rate: Column) -> Column:
     """Whole copies whose expected number is the rate, drawn by a hash of the document."""
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / float(1 << 30)
-    return F.when(F.abs(rate - 1) <= TOLERANCE, 1).otherwise(F.floor(rate + chance)).cast("int")
+    return F.floor(rate + chance).cast("int")
 
 
 def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float]) -> DataFrame:

@@ -348,6 +348,19 @@ def test_mixing_reaches_the_targets(spark, docs, nothing):
     assert mixing.mix(nothing, labels, {"good": 1.0}).count() == 0
 
 
+@pytest.mark.parametrize("toxic_share", [0.4, 0.24])
+def test_copies_hold_the_target_tokens(spark, toxic_share):
+    """A quarter of the tokens is toxic: once they are to double, once to shrink by less than a whole copy is worth."""
+    rng = random.Random(8)
+    texts = [(i, sentence(rng, 50) + (" rude" * 3 if i % 4 == 0 else " fine" * 3)) for i in range(1200)]
+    made = spark.createDataFrame(texts, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, "toxic" if i % 4 == 0 else "good") for i in range(0, 1200, 3)], "doc_id bigint, domain string")
+    mixed = mixing.mix(made, labels, {"good": 1 - toxic_share, "toxic": toxic_share}).collect()
+    toxic = sum(r.doc_id % 4 == 0 for r in mixed)
+    assert {r.doc_id for r in mixed} == set(range(1200))
+    assert toxic / len(mixed) == pytest.approx(toxic_share, abs=0.011)
+
+
 def test_digest_is_of_what_remains(spark, tmp_path):
     text = "a passage that is a good deal longer than fifty bytes, made up for this test"
     spark.createDataFrame([(1, text), (2, "new: " + text)], "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
