@@ -79,7 +79,7 @@ class ClaimsStore:
         if delivery in done:
             return
         path = lambda table: f"{self.lake.path(GROWING[table], table)}/delivery={delivery}"
-        clean("claims", raw).write.mode("overwrite").parquet(path("claims"))
+        clean("claims", self.lake.admitted(raw)).write.mode("overwrite").parquet(path("claims"))
         claims = self.spark.read.parquet(path("claims"))
         dates = G.dim_date(claims)
         new = dates if done <= {READY} else dates.join(self.read("dim_date").select("date_id"), "date_id", "left_anti").select(*dates.columns)

@@ -40,7 +40,7 @@ class Layers:
     def silver(self, source: str) -> DataFrame:
         if source not in self._silver:
             if self.store:
-                self.silver_reports[source] = build_silver(source, self.raw[source], self.lake)
+                self.silver_reports[source] = build_silver(source, self.lake.admitted(self.raw[source]), self.lake)
                 self._silver[source] = self.lake.read("silver", source)
             else:
                 self._silver[source] = clean(source, self.raw[source])

@@ -264,30 +264,66 @@ def bronze_to_reports(
     ).distinct()
 
 
+#: About how many rows a stored file of the clustered layout holds.
+ROWS_PER_FILE = 2_000_000
+
+
+def bucket_counts(rows: dict[str, int], rows_per_file: int, most: int) -> dict[str, int]:
+    """Buckets per distribution key: a file's worth of rows each, by the key's largest table.
+
+    Tables with the same key get the same count, so that they join without a shuffle. Beyond
+    ``most`` buckets, each bucket has more files instead.
+    """
+    largest: dict[str, int] = {}
+    for name, count in rows.items():
+        key = GOLD_TABLES[name].dist_key
+        if key:
+            largest[key] = max(largest.get(key, 0), count)
+    return {key: min(most, max(1, -(-count // rows_per_file))) for key, count in largest.items()}
+
+
+def gathered_by_bucket(df: DataFrame, key: str, buckets: int, rows_per_file: int) -> DataFrame:
+    """Rows of one bucket together in as many tasks as the bucket fills files.
+
+    Each task writes one file per bucket it holds, so this bounds the files of a bucket, and a
+    key with a large share of all rows is written by many tasks.
+    """
+    bucket = F.pmod(F.hash(key), F.lit(buckets))  # as bucketBy assigns them
+    # One row per bucket, of which there are at most as many as the session allows.
+    files = df.groupBy(bucket.alias("_bucket")).agg(F.ceil(F.count(F.lit(1)) / rows_per_file).cast("int").alias("_files"))
+    placed = df.withColumn("_bucket", bucket).join(F.broadcast(files), "_bucket")
+    total = files.agg(F.sum("_files")).first()[0] or 1
+    part = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_files"))
+    return placed.withColumn("_part", part).repartition(int(total), "_bucket", "_part").select(*df.columns)
+
+
 def gold_clustered_layout(
-    spark: SparkSession, raw_dir: str, lake: Lake | None = None, buckets: int | None = None, database: str | None = None
+    spark: SparkSession, raw_dir: str, lake: Lake | None = None, rows_per_file: int = ROWS_PER_FILE, database: str | None = None
 ) -> DataFrame:
     """Stores the gold tables bucketed by their distribution key and sorted by their sort key.
 
-    Bucketed catalog tables with equal bucket counts join on their bucket
-    key without a shuffle. dim_date, replicated, is kept as one sorted file
-    for broadcasting. Returns (table_name, dist_key, sort_key, row_count).
+    The number of buckets follows the tables' sizes. Bucketed catalog tables
+    with equal bucket counts join on their bucket key without a shuffle.
+    dim_date, replicated, is kept as one sorted file for broadcasting.
+    Returns (table_name, dist_key, sort_key, row_count).
     """
     lake = lake or Lake.fresh(spark, "layout")
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     database = database or f"carelake_layout_{lake.tag}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{lake.root}/warehouse/{database}.db'")
     layers = StoredLayers(spark, raw_dir, lake)
     build_gold_tables(layers)
+    buckets = bucket_counts(layers.gold_counts, rows_per_file, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
     def store(name: str) -> int:
         spec = GOLD_TABLES[name]
         obs = Observation(f"layout_{name}_{uuid.uuid4().hex}")
-        df = layers.gold(name).observe(obs, F.count(F.lit(1)).alias("rows"))
+        df = layers.gold(name)
         if spec.replicated:
-            writer = df.coalesce(1).sortWithinPartitions(spec.sort_key).write
+            writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).coalesce(1).sortWithinPartitions(spec.sort_key).write
         else:
-            writer = df.write.bucketBy(buckets, spec.dist_key).sortBy(spec.sort_key)
+            count = buckets[spec.dist_key]
+            gathered = gathered_by_bucket(df, spec.dist_key, count, rows_per_file)
+            writer = gathered.observe(obs, F.count(F.lit(1)).alias("rows")).write.bucketBy(count, spec.dist_key).sortBy(spec.sort_key)
         writer.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`")
         return int(obs.get["rows"])
 

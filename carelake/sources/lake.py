@@ -15,6 +15,7 @@ import datetime as _dt
 import uuid
 import zlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,6 +68,30 @@ class Lake:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 
+    def keep_out(self, patient_ids: list[str]) -> None:
+        """Adds to the list of patients whose rows no refresh may store here."""
+        rows = self.spark.createDataFrame([(i,) for i in patient_ids], "patient_id string")
+        rows.coalesce(1).write.mode("append").parquet(f"{self.root}/_erased")
+
+    def erased(self) -> DataFrame | None:
+        """The (patient_id) list of erased patients; None where nobody was ever erased."""
+        try:
+            return self.spark.read.schema("patient_id string").parquet(f"{self.root}/_erased").distinct()
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def admitted(self, raw: DataFrame) -> DataFrame:
+        """Raw rows without those of erased patients."""
+        if "patient_id" not in map(str.lower, raw.columns):
+            return raw
+        erased = self.erased()
+        if erased is None:
+            return raw
+        gone = erased.withColumnRenamed("patient_id", "_erased_id")
+        return raw.join(gone, F.col("patient_id") == F.col("_erased_id"), "left_anti")
+
 
 def lasting_lake(spark: SparkSession, raw_dir: str, label: str) -> Lake:
     """The lake that every run on the extracts of ``raw_dir`` finds again."""

@@ -65,7 +65,7 @@ def test_bronze_to_reports_resumes(spark, sf0001, tmp_path):
 
 
 def test_clustered_layout(spark, sf0001, lake):
-    out = {r["table_name"]: r for r in R.gold_clustered_layout(spark, sf0001, lake, buckets=4).collect()}
+    out = {r["table_name"]: r for r in R.gold_clustered_layout(spark, sf0001, lake, rows_per_file=100).collect()}
     assert out["dim_date"]["dist_key"] is None
     assert out["fact_claims"]["dist_key"] == "patient_id"
     db = f"carelake_layout_{lake.tag}"
@@ -83,6 +83,20 @@ def test_clustered_layout(spark, sf0001, lake):
     assert "SortMergeJoin" in plan
     assert "Exchange hashpartitioning" not in plan
 
+    rows = fact.count()
+    buckets = R.bucket_counts({"fact_claims": rows}, 100, 10**5)["patient_id"]
+    placed = fact.select(F.pmod(F.hash("patient_id"), F.lit(buckets)).alias("b"), F.input_file_name().alias("file"))
+    per_bucket = placed.groupBy("b").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("file").alias("files")).collect()
+    assert buckets == -(-rows // 100) and all(r.files <= -(-r.n // 100) for r in per_bucket)
+    # The patient with the most claims is spread over several files.
+    assert max(per_bucket, key=lambda r: r.n).files > 1
+
+
+def test_bucket_counts_follow_the_largest_table():
+    rows = {"dim_patient": 900, "fact_claims": 5001, "dim_group": 0, "dim_date": 70}
+    assert R.bucket_counts(rows, 1000, 100) == {"patient_id": 6, "grp_id": 1}
+    assert R.bucket_counts(rows, 10, 100)["patient_id"] == 100
+
 
 def test_validation_areas(spark, sf0001, lake):
     from carelake.plans.quality import run_claims_validation_quarantine
