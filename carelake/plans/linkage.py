@@ -64,7 +64,7 @@ def _lenient_birth(c):
 
 def _person_keys(df: DataFrame, id_col: str, first, last, full, birth: str, phone: str, gender: str, city: str):
     name = normal_name(full)
-    return df.select(
+    keys = df.select(
         F.col(id_col).alias("id"),
         F.when(name != "na", name).alias("name"),
         F.when(normal_name(first) != "na", normal_name(first)).alias("first"),
@@ -74,29 +74,40 @@ def _person_keys(df: DataFrame, id_col: str, first, last, full, birth: str, phon
         F.substring(F.lower(F.trim(F.col(gender))), 1, 1).alias("gender"),
         F.when(normal_name(city) != "na", normal_name(city)).alias("city"),
     )
+    return keys.select("*", F.soundex("first").alias("first_sound"), F.soundex("last").alias("last_sound"))
 
 
 # Blocking rules: a patient and a subscriber become candidates when they agree on one of these.
+# A misspelled name mostly keeps its sound, and rarely are both names misspelled.
 LINK_BLOCKS = {
     "phone": ["phone"],
-    "name_birth": ["name", "birth"],
-    "last_birth": ["last", "birth"],
-    "name_city": ["name", "city"],
+    "birth_last": ["birth", "last_sound"],
+    "birth_first": ["birth", "first_sound"],
 }
 # Points for each agreeing attribute of a candidate pair.
 LINK_WEIGHTS = {"phone": 3.0, "birth": 3.0, "name": 2.0, "last": 1.0, "first": 1.0, "gender": 0.5, "city": 0.5}
+#: Attributes that also agree when they differ by one letter in every five.
+MISSPELLED = ("name", "last", "first")
+#: A link needs a birth date or phone together with a name, or both of them.
+LEAST_SCORE = 6.0
+
+
+def _agree(k: str):
+    p, s = F.col(f"p_{k}"), F.col(f"s_{k}")
+    same = F.levenshtein(p, s) * 5 <= F.greatest(F.length(p), F.length(s)) if k in MISSPELLED else p == s
+    return F.coalesce(same, F.lit(False))
 
 
 def patient_subscriber_linkage(silver_patients: DataFrame, silver_subscribers: DataFrame) -> DataFrame:
     """The subscriber each patient record most likely belongs to, with the evidence.
 
-    Names are compared after trimming, single-spacing and lower-casing; birth
-    dates are read in either yyyy-M-d or dd/MM/yyyy; phones by their digits.
-    Candidates come from equi-joins on selective blocking keys (phone; name
-    and birth date; last name and birth date; name and city), never from all
-    pairs. Each candidate scores points per agreeing attribute; the best
-    subscriber per patient wins, ties to the smaller sub_id. Patients with no
-    candidate are absent.
+    Names are compared after trimming, single-spacing and lower-casing, and may
+    be misspelled; birth dates are read in either yyyy-M-d or dd/MM/yyyy; phones
+    by their digits. Candidates come from equi-joins on selective blocking keys
+    (phone; birth date and the sound of a name), never from all pairs. Each
+    candidate scores points per agreeing attribute; the best subscriber per
+    patient wins, ties to the smaller sub_id. Patients without a candidate of
+    ``LEAST_SCORE`` points are absent.
     """
     p = _person_keys(
         silver_patients, "patient_id",
@@ -117,11 +128,11 @@ def patient_subscriber_linkage(silver_patients: DataFrame, silver_subscribers: D
         pairs = pp.where(F.col(f"p_{keys[0]}").isNotNull()).join(ss, cond).select("p_id", "s_id")
         candidates = pairs if candidates is None else candidates.unionByName(pairs)
     pairs = candidates.distinct().join(pp, "p_id").join(ss, "s_id")
-    agree = {k: F.coalesce(F.col(f"p_{k}") == F.col(f"s_{k}"), F.lit(False)) for k in LINK_WEIGHTS}
+    agree = {k: _agree(k) for k in LINK_WEIGHTS}
     score = sum(F.when(agree[k], F.lit(w)).otherwise(F.lit(0.0)) for k, w in LINK_WEIGHTS.items())
     evidence = F.filter(F.array(*[F.when(agree[k], F.lit(k)) for k in LINK_WEIGHTS]), lambda x: x.isNotNull())
     scored = pairs.select("p_id", "s_id", score.alias("score"), evidence.alias("matched_on"))
-    best = scored.groupBy("p_id").agg(
+    best = scored.where(F.col("score") >= LEAST_SCORE).groupBy("p_id").agg(
         F.min(F.struct((-F.col("score")).alias("neg"), F.col("s_id").alias("sub"), F.col("matched_on").alias("ev"))).alias("b")
     )
     return best.select(

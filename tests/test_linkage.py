@@ -85,16 +85,32 @@ def test_long_chain_converges(spark):
     assert {r["cluster_size"] for r in out} == {n}
 
 
+def _letters_apart(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
 def _brute_force_links(patients, subscribers):
     """Every patient-subscriber pair scored directly, restricted to pairs sharing a blocking key."""
-    from carelake.plans.linkage import LINK_BLOCKS, LINK_WEIGHTS
+    from carelake.plans.linkage import LEAST_SCORE, LINK_BLOCKS, LINK_WEIGHTS
+
+    def agree(k, a, b):
+        if a is None or b is None:
+            return False
+        return a == b or (k in ("name", "first", "last") and _letters_apart(a, b) <= max(len(a), len(b)) / 5)
 
     best = {}
     for p in patients:
         for s in subscribers:
             if not any(all(p[k] is not None and p[k] == s[k] for k in keys) for keys in LINK_BLOCKS.values()):
                 continue
-            score = sum(w for k, w in LINK_WEIGHTS.items() if p[k] is not None and p[k] == s[k])
+            score = sum(w for k, w in LINK_WEIGHTS.items() if agree(k, p[k], s[k]))
+            if score < LEAST_SCORE:
+                continue
             cur = best.get(p["id"])
             if cur is None or (-score, s["id"]) < (-cur[1], cur[0]):
                 best[p["id"]] = (s["id"], score)
@@ -129,3 +145,26 @@ def test_linkage_matches_brute_force(spark, sf0001):
         "birth_date", "phone", "gender", "city").distinct().collect()]
     want = _brute_force_links(p_rows, s_rows)
     assert got == want
+
+
+def test_misspelled_names_link_and_near_misses_do_not(spark):
+    """People made up for the test."""
+    blank = ("F", "NA", "1 Road", "Oakhaven", "Aurelia", "000001", "S101", "Y", "2010-01-01", "NA")
+    subs = [
+        ("S1", "Katherine", "Johnson", "1985-12-10", *blank),
+        ("S2", "Dorothy", "Vaughan", "1971-03-04", *blank),
+        ("S3", "Mary", "Jackson", "1990-01-02", *blank),
+    ]
+    subs_schema = "sub_id string, first_name string, last_name string, birth_date string, gender string, phone string, street string, city string, " \
+        "country string, zip_code string, subgrp_id string, elig_ind string, eff_date string, term_date string"
+    pats = [
+        ("misspelled", "Kathrine Jonson", "Female", "10/12/1985", "NA", "Flu", "Oakhaven", "H1"),
+        ("first letter", "Dorothy Faughan", "Female", "1971-03-04", "NA", "Flu", "Elsewhere", "H1"),
+        ("twin", "Martha Jackson", "Female", "1990-01-02", "NA", "Flu", "Oakhaven", "H1"),
+        ("namesake", "Mary Jackson", "Female", "1960-05-06", "NA", "Flu", "Oakhaven", "H1"),
+        ("unknown", None, None, None, None, None, None, None),
+    ]
+    pats_schema = "patient_id string, patient_name string, patient_gender string, patient_birth_date string, patient_phone string, " \
+        "disease_name string, city string, hospital_id string"
+    found = LK.patient_subscriber_linkage(spark.createDataFrame(pats, pats_schema), spark.createDataFrame(subs, subs_schema))
+    assert {r.patient_id: r.sub_id for r in found.collect()} == {"misspelled": "S1", "first letter": "S2"}
