@@ -15,7 +15,6 @@ import datetime as _dt
 import uuid
 import zlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,12 +74,11 @@ class Lake:
 
     def erased(self) -> DataFrame | None:
         """The (patient_id) list of erased patients; None where nobody was ever erased."""
-        try:
-            return self.spark.read.schema("patient_id string").parquet(f"{self.root}/_erased").distinct()
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
+        path = f"{self.root}/_erased"
+        listed = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        if not listed.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).exists(listed):
             return None
+        return self.spark.read.schema("patient_id string").parquet(path).distinct()
 
     def admitted(self, raw: DataFrame) -> DataFrame:
         """Raw rows without those of erased patients."""
