@@ -27,8 +27,8 @@ one half.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -48,20 +48,28 @@ DEPTH = 5
 SPREAD = 0x9E37
 #: Answers are -log10 of a probability in steps of 1 / SCALE.
 SCALE = 1 << 20
-BATCH_BYTES = 4 << 20
+#: Bytes of text sorted at a time, few enough to stay in a processor's cache.
+BATCH_BYTES = 1 << 20
 END = b"\n"
 
 
-def words_of(text: str | None) -> list[bytes]:
-    return (text or "").encode().lower().split()
+def tokens_of(text: str | None) -> list[bytes]:
+    return [*(text or "").encode().lower().split(), END]
+
+
+def spelled(tokens: list[bytes]) -> bytes:
+    """What is scored of a text: its words with one blank between them, then the end."""
+    return b" ".join(tokens[:-1]) + END
 
 
 def grams(texts: list[bytes]) -> np.ndarray:
-    """Each byte of the texts together with the DEPTH bytes before it; line feeds stand before a text."""
+    """Each byte of the texts together with the DEPTH (an odd number) bytes before it; line feeds stand before a text."""
     data = np.frombuffer(b"".join(END * DEPTH + t for t in texts), np.uint8).astype(np.uint64)
-    g = data.copy()
-    for k in range(1, DEPTH + 1):
-        g[k:] |= data[:-k] << np.uint64(8 * k)
+    pairs = data.copy()
+    pairs[1:] |= data[:-1] << np.uint64(8)
+    g = pairs.copy()
+    for k in range(2, DEPTH + 1, 2):
+        g[k:] |= pairs[:-k] << np.uint64(8 * k)
     ends = np.cumsum([len(t) + DEPTH for t in texts])
     real = np.ones(len(data), bool)
     for k in range(DEPTH):
@@ -95,7 +103,8 @@ def distinct_keys(texts: list[bytes]) -> tuple[np.ndarray, list[tuple[np.ndarray
         new = np.concatenate(([True], key[1:] != key[:-1]))
         found.append((key[new] << np.uint64(16), np.cumsum(new, dtype=np.int32) - 1, (both & np.uint64(0xFFFF)).astype(np.int32) + at))
         at = to
-    return np.unique(np.concatenate([own for own, _, _ in found])), found
+    every = np.sort(np.concatenate([own for own, _, _ in found]))
+    return every[np.concatenate(([True], every[1:] != every[:-1]))], found
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -218,12 +227,14 @@ def gram_answers(sent: DataFrame) -> DataFrame:
     return sent.groupBy("part").applyInArrow(decide, ANSWERED)
 
 
-def _distinct(tokens: list[list[bytes]]) -> tuple[list[bytes], np.ndarray]:
-    """A block's distinct tokens in the order of their keys, the end among them, and the keys."""
-    known = list({END}.union(*tokens))
-    keys = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in known), np.uint64, len(known))
+def numbered(tokens: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted keys of a block's distinct tokens; for each token which key and which text it has."""
+    coded = pa.array(chain.from_iterable(tokens), pa.binary()).dictionary_encode()
+    keys = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
     order = np.argsort(keys)
-    return [known[i] for i in order], keys[order]
+    place = np.empty(len(keys), np.int64)
+    place[order] = np.arange(len(keys))
+    return keys[order], place[coded.indices.to_numpy()], np.repeat(np.arange(len(tokens)), [len(t) for t in tokens])
 
 
 def score(docs: DataFrame, training: str) -> DataFrame:
@@ -235,18 +246,12 @@ def score(docs: DataFrame, training: str) -> DataFrame:
     parts = parts_of(blocks)
 
     def count(group: pa.Table) -> pa.Table:
-        tokens = [words_of(t) for t in group["text"].to_pylist()]
-        known, keys = _distinct(tokens)
-        counts: Counter = Counter()
-        for words, learn in zip(tokens, group["learn"].to_pylist()):
-            if learn:
-                counts.update(words)
-                counts[END] += 1
-        block = group["block"][0].as_py()
-        by_word = split_keys(block, parts, keys, np.array([counts[w] for w in known]))
-        texts = [b" ".join(words) + END for words in tokens]
-        keys, batches = distinct_keys(texts)
-        met, learn = np.zeros(len(keys)), group["learn"].to_numpy().astype(float)
+        tokens = [tokens_of(t) for t in group["text"].to_pylist()]
+        block, learn = group["block"][0].as_py(), group["learn"].to_numpy().astype(float)
+        keys, which, number = numbered(tokens)
+        by_word = split_keys(block, parts, keys, np.bincount(which, learn[number], len(keys)))
+        keys, batches = distinct_keys([spelled(t) for t in tokens])
+        met = np.zeros(len(keys))
         for own, which, number in batches:
             met[np.searchsorted(keys, own)] += np.bincount(which, learn[number])
         by_gram = split_keys(block, parts, keys, met)
@@ -263,25 +268,24 @@ def score(docs: DataFrame, training: str) -> DataFrame:
     distinct, trained = (int(sum(t[i] for t in totals)) for i in (0, 1))
 
     def scored(group: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens = [words_of(t) for t in group["text"].to_pylist()]
-        known, _ = _distinct(tokens)
+        tokens = [tokens_of(t) for t in group["text"].to_pylist()]
+        _, which, number = numbered(tokens)
         of_word = pc.less(answers["part"], parts)
         c = joined_answers(answers.filter(of_word)).astype(float)
-        logs = dict(zip(known, np.log10((c + 0.5) / (trained + 0.5 * (distinct + 1))).tolist()))
-        seen = {w for w, n in zip(known, c.tolist()) if n}
-        texts = [b" ".join(words) + END for words in tokens]
-        keys, batches = distinct_keys(texts)
-        chances, tree = joined_answers(answers.filter(pc.invert(of_word))) / -SCALE, np.zeros(len(texts))
-        for own, which, number in batches:
-            tree += np.bincount(number, chances[np.searchsorted(keys, own)][which], len(texts))
+        per_text = lambda of_key: np.bincount(number, of_key[which], len(tokens))
+        n_known, base = per_text(c > 0), per_text(np.log10((c + 0.5) / (trained + 0.5 * (distinct + 1))))
+        keys, batches = distinct_keys([spelled(t) for t in tokens])
+        chances, tree = joined_answers(answers.filter(pc.invert(of_word))) / -SCALE, np.zeros(len(tokens))
+        for own, gram, text in batches:
+            tree += np.bincount(text, chances[np.searchsorted(keys, own)][gram], len(tokens))
         return pa.table(
             {
                 "doc_id": group["doc_id"],
-                "n_tokens": pa.array([len(w) + 1 for w in tokens], pa.int64()),
-                "n_known": pa.array([sum(x in seen for x in w) + (END in seen) for w in tokens], pa.int64()),
+                "n_tokens": pa.array(map(len, tokens), pa.int64()),
+                "n_known": pa.array(n_known.astype(np.int64)),
                 "train_tokens": pa.array([trained] * len(tokens), pa.int64()),
-                "base_score": pa.array([math.fsum(map(logs.__getitem__, w)) + logs[END] for w in tokens], pa.float64()),
-                "score": pa.array(tree, pa.float64()),
+                "base_score": pa.array(base),
+                "score": pa.array(tree),
             }
         )
 
