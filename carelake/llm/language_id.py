@@ -109,13 +109,17 @@ def predict(model: dict, text: str | None) -> tuple[str, float]:
 
 
 def fit(docs: DataFrame, per_language: int = 1000) -> dict:
-    """Trains on at most about ``per_language`` labelled texts (``lang``) of each language."""
+    """Trains on about ``per_language`` different labelled texts (``lang``) of each language, or on all if there are fewer.
+
+    Copies of a text count once, so that a text with very many of them neither
+    swells the sample nor drives the others out of it.
+    """
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    counts = {r["lang"]: r["texts"] for r in labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts")).collect()}
     if not counts:
         return {"groups": {}, "families": {}, "pairs": {}}
     rate = F.element_at(F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, min(1.0, per_language / n))]), F.col("lang"))
-    sample = labelled.where(F.pmod(F.xxhash64("text", "lang"), F.lit(1_000_000)) < rate * 1_000_000)
+    sample = labelled.where(F.pmod(F.xxhash64("text", "lang"), F.lit(1_000_000)) < rate * 1_000_000).distinct()
 
     def featured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

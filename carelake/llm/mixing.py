@@ -154,10 +154,11 @@ def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float]) -> DataFr
     if not model[0]:
         return docs
     tokens = F.size(words(F.col("text"))).alias("n_tokens")
-    members = stored(with_domains(docs, model, tokens), "domain-members")
-    steps = fit_rates(members, sorted(model[0]), targets)
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
-    rated = with_domains(docs, model, row, F.col("doc_id")).select("doc", _copies(_rate(steps)).alias("copies"))
+    # The rows stand beside their domains, which would cost more to work out again than to read.
+    members = stored(with_domains(docs, model, row, F.col("doc_id"), tokens), "domain-members")
+    steps = fit_rates(members, sorted(model[0]), targets)
+    rated = members.select("doc", _copies(_rate(steps)).alias("copies"))
     return rated.select("doc", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("doc.*")
 
 

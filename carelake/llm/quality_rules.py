@@ -160,11 +160,14 @@ def judge(statistics: DataFrame, model: RuleModel) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text passes, unchanged. The text is read once to fit and once to judge."""
+    """The rows of ``docs`` whose text passes, unchanged.
+
+    They are stored beside their statistics in between: reading them again
+    costs far less than computing the statistics twice.
+    """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
-    model = fit_rules(text_statistics(docs, F.col("text")))
-    judged = judge(text_statistics(docs, F.col("text"), row), model)
-    return judged.where("kept").select("doc.*")
+    statistics = stored(text_statistics(docs, F.col("text"), row), "quality-rules")
+    return judge(statistics, fit_rules(statistics)).where("kept").select("doc.*")
 
 
 def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -322,6 +322,15 @@ def test_languages(spark, docs, nothing):
     assert language_id.identify(docs.limit(1), language_id.fit(nothing)).first().lang_pred == "und"
 
 
+def test_many_copies_leave_other_texts_in_the_sample(spark, monkeypatch):
+    """Made-up labelled texts: one of them stands there five hundred times."""
+    texts = [(f"word{i} and more", "en") for i in range(20)] + [("der eine text", "de")] * 500 + [("ein anderer text", "de")]
+    learned = []
+    monkeypatch.setattr(language_id, "train", lambda x, lang: learned.extend(lang))
+    language_id.fit(spark.createDataFrame(texts, "text string, lang string"), per_language=100)
+    assert collections.Counter(learned) == {"en": 20, "de": 2}
+
+
 def test_url_rules_and_judgement(spark):
     urls = [f"http://a{i}.org/en/{i + 20}" for i in range(60)] + [f"https://b{i}.com/de/{i}" for i in range(60)]
     urls += ["http://Example.ORG/es/1?x", "http://x.example.org/en/19#y", "http://x.net/en/25", "http://x.net/de/25", "http://notorg/", "http://a.org", None, "mailto:me", ""]
