@@ -85,9 +85,15 @@ def silver_refresh(spark: SparkSession, raw_dir: str, lake: Lake | None = None,
 
 
 def run_silver(source: str, spark: SparkSession, raw_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Cleans one extract into its silver dataset and returns the stored rows."""
+    """Cleans one extract into its silver dataset and returns the stored rows.
+
+    How many rows came in and went out is kept in ``quality/<source>_counts``.
+    """
     lake = lake or Lake.fresh(spark, f"silver-{source}")
-    return Layers(spark, raw_dir, lake=lake, store=True).silver(source)
+    layers = Layers(spark, raw_dir, lake=lake, store=True)
+    rows, r = layers.silver(source), layers.silver_reports[source]
+    lake.write(spark.createDataFrame([(r.source, r.raw_rows, r.clean_rows, r.columns)], SILVER_SCHEMA).coalesce(1), "quality", f"{source}_counts")
+    return rows
 
 
 def build_gold_tables(layers: Layers) -> None:

@@ -33,6 +33,12 @@ def test_silver_refresh_counts_and_rerun(spark, sf0001, lake):
     assert_matches(lake.read("quality", "raw_missing_value_profile"), RAW_MISSING_VALUE_PROFILE_SQL, sf0001)
 
 
+def test_single_silver_job_keeps_its_counts(spark, sf0001, lake):
+    rows = R.run_silver("claims", spark, sf0001, lake)
+    counts = lake.read("quality", "claims_counts").collect()
+    assert [(c.source, c.raw_rows, c.clean_rows) for c in counts] == [("claims", spark.read.parquet(f"{sf0001}/claims.parquet").count(), rows.count())]
+
+
 def test_gold_load_and_reports(spark, sf0001, lake):
     gold = dict(_rows(R.gold_refresh(spark, sf0001, lake)))
     assert set(gold) == set(GOLD_TABLES)
