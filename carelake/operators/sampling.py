@@ -45,7 +45,8 @@ def smallest_k_per_group(df: DataFrame, group: str, key: str, k: int | str, buck
             (F.col("_b._k") - (F.col("_b._cum") - F.col("_b._n"))).alias("_need"),
         )
     )
-    marked = tagged.join(boundary, group, "left").where(F.col("_edge").isNull() | (F.col("_bucket") <= F.col("_edge")))
+    # One short row per group goes to every task, so rows beyond the boundary are dropped where they are read.
+    marked = tagged.join(F.broadcast(boundary), group, "left").where(F.col("_edge").isNull() | (F.col("_bucket") <= F.col("_edge")))
     ranked = marked.withColumn("_r", F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(key)))
     keep = F.col("_edge").isNull() | (F.col("_bucket") < F.col("_edge")) | (F.col("_r") <= F.col("_need"))
     return ranked.where(keep).select(*df.columns)

@@ -50,6 +50,18 @@ def test_smallest_k_per_group_brute_force(spark):
     assert sorted((r["g"], r["u"]) for r in got) == want
 
 
+def test_smallest_k_per_group_does_not_gather_groups(spark):
+    """Rows beyond the boundary go before the shuffle: one group holds nearly all rows here, and few are moved."""
+    df = spark.range(1000).selectExpr("if(id < 990, 'hot', 'cold') AS g", "id / 1000.0D AS u")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = smallest_k_per_group(df, "g", "u", 5)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_previous_in_sequence_brute_force(spark):
     rng = random.Random(3)
     rows = {("p1", f"2020-01-{rng.randint(1, 28):02d}", i) for i in range(400)}  # a hot entity, many per day
