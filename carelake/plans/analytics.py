@@ -18,6 +18,7 @@ from ..functions.text import claim_type_stratum, folded, normal_name
 from ..operators.ranking import exact_quantiles, top_k_per_group
 from ..operators.sampling import smallest_k_per_group
 from ..operators.sequence import previous_in_sequence, trailing_day_totals
+from ..operators.spread import spread
 from .gold import over_gold
 from .layers import Layers
 
@@ -524,7 +525,8 @@ def patient_policy_holder(fact: DataFrame, dim_patient: DataFrame, dim_subscribe
     with a large share of all claims is spread over its claims.
     """
     named = fact.where("claim_id IS NOT NULL").select("patient_id", "sub_id", "claim_id").distinct()
-    named = named.join(dim_subscriber.select("sub_id"), "sub_id", "left_semi")
+    # Dealt out by claim after the lookup: Spark can then split the claims of a holder named on a large share of them.
+    named = spread(named.join(dim_subscriber.select("sub_id"), "sub_id", "left_semi"), "patient_id", "claim_id")
     per_holder = named.groupBy("patient_id", "sub_id").agg(F.count(F.lit(1)).alias("n"))
     best = per_holder.groupBy("patient_id").agg(
         F.min(F.struct((-F.col("n")).alias("minus"), "sub_id")).alias("best"), F.count(F.lit(1)).alias("holders")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from carelake.operators.ranking import exact_quantiles
 from carelake.operators.sampling import smallest_k_per_group
 from carelake.operators.sequence import previous_in_sequence
+from carelake.operators.spread import spread
 from carelake.operators.survivor import keep_smallest_per_key
 
 
@@ -62,6 +63,13 @@ def test_smallest_k_per_group_does_not_gather_groups(spark):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_spread_keeps_partitions_apart(spark):
+    df = spread(spark.range(1000).selectExpr("id % 50 AS k", "id"), "k")
+    placed = df.select("k", F.spark_partition_id().alias("p")).distinct().collect()
+    assert df.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(placed) == len({r["k"] for r in placed}) == 50
+
+
 def test_previous_in_sequence_brute_force(spark):
     rng = random.Random(3)
     rows = {("p1", f"2020-01-{rng.randint(1, 28):02d}", i) for i in range(400)}  # a hot entity, many per day

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -184,3 +185,19 @@ def test_stratified_sample_sizes_and_reproducible(spark, sf001):
     assert sorted(s1.collect(), key=repr) == sorted(s2.collect(), key=repr)
     s3 = A.stratified_claim_sample(fact, seed=12)
     assert sorted(s1.collect(), key=repr) != sorted(s3.collect(), key=repr)
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+FACT = "claim_id int, patient_id string, sub_id string, grp_id string, date_id int, claim_date date, claim_amount decimal(12,2)"
+
+
+def test_policy_holder_claims_are_spread_after_the_lookup(spark):
+    """A holder named on most claims must not have all of them counted in one task."""
+    fact = spark.createDataFrame([(i, f"p{i % 3}", "s1", None, None, None, None) for i in range(9)], FACT)
+    ids = lambda name, values: spark.createDataFrame([(v,) for v in values], f"{name} string")
+    out = A.patient_policy_holder(fact, ids("patient_id", ["p0", "p1", "p9"]), ids("sub_id", ["s1"]))
+    assert re.search(r"hashpartitioning\(patient_id#\d+, claim_id#\d+, \d+\), REPARTITION_BY_NUM", _plan(out))
+    assert sorted(map(tuple, out.collect())) == [("p0", "s1", 3, 3, 1), ("p1", "s1", 3, 3, 1), ("p9", None, 0, 0, 0)]
