@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.cleaning import fill_missing, replace_nan_token
+from ..operators.spread import spread
 from ..sources.lake import Lake
 from .claims_stream import delivered_claims
 
@@ -40,13 +41,14 @@ def rapid_alerts(arrivals: DataFrame, least: int = 3) -> DataFrame:
     An arrival is rapid if ``least`` of the patient's claims arrived within 24 hours up to it, not counting one exactly
     24 hours before. Rapid arrivals at most 24 hours apart are one alert.
     """
-    first = arrivals.groupBy("patient_id", "claim_id").agg(F.min(F.unix_micros("received_at")).alias("t"))
-    moments = first.groupBy("patient_id", "t").agg(F.count(F.lit(1)).alias("n"))
+    first = spread(arrivals, "patient_id", "claim_id").groupBy("patient_id", "claim_id").agg(F.min(F.unix_micros("received_at")).alias("t"))
+    # A patient's day stays together from here to the counts by moment.
+    days = spread(first.select("patient_id", "t", F.floor(F.col("t") / DAY).alias("day")), "patient_id", "day")
+    moments = days.groupBy("patient_id", "day", "t").agg(F.count(F.lit(1)).alias("n"))
     # How many of the patient's claims had arrived by each moment: those of earlier days, and those of the day so far.
-    day = F.floor(F.col("t") / DAY)
-    daily = moments.groupBy("patient_id", day.alias("day")).agg(F.sum("n").alias("of_day"))
+    daily = days.groupBy("patient_id", "day").agg(F.count(F.lit(1)).alias("of_day"))
     daily = daily.withColumn("before", F.sum("of_day").over(Window.partitionBy("patient_id").orderBy("day")) - F.col("of_day")).drop("of_day")
-    so_far = moments.withColumn("day", day).withColumn("_today", F.sum("n").over(Window.partitionBy("patient_id", "day").orderBy("t")))
+    so_far = moments.withColumn("_today", F.sum("n").over(Window.partitionBy("patient_id", "day").orderBy("t")))
     counted = so_far.join(daily, ["patient_id", "day"]).select("patient_id", "t", "n", (F.col("before") + F.col("_today")).alias("arrived"))
     order = Window.partitionBy("patient_id", "_part").orderBy("t").rangeBetween(1 - DAY, 0)
     recent = _beside(counted, False).withColumn("recent", F.sum("n").over(order)).where("_own").drop("_part", "_own")

@@ -6,6 +6,7 @@ import datetime as dt
 import hashlib
 import hmac
 import random
+import re
 from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import permutations
@@ -168,6 +169,14 @@ def alerts_one_by_one(rows):
     return found
 
 
+def test_arrivals_are_spread_by_claim_and_by_day(spark):
+    """A patient with a large share of all claims is counted in many tasks, none of them merged again."""
+    arrivals = spark.createDataFrame([("a", 1, dt.datetime(2024, 3, 1))], "patient_id string, claim_id bigint, received_at timestamp")
+    plan = alerts.rapid_alerts(arrivals)._jdf.queryExecution().executedPlan().toString()
+    for key in ("claim_id", "day"):
+        assert re.search(rf"hashpartitioning\(patient_id#\d+, {key}#\d+L?, \d+\), REPARTITION_BY_NUM", plan)
+
+
 def test_alerts_in_any_split_and_after_a_restart(spark, lake, tmp_path):
     """Made-up arrivals on full and half hours, so that many lie exactly a day apart."""
     rng = random.Random(8)
