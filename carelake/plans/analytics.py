@@ -9,6 +9,8 @@ share of the claims never lands whole in one task.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -428,7 +430,8 @@ def orphan_claims_report(fact: DataFrame, dim_patient: DataFrame, dim_subscriber
     # Failing rows per claim id first (partial sums merge map-side, so a claim
     # id with many copies is one row), then rows and distinct ids per check:
     # no per-check expansion of the fact as separate distinct aggregates would need.
-    per_claim = flagged.groupBy("claim_id").agg(
+    # Rows that pass every check count nowhere, so they are not grouped.
+    per_claim = flagged.where(reduce(or_, checks.values())).groupBy("claim_id").agg(
         *[F.sum(cond.cast("int")).alias(f"r{i}") for i, cond in enumerate(checks.values())]
     )
     aggs = []

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -201,3 +203,14 @@ def test_policy_holder_claims_are_spread_after_the_lookup(spark):
     out = A.patient_policy_holder(fact, ids("patient_id", ["p0", "p1", "p9"]), ids("sub_id", ["s1"]))
     assert re.search(r"hashpartitioning\(patient_id#\d+, claim_id#\d+, \d+\), REPARTITION_BY_NUM", _plan(out))
     assert sorted(map(tuple, out.collect())) == [("p0", "s1", 3, 3, 1), ("p1", "s1", 3, 3, 1), ("p9", None, 0, 0, 0)]
+
+
+def test_orphan_report_groups_failing_rows_only(spark):
+    day = dt.date(2024, 1, 1)
+    rows = [(1, "p1", "s1", "g", 1, day, Decimal(1)), (2, "p1", "s1", None, 1, day, Decimal(1)), (2, "p2", "s1", None, 1, day, None)]
+    ids = lambda name, value: spark.createDataFrame([(value,)], f"{name} string")
+    out = A.orphan_claims_report(spark.createDataFrame(rows, FACT), ids("patient_id", "p1"), ids("sub_id", "s1"))
+    assert re.search(r"Filter \(.*isnull.* OR .*isnull", _plan(out))
+    assert {r[0]: (r[1], r[2]) for r in out.collect()} == {
+        "unknown_patient": (1, 1), "unknown_subscriber": (0, 0), "no_group": (2, 1), "no_date_key": (0, 0), "no_claim_date": (0, 0), "no_amount": (1, 1)
+    }
