@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from glob import glob
+
+import pyarrow.parquet as pq
+
 from carelake.sources.lake import Lake, shared_dir
 
 
@@ -19,3 +23,9 @@ def test_fresh_lakes_are_new_folders_in_the_shared_folder(spark):
     assert a.root.startswith(base) and b.root.startswith(base)
     assert a.root != b.root
     assert a.tag.replace("_", "").isalnum()
+
+
+def test_datasets_are_stored_tightly(spark, lake):
+    lake.write(spark.range(10), "silver", "numbers")
+    for file in glob(f"{lake.path('silver', 'numbers')}/*.parquet"):
+        assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
