@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..sources.lake import Lake, lasting_lake
+from ..sources.lake import COMPRESSION, Lake, lasting_lake
 from ..sources.raw import RawTables
 from ..specs import GOLD_BUILD_ORDER, QUESTION_ORDER
 from ..streaming.claims_stream import delivered_claims
@@ -79,13 +79,13 @@ class ClaimsStore:
         if delivery in done:
             return
         path = lambda table: f"{self.lake.path(GROWING[table], table)}/delivery={delivery}"
-        clean("claims", self.lake.admitted(raw)).write.mode("overwrite").parquet(path("claims"))
+        clean("claims", self.lake.admitted(raw)).write.mode("overwrite").parquet(path("claims"), compression=COMPRESSION)
         claims = self.spark.read.parquet(path("claims"))
         dates = G.dim_date(claims)
         new = dates if done <= {READY} else dates.join(self.read("dim_date").select("date_id"), "date_id", "left_anti").select(*dates.columns)
         new.coalesce(1).write.mode("overwrite").parquet(path("dim_date"))
         fact = G.fact_claims(claims, dates, *(self.read(t) for t in ("dim_patient", "dim_subscriber", "dim_subgroup")))
-        fact.write.mode("overwrite").parquet(path("fact_claims"))
+        fact.write.mode("overwrite").parquet(path("fact_claims"), compression=COMPRESSION)
         added = self.spark.read.parquet(path("fact_claims")).agg(
             F.count(F.lit(1)), F.coalesce(F.sum("claim_amount"), F.lit(0)).cast("decimal(38,2)"), F.count_if(F.col("claim_or_rejected") == "Y")
         )
