@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from carelake.plans import gold as G
 from carelake.plans import analytics as A
 from carelake.plans import linkage as LK
 from carelake.plans import questions as Q
@@ -83,3 +84,23 @@ def test_cluster_plans_have_no_pairs(spark, sf0001):
     plan = _plan(edges)
     for bad in FORBIDDEN:
         assert bad not in plan
+
+
+def test_claims_are_typed_before_the_lookups(spark):
+    # Made-up silver and gold rows.
+    claims = spark.sql("SELECT '1' AS claim_id, 'P1' AS patient_id, 'S1' AS sub_id, 'flu' AS disease_name, 'Cashless' AS claim_type, "
+                       "12.5D AS claim_amount, 'N' AS Claim_Or_Rejected, '2024-02-01' AS claim_date").distinct()
+    lookups = [
+        spark.createDataFrame(rows, schema)
+        for rows, schema in (
+            ([("P1", "H1")], "patient_id string, hospital_id string"),
+            ([("S1", "G1")], "sub_id string, subgrp_id string"),
+            ([("G1", "GRP1")], "subgrp_id string, grp_id string"),
+        )
+    ]
+    fact = G.fact_claims(claims, G.dim_date(claims), *lookups)
+    top = fact._jdf.queryExecution().optimizedPlan().toString().splitlines()[0]
+    assert "try_to_date" not in top.lower() and "rlike" not in top.lower() and "cast(" not in top.lower()
+    row = fact.first()
+    assert (row.claim_id, str(row.claim_amount), str(row.claim_date), row.date_id) == (1, "12.50", "2024-02-01", 20240201)
+    assert (row.hospital_id, row.subgrp_id, row.grp_id) == ("H1", "G1", "GRP1")
