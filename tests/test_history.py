@@ -8,6 +8,8 @@ from decimal import Decimal
 import pytest
 
 from carelake.plans import history as H
+from carelake.plans import refresh
+from carelake.plans.analytics import high_cost_claimants, patient_claim_totals
 from carelake.plans.refresh import claims_reports_refresh
 
 from .conftest import AS_OF
@@ -42,3 +44,19 @@ def test_reports_need_only_stored_gold(spark, sf0001, lake):
     again = sorted(claims_reports_refresh(spark, "/no/such/folder", lake, AS_OF, gold_ready=True).collect())
     assert first == again and len(first) == 17
     assert all(lake.read("reports", r.table_name).count() == r.row_count for r in again)
+
+
+def test_dearest_patients_come_from_the_stored_totals(spark, sf0001, lake, monkeypatch):
+    read = []
+
+    def noted(totals):
+        read.extend(totals.inputFiles())
+        return high_cost_claimants(totals)
+
+    monkeypatch.setattr(refresh, "high_cost_claimants", noted)
+    counts = {r.table_name: r.row_count for r in claims_reports_refresh(spark, sf0001, lake, AS_OF).collect()}
+    assert read and all("/reports/patient_claim_totals/" in f for f in read)
+    expected = high_cost_claimants(patient_claim_totals(lake.read("gold", "fact_claims")))
+    stored = lake.read("reports", "high_cost_claimants")
+    assert counts["high_cost_claimants"] == stored.count() > 0
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, expected.collect()))
