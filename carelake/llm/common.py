@@ -10,7 +10,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.sources.lake import shared_dir
+from carelake.sources.lake import COMPRESSION, shared_dir
 
 #: What separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 GAP = "[ \\t\\n\\x0B\\f\\r]+"
@@ -39,7 +39,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/carelake/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=COMPRESSION)
     return spark.read.schema(df.schema).parquet(path)
 
 

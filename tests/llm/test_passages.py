@@ -66,3 +66,11 @@ def test_host_follows_the_first_mark(spark):
 def test_number_signs_are_no_letters():
     model = {"groups": {"x": ["en"]}, "families": {}, "pairs": {}}
     assert [language_id.predict(model, t)[0] for t in ("½ 12", "② ²", "½ a", "", None)] == ["und", "und", "en", "und", "und"]
+
+
+def test_stored_steps_are_packed_tightly(spark):
+    from carelake.llm.common import stored
+
+    kept = stored(spark.range(3), "packed")
+    assert kept.count() == 3
+    assert all(".zstd." in f for f in kept.inputFiles())
