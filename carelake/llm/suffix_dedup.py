@@ -41,8 +41,9 @@ runs_in_tasks(__name__)
 
 LENGTH = 50
 SAMPLE = 28
-SLICE = 1 << 19
-#: Text that a task holds at a time. Its strings take some fifty times the memory.
+#: Strings that are hashed at a time. Each takes some hundred bytes meanwhile.
+SLICE = 1 << 16
+#: Text that a task holds at a time.
 BLOCK_BYTES = 4 << 20
 _BYTE = np.random.default_rng(50).integers(0, 2**64, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -86,8 +87,8 @@ class Block:
         self.told = sorted(zip(told["part"].to_pylist(), told["answer"].to_pylist()))
         order = np.argsort(group["doc_id"].to_numpy(), kind="stable")
         self.ids = group["doc_id"].to_numpy()[order]
-        column = group["text"].to_pylist()
-        self.texts = [column[i].encode() for i in order]
+        column = group["text"].cast(pa.binary()).to_pylist()
+        self.texts = [column[i] for i in order]
         self.copied = np.isin(self.ids, self._answers(COPIES, SAMPLES).astype(np.int64))
         # Copies are settled; their bytes are left out of what is compared.
         sizes = np.array([0 if copy else len(t) for t, copy in zip(self.texts, self.copied)])
@@ -104,13 +105,17 @@ class Block:
 
         They come in slices: all at once they take many times the memory of the block.
         """
-        doc = np.repeat(np.arange(len(self.ids), dtype=np.int32), self.ends - self.starts)
         for begin in range(0, len(self.data) - LENGTH + 1, SLICE):
-            samples, strings = string_hashes(self.data[begin : begin + SLICE + LENGTH - 1], (SAMPLE, LENGTH))
-            low = sliding_minimum(samples, LENGTH - SAMPLE + 1)
-            end = begin + len(strings)
-            at = np.flatnonzero(doc[begin:end] == doc[begin + LENGTH - 1 : end + LENGTH - 1])
-            yield (at + begin).astype(np.int32), doc[at + begin], low[at], strings[at]
+            data = self.data[begin : begin + SLICE + LENGTH - 1]
+            samples, strings = string_hashes(data, (SAMPLE, LENGTH))
+            # Minima are small numbers; multiplied, they spread evenly over the parts of the key space.
+            low = sliding_minimum(samples, LENGTH - SAMPLE + 1) * np.uint64(_BASE)
+            end = begin + len(data)
+            first, last = np.searchsorted(self.ends, (begin, end - 1), "right")
+            within = slice(first, last + 1)
+            doc = np.repeat(np.arange(first, last + 1, dtype=np.int32), np.minimum(self.ends[within], end) - np.maximum(self.starts[within], begin))
+            at = np.flatnonzero(doc[: len(strings)] == doc[LENGTH - 1 :])
+            yield (at + begin).astype(np.int32), doc[at], low[at], strings[at]
 
     def samples(self) -> tuple[np.ndarray, np.ndarray]:
         """The distinct cover samples in order, and for each whether several documents of the block hold it."""
@@ -152,7 +157,7 @@ class Block:
         edges = np.zeros(len(self.data) + 1, np.int32)
         np.add.at(edges, hit, 1)
         np.add.at(edges, hit + LENGTH, -1)
-        return np.cumsum(edges[:-1]) > 0
+        return np.cumsum(edges[:-1], out=edges[:-1]) > 0
 
 
 def removed_spans(docs: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,6 +96,15 @@ def test_long_strings_are_cut_exactly(docs, rows, nothing):
     assert suffix_dedup.removed_spans(nothing).count() == 0
 
 
+def test_samples_of_long_strings_spread_over_the_key_space():
+    """One part of the keys must not hold many times what the others do."""
+    rng = random.Random(11)
+    group = pa.table({"doc_id": range(20), "text": [sentence(rng, 2000) for _ in range(20)]})
+    keys, _ = suffix_dedup.Block(group, pa.table({"part": [], "answer": []})).samples()
+    parts = np.bincount((keys >> np.uint64(60)).astype(int), minlength=16)
+    assert parts.max() < 1.3 * parts.mean()
+
+
 def test_shared_passages_are_removed_once(docs, rows, nothing):
     found = {r.doc_id: r for r in chunk_dedup.drop_repeats(docs).collect() if r.doc_id is not None}
     texts = by_id(rows)
