@@ -22,13 +22,15 @@ from ..streaming.claims_stream import delivered_claims
 from . import gold as G
 from . import questions as Q
 from .refresh import AsOf, StoredLayers, run_concurrently
-from .silver import clean
+from .silver import clean_claims, repeated_claim_ids
 
 LOG_SCHEMA = "delivery string, raw_rows bigint, added_rows bigint, amount decimal(38,2), rejected bigint"
 #: The datasets that deliveries add to.
 GROWING = {"claims": "silver", "dim_date": "gold", "fact_claims": "gold"}
 #: Log entries that are no deliveries.
 READY, ANSWERED = "dimensions", "answers after "
+#: Up to so many ids of repeated claims, 8 MB, are sent to every task.
+SENT_IDS = 1_000_000
 
 
 class ClaimsStore:
@@ -79,7 +81,7 @@ class ClaimsStore:
         if delivery in done:
             return
         path = lambda table: f"{self.lake.path(GROWING[table], table)}/delivery={delivery}"
-        clean("claims", self.lake.admitted(raw)).write.mode("overwrite").parquet(path("claims"), compression=COMPRESSION)
+        self._clean(delivery, self.lake.admitted(raw)).write.mode("overwrite").parquet(path("claims"), compression=COMPRESSION)
         claims = self.spark.read.parquet(path("claims"))
         dates = G.dim_date(claims)
         new = dates if done <= {READY} else dates.join(self.read("dim_date").select("date_id"), "date_id", "left_anti").select(*dates.columns)
@@ -91,6 +93,15 @@ class ClaimsStore:
         )
         self._commit(delivery, raw.count(), *added.first())
 
+    def _clean(self, delivery: str, raw: DataFrame) -> DataFrame:
+        """The delivery's silver claims. Most claims come once and need not be moved to find repeats.
+
+        Rows with like texts are stored together: they take less room, here and on their way to the lookups.
+        """
+        few = self.lake.write(repeated_claim_ids(raw), "_repeated", delivery) <= SENT_IDS
+        claims = clean_claims(raw, F.broadcast(self.lake.read("_repeated", delivery)) if few else None)
+        return claims.sortWithinPartitions("disease_name", "claim_type", "Claim_Or_Rejected")
+
     def answer(self, as_of: AsOf = None) -> None:
         """Brings the thirteen stored answers up to date with the committed deliveries."""
         done = self.committed()

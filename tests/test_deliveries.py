@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import re
 from collections import Counter
 
 import pytest
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from carelake.plans import deliveries as D
 from carelake.plans import questions as Q
 from carelake.plans.layers import Layers
+from carelake.plans.silver import clean_claims, repeated_claim_ids
 from carelake.sources.raw import RawTables
 from carelake.specs import QUESTION_ORDER
 from carelake.streaming.claims_stream import read_claims_stream
@@ -59,6 +62,20 @@ def test_stopped_and_repeated_runs_end_the_same(spark, sf0001, lake, monkeypatch
         assert normalized(lake.read("results", name).collect()) == normalized(Q.answer(name, whole, AS_OF).collect()), name
 
 
+def test_only_claims_that_come_again_are_compared(spark, lake):
+    """Rows made up for this test: a repeat, an earlier version, and claims without an id."""
+    row = lambda claim_id, amount: (claim_id, "P1", "S1", "Flu", None, amount, "N", "2020-01-02", dt.datetime(2020, 1, 3))
+    made = [row(1, "5"), row(1, "5"), row(2, "5"), row(2, "5.0"), row(None, "7"), row(None, "7"), *(row(i, "9") for i in range(3, 500))]
+    raw = spark.createDataFrame(made, "claim_id bigint, patient_id string, SUB_ID string, disease_name string, claim_type string, claim_amount string, Claim_Or_Rejected string, claim_date string, received_at timestamp")
+    repeated = repeated_claim_ids(raw)
+    assert {r[0] for r in repeated.collect()} == {1, 2, None}
+    lake.write(repeated, "silver", "repeated")
+    found = clean_claims(raw, F.broadcast(lake.read("silver", "repeated")))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.findall("LeftAnti|Exchange hashpartitioning|LeftSemi", plan) == ["LeftAnti", "Exchange hashpartitioning", "LeftSemi"]
+    assert rows(found) == rows(clean_claims(raw)) and found.count() == 501
+
+
 def test_streamed_and_stored_claims_share_one_dataset(spark, sf0001, lake, tmp_path):
     raw = RawTables(spark, sf0001)["claims"]
     folder = str(tmp_path / "arriving")
