@@ -23,6 +23,7 @@ from ..operators.sequence import previous_in_sequence, trailing_day_totals
 from ..operators.spread import spread
 from .gold import over_gold
 from .layers import Layers
+from .totals import claims_of
 
 AsOf = _dt.date | str | None
 MONEY = "decimal(38,2)"
@@ -74,7 +75,7 @@ def hospital_utilisation(dim_hospital: DataFrame, dim_patient: DataFrame, fact:
     """Per hospital: registered patients, claim rows through them and the amount claimed."""
     patients = dim_patient.groupBy("hospital_id").agg(F.count(F.lit(1)).alias("patient_count"))
     claims = fact.groupBy("hospital_id").agg(
-        F.count(F.lit(1)).alias("claim_rows"), F.sum("claim_amount").alias("_amount")
+        F.sum(claims_of(fact)).alias("claim_rows"), F.sum("claim_amount").alias("_amount")
     )
     out = dim_hospital.select("hospital_id", "hospital_name", "city", "state")
     out = out.join(patients, "hospital_id", "left").join(claims, "hospital_id", "left")
@@ -90,11 +91,11 @@ def rejection_rate_by_disease(fact: DataFrame) -> DataFrame:
     """Share of decided claims that were rejected, per disease compared regardless of case and padding."""
     disease = folded("disease_name")
     decision = F.upper(F.trim("claim_or_rejected"))
-    decided = fact.select(disease.alias("disease"), decision.alias("_d")).where(
+    decided = fact.select(disease.alias("disease"), decision.alias("_d"), claims_of(fact).alias("_n")).where(
         F.col("disease").isNotNull() & (F.col("disease") != "na") & F.col("_d").isin("Y", "N")
     )
     out = decided.groupBy("disease").agg(
-        F.count(F.lit(1)).alias("decided_rows"), F.count_if(F.col("_d") == "Y").alias("rejected_rows")
+        F.sum("_n").alias("decided_rows"), F.sum(F.when(F.col("_d") == "Y", F.col("_n")).otherwise(0)).alias("rejected_rows")
     )
     return out.withColumn("rejection_rate", F.col("rejected_rows") / F.col("decided_rows"))
 
@@ -207,7 +208,7 @@ def top_diseases_per_city(fact: DataFrame, dim_patient: DataFrame, k: int = 3) -
 
 def top_hospitals_per_state(dim_hospital: DataFrame, fact: DataFrame, k: int = 3) -> DataFrame:
     """The k hospitals with most claims in each state (hospitals without claims count zero)."""
-    claims = fact.groupBy("hospital_id").agg(F.count(F.lit(1)).alias("_n"))
+    claims = fact.groupBy("hospital_id").agg(F.sum(claims_of(fact)).alias("_n"))
     rows = dim_hospital.select("state", "hospital_id", "hospital_name").join(claims, "hospital_id", "left")
     rows = rows.withColumn("claim_rows", F.coalesce("_n", F.lit(0)).cast("bigint"))
     ranked = top_k_per_group(rows, ["state"], "claim_rows", k, ["hospital_id"])
@@ -384,9 +385,9 @@ def claims_cube(fact: DataFrame) -> DataFrame:
     instead of over every claim.
     """
     dims = ["claim_type", "claim_or_rejected", "claim_year"]
-    finest = fact.select("claim_type", "claim_or_rejected", F.year("claim_date").alias("claim_year"), "claim_amount").groupBy(
-        *dims
-    ).agg(F.count(F.lit(1)).alias("_rows"), F.sum("claim_amount").alias("_amount"))
+    finest = fact.groupBy("claim_type", "claim_or_rejected", F.year("claim_date").alias("claim_year")).agg(
+        F.sum(claims_of(fact)).alias("_rows"), F.sum("claim_amount").alias("_amount")
+    )
     return finest.cube(*dims).agg(
         F.grouping_id().cast("int").alias("grouping_level"),
         F.sum("_rows").cast("bigint").alias("claim_rows"),
@@ -543,25 +544,25 @@ def patient_policy_holder(fact: DataFrame, dim_patient: DataFrame, dim_subscribe
     )
 
 
-# The standing reports, each from a function that gives gold tables by name, and a reference date.
+# The standing reports, each from a function that gives gold tables and totals of claims by name, and a reference date.
 STANDING_REPORTS = {
     "claims_monthly_summary": lambda g, as_of: claims_monthly_summary(g("fact_claims")),
-    "hospital_utilisation": lambda g, as_of: hospital_utilisation(g("dim_hospital"), g("dim_patient"), g("fact_claims")),
-    "rejection_rate_by_disease": lambda g, as_of: rejection_rate_by_disease(g("fact_claims")),
-    "group_loss_ratio": lambda g, as_of: group_loss_ratio(g("dim_group"), g("dim_subgroup"), g("fact_claims")),
+    "hospital_utilisation": lambda g, as_of: hospital_utilisation(g("dim_hospital"), g("dim_patient"), g("claims_by_hospital")),
+    "rejection_rate_by_disease": lambda g, as_of: rejection_rate_by_disease(g("claims_by_disease")),
+    "group_loss_ratio": lambda g, as_of: group_loss_ratio(g("dim_group"), g("dim_subgroup"), g("claims_by_subgroup")),
     "active_members_by_month": lambda g, as_of: active_members_by_month(g("dim_subscriber"), g("dim_subgroup"), as_of),
     "claims_outside_coverage": lambda g, as_of: claims_outside_coverage(g("fact_claims"), g("dim_subscriber")),
     "subscriber_age_bands": lambda g, as_of: subscriber_age_bands(g("dim_subscriber"), as_of),
     "top_diseases_per_city": lambda g, as_of: top_diseases_per_city(g("fact_claims"), g("dim_patient")),
-    "top_hospitals_per_state": lambda g, as_of: top_hospitals_per_state(g("dim_hospital"), g("fact_claims")),
+    "top_hospitals_per_state": lambda g, as_of: top_hospitals_per_state(g("dim_hospital"), g("claims_by_hospital")),
     "patient_claim_totals": lambda g, as_of: patient_claim_totals(g("fact_claims")),
     "high_cost_claimants": lambda g, as_of: high_cost_claimants(patient_claim_totals(g("fact_claims"))),
     "repeat_claims_within_30_days": lambda g, as_of: repeat_claims_within_30_days(g("fact_claims")),
     "rolling_30_day_hospital_amount": lambda g, as_of: rolling_30_day_hospital_amount(g("fact_claims")),
     "claim_amount_outliers_by_disease": lambda g, as_of: claim_amount_outliers_by_disease(g("fact_claims")),
     "uncovered_disease_claims": lambda g, as_of: uncovered_disease_claims(g("fact_claims"), g("dim_disease")),
-    "group_type_monthly_pivot": lambda g, as_of: group_type_monthly_pivot(g("fact_claims"), g("dim_group")),
-    "claims_cube": lambda g, as_of: claims_cube(g("fact_claims")),
+    "group_type_monthly_pivot": lambda g, as_of: group_type_monthly_pivot(g("claims_by_group_month"), g("dim_group")),
+    "claims_cube": lambda g, as_of: claims_cube(g("claims_by_type_month")),
 }
 
 
