@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.lake import Lake
-from ..specs import QUESTION_ORDER
 from . import gold as G
 from . import questions as Q
 from .refresh import AsOf, StoredLayers, build_gold_tables, run_concurrently
@@ -49,7 +48,7 @@ class ErasureLog:
 
 
 def store_answers(lake: Lake, layers: StoredLayers, as_of: AsOf) -> None:
-    answers = {name: Q.answer(name, layers, as_of) for name in QUESTION_ORDER}
+    answers = Q.answers(layers, lake, as_of)
     run_concurrently({n: (lambda n=n: lake.write(answers[n], "results", n)) for n in answers})
 
 

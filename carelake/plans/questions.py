@@ -21,15 +21,17 @@ from ..functions.dates import age_years
 from ..operators.ranking import top_k
 from ..sources.lake import Lake
 from ..sources.warehouse import Warehouse
+from ..specs import QUESTION_ORDER
 from .gold import over_gold
 from .layers import Layers
+from .totals import claims_of, store_claim_totals
 
 AsOf = _dt.date | str | None
 
 
 def max_claims_by_disease(fact: DataFrame, k: int = 7) -> DataFrame:
     """The k disease names with the most fact rows; names are exact text."""
-    counts = fact.groupBy("disease_name").agg(F.count(F.lit(1)).alias("total_claims"))
+    counts = fact.groupBy("disease_name").agg(F.sum(claims_of(fact)).alias("total_claims"))
     return top_k(counts, "total_claims", k, ["disease_name"]).select(
         "disease_name", F.col("total_claims").cast("int").alias("total_claims")
     )
@@ -72,7 +74,8 @@ def most_subscribed_subgroup(dim_subscriber: DataFrame, dim_subgroup: DataFrame,
 
 def total_rejected_claims(fact: DataFrame) -> DataFrame:
     """Fact rows whose decision is exactly 'Y'; one row, 0 on empty input."""
-    return fact.agg(F.count_if(F.col("claim_or_rejected") == "Y").cast("int").alias("total_rejected"))
+    rejected = F.sum(F.when(F.col("claim_or_rejected") == "Y", claims_of(fact)))
+    return fact.agg(F.coalesce(rejected, F.lit(0)).cast("int").alias("total_rejected"))
 
 
 def top_claim_city(fact: DataFrame, dim_patient: DataFrame, k: int = 1) -> DataFrame:
@@ -160,11 +163,12 @@ def female_over_40_knee_surgery(
     ).select("patient_id", "patient_name", "patient_gender", "patient_birth_date", "disease_name", "hospital_name")
 
 
-def answer(name: str, layers: Layers, as_of: AsOf = None) -> DataFrame:
-    """The named question answered on the gold tables of ``layers``."""
+def answer(name: str, layers: Layers, as_of: AsOf = None, totals: dict[str, DataFrame] | None = None) -> DataFrame:
+    """The named question answered on the gold tables of ``layers``, and on ``totals`` of the claims where they suffice."""
     g = layers.gold
+    claims = lambda kind: totals[kind] if totals else g("fact_claims")
     if name == "max_claims_by_disease":
-        return max_claims_by_disease(g("fact_claims"))
+        return max_claims_by_disease(claims("claims_by_disease"))
     if name == "subscribers_under_30":
         return subscribers_under_30(g("dim_subscriber"), as_of)
     if name == "group_max_subgroups":
@@ -174,7 +178,7 @@ def answer(name: str, layers: Layers, as_of: AsOf = None) -> DataFrame:
     if name == "most_subscribed_subgroup":
         return most_subscribed_subgroup(g("dim_subscriber"), g("dim_subgroup"))
     if name == "total_rejected_claims":
-        return total_rejected_claims(g("fact_claims"))
+        return total_rejected_claims(claims("claims_by_disease"))
     if name == "top_claim_city":
         return top_claim_city(g("fact_claims"), g("dim_patient"))
     if name == "govt_vs_private":
@@ -182,7 +186,7 @@ def answer(name: str, layers: Layers, as_of: AsOf = None) -> DataFrame:
     if name == "avg_monthly_premium":
         return avg_monthly_premium(g("dim_subscriber"), g("dim_subgroup"))
     if name == "most_profitable_group":
-        return most_profitable_group(g("fact_claims"), g("dim_subgroup"), g("dim_group"))
+        return most_profitable_group(claims("claims_by_subgroup"), g("dim_subgroup"), g("dim_group"))
     if name == "patients_under_18_cancer":
         return patients_under_18_cancer(g("dim_patient"), as_of)
     if name == "cashless_high_charges":
@@ -192,6 +196,12 @@ def answer(name: str, layers: Layers, as_of: AsOf = None) -> DataFrame:
     raise KeyError(name)
 
 
+def answers(layers: Layers, lake: Lake, as_of: AsOf = None) -> dict[str, DataFrame]:
+    """All thirteen answers by name. Those that only add up claims share one pass over the fact, stored in ``lake``."""
+    totals = store_claim_totals(layers.gold("fact_claims"), lake, ("claims_by_disease", "claims_by_subgroup"))
+    return {name: answer(name, layers, as_of, totals) for name in QUESTION_ORDER}
+
+
 # Answers read back without repeated rows.
 READ_BACK_DISTINCT = {"max_claims_by_disease", "hospital_most_patients"}
 

@@ -71,6 +71,8 @@ def test_erased_stopped_and_refreshed(spark, sf0001, without, busiest, lake, mon
     whole = Layers(spark, without)
     for name in QUESTION_ORDER:
         assert normalized(lake.read("results", name).collect()) == normalized(Q.answer(name, whole, AS_OF).collect()), name
+    totals = lake.read("_totals", "claims").groupBy("grouping").agg(F.sum("claim_rows").alias("n"))
+    assert {r.n for r in totals.collect()} == {lake.read("gold", "fact_claims").count()}
     for _, table in E.AFFECTED:
         if removed[table]:
             assert lake.read(E.ASIDE, table).isEmpty()

@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from types import SimpleNamespace
+
+from carelake.plans import questions as Q
 from carelake.plans.analytics import STANDING_REPORTS
 from carelake.plans.totals import CLAIM_TOTALS, store_claim_totals
 
@@ -51,3 +54,15 @@ def test_reports_on_totals_equal_those_on_claims(spark, lake):
             expected = STANDING_REPORTS[name](from_claims.__getitem__, AS_OF)
             assert report.dtypes == expected.dtypes
             assert sorted(map(str, report.collect())) == sorted(map(str, expected.collect())), name
+
+
+def test_answers_on_totals_equal_those_on_claims(spark, lake):
+    gold = small_gold(spark)
+    lake.write(gold["fact_claims"], "gold", "fact_claims")
+    fact = lake.read("gold", "fact_claims")
+    for rows in (fact, fact.limit(0)):
+        layers, totals = SimpleNamespace(gold=(gold | {"fact_claims": rows}).__getitem__), store_claim_totals(rows, lake)
+        for name in ("max_claims_by_disease", "total_rejected_claims", "most_profitable_group"):
+            answer, expected = Q.answer(name, layers, AS_OF, totals), Q.answer(name, layers, AS_OF)
+            assert not any("/fact_claims/" in f for f in answer.inputFiles()), name
+            assert answer.dtypes == expected.dtypes and answer.collect() == expected.collect(), name
